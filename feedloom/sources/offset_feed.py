@@ -43,16 +43,25 @@ def scan_offset_pages(pages: DataFrame) -> DataFrame:
         _size_or_null(F.col("answer")).alias("n_questions"))
 
 
-def latest_responses(pages: DataFrame, count_copies: bool = False) -> DataFrame:
-    """One copy per response id: latest fetched_at, then greatest fetch_id, then first position."""
+def latest_responses(pages: DataFrame, columns: list[str] | None = None,
+                     count_copies: bool = False) -> DataFrame:
+    """One copy per response id: latest fetched_at, then greatest fetch_id, then first position.
+
+    ``columns`` limits the carried fields to those a caller needs, so the
+    shuffle moves only them.
+    """
     occ = responses(pages)
+    if columns is not None:
+        occ = occ.select("id", "fetched_at", "fetch_id", "pos",
+                         *[c for c in columns if c not in ("id", "fetched_at", "fetch_id", "pos")])
     extra = [F.count(F.lit(1)).alias("copies")] if count_copies else []
     return latest_copy(occ, ["id"], extra=extra)
 
 
 def detail_latest_responses(pages: DataFrame) -> DataFrame:
     """The kept copy of every response id, with the number of copies fetched."""
-    return latest_responses(pages, count_copies=True).select(
+    keep = ["survey_id", "start_date", "finish_date", "status", "answer"]
+    return latest_responses(pages, keep, count_copies=True).select(
         "id", "survey_id", "start_date", "finish_date", "status", "fetch_id",
         _size_or_null(F.col("answer")).alias("n_questions"), "copies")
 
