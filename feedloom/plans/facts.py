@@ -94,21 +94,24 @@ def new_responses(pages: DataFrame, loaded: DataFrame | None) -> DataFrame:
             .drop("_cursor"))
 
 
-def with_params(resps: DataFrame) -> DataFrame:
-    """Header fields plus the owner id text and ticket parameters."""
+def with_params(resps: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Header fields plus the owner id text and ticket parameters (and ``carry`` columns)."""
     params = F.col("additional_params")
-    return resps.select(*_HEADER, "answer",
+    return resps.select(*carry, *_HEADER, "answer",
                         param_value(params, "ownerid").alias("ownerid_text"),
                         param_value(params, "ticket").alias("ticket_value"))
 
 
-def fact_candidates(resps: DataFrame) -> DataFrame:
-    """Fused fan-out: one row per response x question x chosen option, with ``reason``."""
-    qs = with_params(resps).select(*_HEADER, "ownerid_text", "ticket_value",
-                                   F.explode_outer("answer").alias("q"))
+def fact_candidates(resps: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Fused fan-out: one row per response x question x chosen option, with ``reason``.
+
+    ``carry`` names extra response columns passed through to every row.
+    """
+    qs = with_params(resps, carry).select(*carry, *_HEADER, "ownerid_text", "ticket_value",
+                                          F.explode_outer("answer").alias("q"))
     chosen = F.filter(F.col("q.question_answer.answer.options"),
                       lambda o: is_chosen(o["answer_value"]))
-    rows = qs.select(*_HEADER, "ownerid_text", "ticket_value",
+    rows = qs.select(*carry, *_HEADER, "ownerid_text", "ticket_value",
                      F.col("q.question_id").alias("question_id"),
                      F.col("q.question_name").alias("question_name"),
                      F.col("q.question_answer.answer.answer_text").alias("answer_text"),
