@@ -67,3 +67,8 @@ def cursor_text(ts: Column, sep: str) -> Column:
 def parse_cursor_text(text: Column) -> Column:
     """Read a feed time filter back (``+`` is a URL-encoded space)."""
     return wall_time(F.regexp_replace(text, r"\+", " "))
+
+
+def utc_date(instant: Column) -> Column:
+    """UTC calendar date of a TIMESTAMP instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / F.lit(86400)).cast("int"))

@@ -104,20 +104,26 @@ def rating_candidates(pages: DataFrame, loaded: DataFrame | None,
     With ``loaded`` set, records before the survey's cursor and responses
     already in the target drop out; without it (a backfill) neither applies.
     """
-    recs = completed_records(pages).withColumn("id_num", to_bigint(F.col("id")))
-    keep = ["survey_id", "id_num", "id", "fetched_at", "fetch_id", "pos", "status",
-            "country", "city", "q22", "ticket", "record_time"]
-    recs = recs.select(*keep)
+    recs = completed_records(pages)
     if loaded is not None:
         cursors = rating_cursors(loaded, hours).select("survey_id", "cursor")
         recs = (recs.join(cursors, "survey_id", "left")
                 .where(since(F.col("record_time"), F.col("cursor")))
                 .drop("cursor"))
+    return candidates_from(recs, loaded, hours)
+
+
+def candidates_from(recs: DataFrame, loaded: DataFrame | None,
+                    hours: int = MOSCOW_SHIFT_HOURS) -> DataFrame:
+    """Completed records (cursor already applied) minus responses in ``loaded``, one copy each."""
+    recs = recs.withColumn("id_num", to_bigint(F.col("id"))).select(
+        "survey_id", "id_num", "id", "fetched_at", "fetch_id", "pos", "status",
+        "country", "city", "q22", "ticket", "record_time")
+    if loaded is not None:
         present = loaded.select("survey_id", F.col("id").alias("id_num"))
         recs = recs.join(present, ["survey_id", "id_num"], "left_anti")
     one = latest_copy(recs, ["survey_id", "id_num", "id"])
-    shaped = rating_shape(one, hours)
-    return shaped.withColumn("reason", reject_reason())
+    return rating_shape(one, hours).withColumn("reason", reject_reason())
 
 
 def accepted(candidates: DataFrame) -> DataFrame:

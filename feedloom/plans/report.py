@@ -105,7 +105,7 @@ def cursor_from_report(sheets: DataFrame) -> DataFrame:
         "report_id", "last_row", "last_value", "cursor_text", "next_row", "last_is_newest")
 
 
-def _order() -> list[Column]:
+def report_order() -> list[Column]:
     # Submit time, then id as a number; unknown values last.
     return [F.col("record_time").isNull(), F.col("record_time"),
             F.col("id_num").isNull(), F.col("id_num"), F.col("id")]
@@ -129,7 +129,7 @@ def report_rows(spark: SparkSession, pages: DataFrame, sheets: DataFrame, stagin
                 load_date: dt.date = DEFAULT_LOAD_DATE) -> DataFrame:
     """New report rows numbered below each sheet's last row (``report_id, row_no`` first)."""
     cands = report_candidates(pages, sheets, load_date)
-    numbered = number_rows(spark, cands, "report_id", _order(), F.col("next_row"), staging)
+    numbered = number_rows(spark, cands, "report_id", report_order(), F.col("next_row"), staging)
     return numbered.select("report_id", "row_no", *ROW_COLUMNS)
 
 
@@ -139,7 +139,7 @@ def report_backfill_rows(spark: SparkSession, pages: DataFrame, staging: str,
     recs = negative_records(pages, load_date).select(
         "survey_id", "fetched_at", "fetch_id", "pos", "record_time", "id_num", *ROW_COLUMNS)
     one = latest_copy(recs, ["survey_id", "id"])
-    numbered = number_rows(spark, one, "survey_id", _order(),
+    numbered = number_rows(spark, one, "survey_id", report_order(),
                            F.lit(FIRST_DATA_ROW).cast("bigint"), staging)
     return numbered.select("survey_id", "row_no", *ROW_COLUMNS)
 

@@ -82,3 +82,16 @@ def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def stage_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Like :func:`stage`, but reuse ``path`` when an earlier attempt already wrote it.
+
+    Streaming jobs keep their start state (cursors, lookups) this way: a
+    restarted query reads the state it started with instead of recomputing
+    it from tables that its own batches have changed since.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return stage(spark, df, path)

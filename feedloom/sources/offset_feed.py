@@ -16,11 +16,46 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedloom.operators.latest import latest_copy
 
 HEADER_FIELDS = ["id", "survey_id", "start_date", "finish_date", "status"]
 
+# Page rows as landed; streaming readers need the schema declared.
+_OPTION = T.StructType([T.StructField("option_name", T.StringType()),
+                        T.StructField("answer_value", T.StringType())])
+_QUESTION = T.StructType([
+    T.StructField("question_id", T.LongType()),
+    T.StructField("question_name", T.StringType()),
+    T.StructField("question_answer", T.StructType([
+        T.StructField("answer", T.StructType([
+            T.StructField("answer_text", T.StringType()),
+            T.StructField("options", T.ArrayType(_OPTION)),
+        ])),
+    ])),
+])
+_RESPONSE = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("survey_id", T.LongType()),
+    T.StructField("start_date", T.LongType()),
+    T.StructField("finish_date", T.LongType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("additional_params", T.ArrayType(T.StructType([
+        T.StructField("name", T.StringType()), T.StructField("value", T.StringType())]))),
+    T.StructField("answer", T.ArrayType(_QUESTION)),
+])
+RAW_DETAIL_SCHEMA = T.StructType([
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("survey_id", T.LongType()),
+    T.StructField("request_offset", T.LongType()),
+    T.StructField("date_from", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("answer_count", T.LongType()),
+    T.StructField("answers", T.ArrayType(_RESPONSE)),
+])
+
 
 def _size_or_null(arr: Column) -> Column:
     return F.when(arr.isNotNull(), F.size(arr))
