@@ -48,9 +48,10 @@ def number_rows(spark: SparkSession, df: DataFrame, group: str, order: Sequence[
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
     runs = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = fixed.join(runs.select(group, "_part", "_offset", "_first"),
-                          [fixed[group].eqNullSafe(runs[group]), part == runs["_part"]])
-    numbered = numbered.drop(runs[group])
+    runs = runs.select(F.col(group).alias("_g"), F.col("_part").alias("_p"), "_offset", "_first")
+    numbered = (fixed.withColumn("_part", part)
+                .join(runs, F.col(group).eqNullSafe(F.col("_g")) & (F.col("_part") == F.col("_p")))
+                .drop("_g", "_p"))
     row_no = start + F.col("_offset") + (F.col("_mid") - F.col("_first"))
     return numbered.withColumn(out, row_no.cast("bigint")).drop(
         "_k", "_mid", "_part", "_offset", "_first")

@@ -15,6 +15,7 @@ from feedloom.functions.times import epoch_to_wall, time_of_day
 from feedloom.operators import params as P
 from feedloom.operators.cursors import epoch_cursor_report
 from feedloom.operators.numbering import number_rows
+from feedloom.operators.paging import walk_runs
 from feedloom.session import new_run_dir
 from feedloom.sources import offset_feed as O
 from feedloom.sources.tables import Landed
@@ -108,3 +109,9 @@ def cursor_from_epoch(spark: SparkSession, folder: str) -> DataFrame:
     """Per survey of the answer-fact target, the next fetch's start filter."""
     return epoch_cursor_report(Landed(spark, folder).fact_loaded)
 
+
+
+def offset_page_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per offset-feed run: where following its offsets from zero ends, and why."""
+    staging = f"{new_run_dir(spark, 'offset_page_plan')}/walk"
+    return walk_runs(spark, _pages(spark, folder), staging)

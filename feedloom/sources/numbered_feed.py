@@ -133,3 +133,14 @@ def scan_numbered_pages(pages: DataFrame) -> DataFrame:
     return records(pages).select(
         "fetch_id", F.col("pos").cast("int").alias("pos"), "run_id", "survey_id", "page",
         "id", "status", "date_submitted", "country", "city")
+
+
+# Bodies parsed only as far as the record list; each record kept as its JSON text.
+RAW_RECORDS_SCHEMA = T.StructType([T.StructField("data", T.ArrayType(T.StringType()))])
+
+
+def record_texts(pages: DataFrame) -> DataFrame:
+    """JSON text of every record of every usable page (repeats kept)."""
+    data = F.when(F.col("http_status") == 200,
+                  F.from_json("body", RAW_RECORDS_SCHEMA)).getField("data")
+    return pages.select(F.explode(data).alias("value")).where(F.col("value").isNotNull())
