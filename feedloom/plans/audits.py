@@ -155,6 +155,16 @@ def records_since_cursor_job(spark: SparkSession, folder: str,
     return records_since_cursor(_pages(spark, folder), cursor, strict)
 
 
+def records_since_cursor_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed records strictly after 2025-07-01 00:00:00: the count probe's form of the filter.
+
+    A record stamped exactly at the cursor is returned by the fetch's filter
+    but not by this one; the difference between the two is the boundary set
+    a run re-fetches from its previous run.
+    """
+    return records_since_cursor_job(spark, folder, strict=True)
+
+
 def cursor_from_target(spark: SparkSession, folder: str) -> DataFrame:
     """Per survey of the rating target, the next fetch's time filter."""
     return rating_cursor_report(Landed(spark, folder).rating_loaded)

@@ -124,6 +124,12 @@ SELECT fetch_id, pos, survey_id, id, status, date_submitted, record_time
 FROM records
 WHERE status = 'Complete' AND record_time >= TIMESTAMP '2025-07-01 00:00:00'"""
 
+# Completed records strictly after 2025-07-01 00:00:00.
+RECORDS_SINCE_CURSOR_STRICT_SQL = RECORDS_CTE + """
+SELECT fetch_id, pos, survey_id, id, status, date_submitted, record_time
+FROM records
+WHERE status = 'Complete' AND record_time > TIMESTAMP '2025-07-01 00:00:00'"""
+
 # Per survey of the rating target: latest time, cursor and filter text.
 CURSOR_FROM_TARGET_SQL = """
 SELECT survey_id, max(mscw_dttm) AS max_mscw, max(mscw_dttm) - INTERVAL 8 HOUR AS cursor,

@@ -21,6 +21,8 @@ CASES = [
     ("ticket_split", audits.ticket_split, audits_sql.TICKET_SPLIT_SQL),
     ("submitted_time_parse", audits.submitted_time_parse, audits_sql.SUBMITTED_TIME_PARSE_SQL),
     ("records_since_cursor", audits.records_since_cursor_job, audits_sql.RECORDS_SINCE_CURSOR_SQL),
+    ("records_since_cursor_strict", audits.records_since_cursor_strict,
+     audits_sql.RECORDS_SINCE_CURSOR_STRICT_SQL),
     ("cursor_from_target", audits.cursor_from_target, audits_sql.CURSOR_FROM_TARGET_SQL),
     ("run_count_check", audits.run_count_check, audits_sql.RUN_COUNT_CHECK_SQL),
     ("page_manifest", audits.page_manifest_job, audits_sql.PAGE_MANIFEST_SQL),
