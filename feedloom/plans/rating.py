@@ -31,7 +31,7 @@ from feedloom.operators.cursors import rating_cursors, since
 from feedloom.operators.latest import latest_copy
 from feedloom.session import new_run_dir
 from feedloom.sinks.tables import ParquetTable, stage
-from feedloom.sources.numbered_feed import page_quarantine, records, with_answers
+from feedloom.sources.numbered_feed import outcome_quarantine, page_outcomes, records, with_answers
 from feedloom.sources.tables import Landed
 
 # Layout of the rating target, in its column order.
@@ -79,6 +79,33 @@ def completed_records(pages: DataFrame) -> DataFrame:
     return with_answers(recs).withColumn("record_time", wall_time(F.col("date_submitted")))
 
 
+# Columns of a load's parsed pages: page keys, quarantine reason, and the
+# record fields the candidates use.
+OUTCOME_COLUMNS = ["fetch_id", "run_id", "survey_id", "page", "fetched_at", "http_status",
+                   "reason", "pos", "id", "status", "country", "city", "ticket", "q22",
+                   "record_time"]
+
+
+def load_outcomes(pages: DataFrame) -> DataFrame:
+    """Pages parsed once for a load: completed records, and one row per unusable page.
+
+    Record rows have ``pos`` set; unusable pages have ``reason`` set (see
+    :func:`~feedloom.sources.numbered_feed.page_outcomes`).  Records of other
+    statuses are dropped here, before anything is staged.
+    """
+    out = page_outcomes(pages).select(
+        "fetch_id", "run_id", "survey_id", "page", "fetched_at", "http_status", "reason",
+        "pos", "rec.*")
+    out = out.where(F.col("reason").isNotNull() | (F.col("status") == COMPLETE))
+    out = with_answers(out).withColumn("record_time", wall_time(F.col("date_submitted")))
+    return out.select(*OUTCOME_COLUMNS)
+
+
+def outcome_completed(outcomes: DataFrame) -> DataFrame:
+    """The completed-record rows of :func:`load_outcomes`."""
+    return outcomes.where(F.col("pos").isNotNull())
+
+
 def rating_shape(recs: DataFrame, hours: int = MOSCOW_SHIFT_HOURS) -> DataFrame:
     """Add the target's derived columns to records carrying ``ticket`` and ``q22``."""
     ticket_id, agent_name = split_first(F.col("ticket"))
@@ -104,7 +131,12 @@ def rating_candidates(pages: DataFrame, loaded: DataFrame | None,
     With ``loaded`` set, records before the survey's cursor and responses
     already in the target drop out; without it (a backfill) neither applies.
     """
-    recs = completed_records(pages)
+    return candidates_since(completed_records(pages), loaded, hours)
+
+
+def candidates_since(recs: DataFrame, loaded: DataFrame | None,
+                     hours: int = MOSCOW_SHIFT_HOURS) -> DataFrame:
+    """:func:`rating_candidates` over completed records already carrying ``record_time``."""
     if loaded is not None:
         cursors = rating_cursors(loaded, hours).select("survey_id", "cursor")
         recs = (recs.join(cursors, "survey_id", "left")
@@ -161,14 +193,18 @@ class RatingLoad:
     def run(self, pages: DataFrame, incremental: bool = True) -> DataFrame:
         """Load ``pages``; returns the appended rows (frozen, read from staging).
 
-        The candidates are computed once against the target as it stands and
-        staged before anything is appended, so the cursor and the skip list
-        cannot see this load's own rows.
+        The bodies are parsed once and staged; the quarantine and the
+        candidates both read that copy.  The candidates are computed once
+        against the target as it stands and staged before anything is
+        appended, so the cursor and the skip list cannot see this load's own
+        rows.
         """
         self._runs += 1
-        self.quarantine.append(page_quarantine(pages))
+        outcomes = stage(self.spark, load_outcomes(pages), f"{self.staging}/pages-{self._runs}")
+        self.quarantine.append(outcome_quarantine(outcomes))
         loaded = self.target.read(self.spark) if incremental else None
-        cands = stage(self.spark, rating_candidates(pages, loaded, self.hours),
+        cands = stage(self.spark,
+                      candidates_since(outcome_completed(outcomes), loaded, self.hours),
                       f"{self.staging}/candidates-{self._runs}")
         self.rejects.append(rejected(cands))
         rows = accepted(cands)

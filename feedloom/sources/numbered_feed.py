@@ -95,6 +95,40 @@ def page_quarantine(pages: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def page_outcomes(pages: DataFrame) -> DataFrame:
+    """Every page fetch parsed once: its records, or why it cannot be used.
+
+    A usable page gives one row per record (page keys, ``pos`` and the record
+    fields, ``reason`` null).  A page that cannot be used gives one row with
+    ``pos`` null and its quarantine ``reason``; a usable page without records
+    gives one row with both null.  Jobs that need both the records and the
+    quarantine stage this table instead of parsing the bodies twice.
+    """
+    parsed = pages.select(
+        "fetch_id", "run_id", "survey_id", "page", "fetched_at", "http_status",
+        (F.col("body").isNull() | (F.col("body") == "")).alias("_empty"),
+        F.when(F.col("http_status") == 200,
+               F.from_json("body", PAGE_SCHEMA)).getField("data").alias("_data"))
+    reason = (F.when(F.col("http_status") != 200, F.lit("http"))
+              .when(F.col("_empty"), F.lit("empty"))
+              .when(F.col("_data").isNull(), F.lit("malformed")))
+    return parsed.select(
+        "fetch_id", "run_id", "survey_id", "page", "fetched_at", "http_status",
+        reason.alias("reason"), F.posexplode_outer("_data").alias("pos", "rec"))
+
+
+def outcome_records(outcomes: DataFrame) -> DataFrame:
+    """The record rows of :func:`page_outcomes`, with the record fields as columns."""
+    return (outcomes.where(F.col("pos").isNotNull())
+            .select("fetch_id", "run_id", "survey_id", "page", "fetched_at", "pos", "rec.*"))
+
+
+def outcome_quarantine(outcomes: DataFrame) -> DataFrame:
+    """The unusable pages of :func:`page_outcomes`, as :func:`page_quarantine` reports them."""
+    return (outcomes.where(F.col("reason").isNotNull())
+            .select("fetch_id", "run_id", "survey_id", "page", "http_status", "reason"))
+
+
 def records(pages: DataFrame) -> DataFrame:
     """One row per record of every usable page: page keys, ``pos`` and record fields.
 

@@ -10,7 +10,7 @@ from feedloom.plans import rating as RA
 from feedloom.plans.landing import NUMBERED, land, landed_schema
 from feedloom.session import new_run_dir
 from feedloom.sinks.tables import ParquetTable, stage, stage_once
-from feedloom.sources.numbered_feed import RAW_PAGE_SCHEMA, page_quarantine
+from feedloom.sources.numbered_feed import RAW_PAGE_SCHEMA, outcome_quarantine
 from feedloom.sources.tables import Landed
 from feedloom.streaming.common import batch_path, read_stream, run_stream
 
@@ -37,9 +37,11 @@ class RatingStream:
                              f"{staging}/cursors")
 
     def handle(self, pages: DataFrame, batch_id: int) -> None:
+        outcomes = stage(self.spark, RA.load_outcomes(pages),
+                         batch_path(self.staging, batch_id, "pages"))
         seen = self.quarantine.read(self.spark).select("fetch_id")
-        self.quarantine.append(page_quarantine(pages).join(seen, "fetch_id", "left_anti"))
-        recs = (RA.completed_records(pages)
+        self.quarantine.append(outcome_quarantine(outcomes).join(seen, "fetch_id", "left_anti"))
+        recs = (RA.outcome_completed(outcomes)
                 .join(self.cursors, "survey_id", "left")
                 .where(since(F.col("record_time"), F.col("cursor")))
                 .drop("cursor"))
