@@ -61,20 +61,31 @@ def link_field(body: Column, field: str) -> Column:
                   F.try_variant_get(parsed, f"$.{field}", "string"))
 
 
-def latest_downloads(downloads: DataFrame) -> DataFrame:
-    """Per href, its latest download with the number of attempts."""
-    return latest_copy(downloads.select("href", "requested_at", "request_id", "http_status",
-                                        "content"),
-                       ["href"], order=_latest_request(),
+def latest_downloads(downloads: DataFrame, content: Column | None = None) -> DataFrame:
+    """Per href, its latest download with the number of attempts.
+
+    ``content`` (default: the bytes of successful downloads only) is what the
+    kept copy carries; only the best copy per partition crosses the shuffle,
+    and error pages never do.
+    """
+    body = content if content is not None else F.when(F.col("http_status") == 200, F.col("content"))
+    rows = downloads.select("href", "requested_at", "request_id", "http_status",
+                            body.alias("content"))
+    return latest_copy(rows, ["href"], order=_latest_request(),
                        extra=[F.count(F.lit(1)).alias("attempts")])
 
 
 def fetch_objects(downloads: DataFrame) -> DataFrame:
-    """Per href: status, attempts, byte length and SHA-256 of its latest download."""
-    d = latest_downloads(downloads)
+    """Per href: status, attempts, byte length and SHA-256 of its latest download.
+
+    Length and hash are taken per download before the aggregation, so the
+    bytes themselves never leave the task that read them.
+    """
+    digest = F.struct(F.octet_length("content").cast("bigint").alias("length"),
+                      F.sha2(F.col("content"), 256).alias("sha256"))
+    d = latest_downloads(downloads, content=digest)
     return d.select("href", F.col("http_status").alias("status_code"), "attempts",
-                    F.octet_length("content").cast("bigint").alias("length"),
-                    F.sha2(F.col("content"), 256).alias("sha256"))
+                    "content.length", "content.sha256")
 
 
 def resolve_links(paths: DataFrame, links: DataFrame) -> DataFrame:
