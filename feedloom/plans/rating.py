@@ -54,6 +54,7 @@ LOAD_COLUMNS = ["survey_id", "id", "status", "country", "city", "survey",
 # Text columns of the target and their declared width.
 TEXT_COLUMNS = ["status", "country", "city", "survey", "ticket_id", "agent_name"]
 TEXT_WIDTH = 100
+WIDTHS = {c: TEXT_WIDTH for c in TEXT_COLUMNS}
 
 REJECT_SCHEMA = T.StructType([
     T.StructField("survey_id", T.LongType()),
