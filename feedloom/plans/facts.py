@@ -214,6 +214,18 @@ def answer_facts_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return load.run(landed.detail_pages, incremental=False)
 
 
+def fact_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the answer-fact target stored more than once, with their copy count.
+
+    Blind appends (a load re-run before skipping loaded ids existed) leave
+    identical rows; this lists them so they can be cleaned.  Copies are
+    counted by a grouped aggregate that combines on the map side.
+    """
+    return (Landed(spark, folder).fact_loaded.groupBy(*FACT_COLUMNS)
+            .agg(F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") >= 2))
+
+
 def fact_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Run a load and return the reject table it wrote."""
     landed, load = _job(spark, folder, "fact_rejects")

@@ -104,3 +104,9 @@ ANSWER_FACTS_BACKFILL_SQL = _facts(False) + _ACCEPTED
 FACT_REJECTS_SQL = _facts(True) + """
 SELECT id, question_id, option_name, ownerid_text, reason
 FROM candidates WHERE reason IS NOT NULL"""
+
+# Rows of the answer-fact target stored more than once.
+FACT_REPEATED_ROWS_SQL = """
+SELECT id, survey_id, start_date, finish_date, status, ownerid_value, ticket_value,
+       question_id, question_name, answer_text, option_name, count(*) AS copies
+FROM fact_loaded GROUP BY ALL HAVING count(*) >= 2"""

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedloom.functions.text import split_token, to_bigint
+from feedloom.functions.text import first_breach, is_integer_text, split_token, to_bigint
 from feedloom.functions.times import WALL_TIME_TEXT, wall_time
 from feedloom.operators.cursors import since
 from feedloom.operators.latest import latest_copy
@@ -246,3 +246,38 @@ def report_repeated_ids(sheets: DataFrame) -> DataFrame:
 def report_repeated_ids_job(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated ids of every sheet in ``folder``."""
     return report_repeated_ids(Landed(spark, folder).report_rows)
+
+
+# Shape of a load-date cell.
+LOAD_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
+def sheet_problems(sheets: DataFrame) -> DataFrame:
+    """Data rows an append cannot read, each with the first problem in cell order.
+
+    An append reads the id in A (to skip written responses), the submit time
+    in B (its cursor) and a load date in J.  Blank cells and cells that do
+    not parse are reported with the row number, so a team can fix the sheet
+    before the next append silently skips or repeats responses.
+    """
+    def blank(c: str) -> Column:
+        return F.col(c).isNull() | (F.col(c) == "")
+
+    load_date = F.when(F.col("col_j").rlike(LOAD_DATE_TEXT), F.col("col_j").try_cast("date"))
+    reason = first_breach([
+        ("id_missing", blank("col_a")),
+        ("id_not_integer", ~is_integer_text(F.col("col_a"))),
+        ("submitted_missing", blank("col_b")),
+        ("submitted_unreadable", _sheet_time(F.col("col_b")).isNull()),
+        ("load_date_missing", blank("col_j")),
+        ("load_date_unreadable", load_date.isNull()),
+    ])
+    return (sheets.where(F.col("row_no") >= FIRST_DATA_ROW)
+            .select("report_id", "survey_id", "row_no", reason.alias("reason"),
+                    "col_a", "col_b", "col_j")
+            .where(F.col("reason").isNotNull()))
+
+
+def report_sheet_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Unreadable data rows of every report sheet in ``folder``."""
+    return sheet_problems(Landed(spark, folder).report_rows)

@@ -112,3 +112,19 @@ FROM report_rows
 WHERE row_no >= 4 AND col_a IS NOT NULL AND col_a <> ''
 GROUP BY report_id, col_a
 HAVING count(DISTINCT row_no) >= 2"""
+
+# Data rows whose id, submit time or load date cannot be read, first problem in cell order.
+REPORT_SHEET_VALIDATION_SQL = f"""
+SELECT report_id, survey_id, row_no, reason, col_a, col_b, col_j FROM (
+    SELECT *, CASE
+        WHEN col_a IS NULL OR col_a = '' THEN 'id_missing'
+        WHEN NOT coalesce(regexp_full_match(col_a, '-?[0-9]+')
+                          AND TRY_CAST(col_a AS BIGINT) IS NOT NULL, false) THEN 'id_not_integer'
+        WHEN col_b IS NULL OR col_b = '' THEN 'submitted_missing'
+        WHEN {_sheet_time('col_b')} IS NULL THEN 'submitted_unreadable'
+        WHEN col_j IS NULL OR col_j = '' THEN 'load_date_missing'
+        WHEN NOT coalesce(regexp_full_match(col_j, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                          AND TRY_CAST(col_j AS DATE) IS NOT NULL, false) THEN 'load_date_unreadable'
+    END AS reason
+    FROM report_rows WHERE row_no >= 4
+) WHERE reason IS NOT NULL"""

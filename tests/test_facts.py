@@ -28,3 +28,9 @@ def test_joined_form_equals_fused_form(spark, small):
     joined = facts.answer_facts_joined(spark, small)
     assert fused.exceptAll(joined).count() == 0
     assert joined.exceptAll(fused).count() == 0
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_repeated_rows_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(facts.fact_repeated_rows(spark, folder), folder, facts_sql.FACT_REPEATED_ROWS_SQL)

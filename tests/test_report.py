@@ -46,3 +46,29 @@ def test_row_numbers_continue_without_gaps(spark, small):
                for r in report.cursor_from_report_job(spark, small).collect()}
     for r in rows:
         assert r["min(row_no)"] == cursors[r.report_id]
+
+
+def test_sheet_validation_matches_sql(spark, odd):
+    n = assert_same(report.report_sheet_validation(spark, odd), odd,
+                    report_sql.REPORT_SHEET_VALIDATION_SQL)
+    assert n > 0
+
+
+def test_sheet_validation_reads_each_cell_rule(spark):
+    # Made-up sheet rows for the test: one per rule, plus a clean row.
+    rows = [
+        (1, 7, 4, "11", "2025-03-01 10:00:00 EST", "2026-01-15"),
+        (1, 7, 5, "", "2025-03-01 10:00:00 EST", "2026-01-15"),
+        (1, 7, 6, "12a", "2025-03-01 10:00:00 EST", "2026-01-15"),
+        (1, 7, 7, "13", None, "2026-01-15"),
+        (1, 7, 8, "14", "2025-02-30 10:00:00 EST", "2026-01-15"),
+        (1, 7, 9, "15", "2025-03-01 10:00:00 EST", None),
+        (1, 7, 10, "16", "2025-03-01 10:00:00 EST", "15.01.2026"),
+        (1, 7, 2, None, None, None),
+    ]
+    schema = ("report_id BIGINT, survey_id BIGINT, row_no BIGINT, col_a STRING, col_b STRING, "
+              "col_j STRING")
+    got = {r.row_no: r.reason for r in
+           report.sheet_problems(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {5: "id_missing", 6: "id_not_integer", 7: "submitted_missing",
+                   8: "submitted_unreadable", 9: "load_date_missing", 10: "load_date_unreadable"}
