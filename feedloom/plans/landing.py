@@ -30,8 +30,16 @@ def landed_schema(raw: T.StructType) -> T.StructType:
 
 
 def land(pages: DataFrame, root: str, feed: str) -> None:
-    """Append page rows unchanged under ``root/feed``, partitioned by survey and fetch date."""
+    """Append page rows unchanged under ``root/feed``, partitioned by survey and fetch date.
+
+    Input splits hold pages of many surveys and days; written as they are,
+    every task would leave a small file in every folder it touches.  The
+    rebalance hint shuffles pages by folder first, so a folder gets few
+    files, and lets adaptive execution split a hot survey's folders across
+    tasks and merge small ones.
+    """
     (pages.withColumn("fetch_date", utc_date(F.col("fetched_at")))
+     .hint("rebalance", *PARTITIONS)
      .write.mode("append").partitionBy(*PARTITIONS).parquet(f"{root}/{feed}"))
 
 

@@ -58,6 +58,9 @@ class ParquetTable:
         if self.schema is not None:
             df = df.select(*[df[f.name].cast(f.dataType).alias(f.name)
                              for f in self.schema.fields])
+        if self.partition_by:
+            # Few files per folder; adaptive execution splits a hot folder.
+            df = df.hint("rebalance", *self.partition_by)
         writer = df.write.mode(mode)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
