@@ -18,6 +18,7 @@ from feedloom.functions.text import split_first, split_token, to_bigint
 from feedloom.functions.times import MOSCOW_SHIFT_HOURS, parse_cursor_text, shift_hours, wall_time
 from feedloom.operators.cursors import rating_cursor_report, rating_cursors, since
 from feedloom.operators.latest import latest_copy
+from feedloom.operators.conflicts import key_conflicts
 from feedloom.plans.rating import TARGET_SCHEMA, completed_records
 from feedloom.sources import numbered_feed as N
 from feedloom.sources.tables import Landed
@@ -112,6 +113,12 @@ def target_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
+def target_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses of the rating target stored with more than one version of their row."""
+    values = [f.name for f in TARGET_SCHEMA.fields if f.name not in ("survey_id", "id")]
+    return key_conflicts(Landed(spark, folder).rating_loaded, ["survey_id", "id"], values)
+
+
 def ticket_split(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct ticket split both ways: once at the first underscore, and into tokens."""
     tickets = (N.with_answers(N.records(_pages(spark, folder)))

@@ -98,6 +98,15 @@ SELECT id, status, country, city, survey, ticket_id, agent_name, mscw_dttm, surv
        count(*) AS copies
 FROM rating_loaded GROUP BY ALL HAVING count(*) >= 2"""
 
+# Responses of the rating target stored with two or more distinct rows.
+TARGET_KEY_CONFLICTS_SQL = """
+SELECT * FROM (
+    SELECT survey_id, id, status, country, city, survey, ticket_id, agent_name, mscw_dttm,
+           count(*) AS rows, count(*) OVER (PARTITION BY survey_id, id) AS versions
+    FROM rating_loaded
+    GROUP BY survey_id, id, status, country, city, survey, ticket_id, agent_name, mscw_dttm
+) WHERE versions >= 2"""
+
 # Every distinct ticket split once and into tokens.
 TICKET_SPLIT_SQL = RECORDS_CTE + f"""
 SELECT ticket, {TICKET_ID_SQL} AS ticket_id, {AGENT_NAME_SQL} AS agent_name,

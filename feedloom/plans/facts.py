@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from feedloom.functions.flags import is_chosen
 from feedloom.functions.text import first_breach, longer_than, to_bigint
+from feedloom.operators.conflicts import key_conflicts
 from feedloom.operators.cursors import fact_cursors, since
 from feedloom.operators.params import param_value
 from feedloom.session import new_run_dir
@@ -226,6 +227,18 @@ def fact_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
+def fact_header_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses of the answer-fact target stored with more than one header.
+
+    The header is everything a fact row says about its response: survey,
+    start, finish, status, owner id and ticket.  A response loaded twice
+    with different values (a changed ticket) shows one row per version,
+    with the rows carrying it.
+    """
+    header = ["survey_id", "start_date", "finish_date", "status", "ownerid_value", "ticket_value"]
+    return key_conflicts(Landed(spark, folder).fact_loaded, ["id"], header)
+
+
 def fact_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Run a load and return the reject table it wrote."""
     landed, load = _job(spark, folder, "fact_rejects")

@@ -110,3 +110,12 @@ FACT_REPEATED_ROWS_SQL = """
 SELECT id, survey_id, start_date, finish_date, status, ownerid_value, ticket_value,
        question_id, question_name, answer_text, option_name, count(*) AS copies
 FROM fact_loaded GROUP BY ALL HAVING count(*) >= 2"""
+
+# Responses of the answer-fact target stored with two or more distinct headers.
+FACT_HEADER_CONFLICTS_SQL = """
+SELECT * FROM (
+    SELECT id, survey_id, start_date, finish_date, status, ownerid_value, ticket_value,
+           count(*) AS rows, count(*) OVER (PARTITION BY id) AS versions
+    FROM fact_loaded
+    GROUP BY id, survey_id, start_date, finish_date, status, ownerid_value, ticket_value
+) WHERE versions >= 2"""

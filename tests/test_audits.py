@@ -18,6 +18,7 @@ CASES = [
     ("late_records", audits.late_records, audits_sql.LATE_RECORDS_SQL),
     ("rows_behind_cursor", audits.rows_behind_cursor, audits_sql.ROWS_BEHIND_CURSOR_SQL),
     ("target_repeated_rows", audits.target_repeated_rows, audits_sql.TARGET_REPEATED_ROWS_SQL),
+    ("target_key_conflicts", audits.target_key_conflicts, audits_sql.TARGET_KEY_CONFLICTS_SQL),
     ("ticket_split", audits.ticket_split, audits_sql.TICKET_SPLIT_SQL),
     ("submitted_time_parse", audits.submitted_time_parse, audits_sql.SUBMITTED_TIME_PARSE_SQL),
     ("records_since_cursor", audits.records_since_cursor_job, audits_sql.RECORDS_SINCE_CURSOR_SQL),

@@ -34,3 +34,11 @@ def test_joined_form_equals_fused_form(spark, small):
 def test_repeated_rows_match_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same(facts.fact_repeated_rows(spark, folder), folder, facts_sql.FACT_REPEATED_ROWS_SQL)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_header_conflicts_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    n = assert_same(facts.fact_header_conflicts(spark, folder), folder,
+                    facts_sql.FACT_HEADER_CONFLICTS_SQL)
+    assert n > 0
