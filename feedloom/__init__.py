@@ -15,7 +15,7 @@ Layout:
   nested explodes, width checks, cursors, paging checks).
 * ``plans``      -- the jobs themselves, each usable on DataFrames or, via a
   ``(spark, folder)`` function, on a folder of landed tables.
-* ``sinks``      -- append/overwrite targets, reject and quarantine tables.
+* ``sinks``      -- create/append targets, reject and quarantine tables.
 * ``streaming``  -- Structured Streaming forms of the loads.
 """
 

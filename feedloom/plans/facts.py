@@ -182,7 +182,7 @@ class FactLoad:
         if incremental:
             self.target.append(rows)
         else:
-            self.target.overwrite(rows)
+            self.target.create(rows)
         return rows
 
 

@@ -124,7 +124,7 @@ def failed_objects(outcomes: DataFrame) -> DataFrame:
 
 
 class ObjectFetch:
-    """Store the files of a manifest, replacing the previous snapshot, and record failures."""
+    """Store the files of a manifest as a new snapshot, and record failures."""
 
     def __init__(self, spark: SparkSession, objects: ParquetTable, failures: ParquetTable,
                  staging: str):
@@ -136,8 +136,8 @@ class ObjectFetch:
     def run(self, paths: DataFrame, links: DataFrame, downloads: DataFrame) -> DataFrame:
         outcomes = stage(self.spark, object_outcomes(paths, links, downloads),
                          f"{self.staging}/outcomes")
-        self.objects.overwrite(stored_objects(outcomes))
-        self.failures.overwrite(failed_objects(outcomes))
+        self.objects.create(stored_objects(outcomes))
+        self.failures.create(failed_objects(outcomes))
         return self.objects.read(self.spark)
 
 

@@ -25,7 +25,7 @@ def column_types(widths: Mapping[str, int]) -> str:
 
 
 class JdbcTable:
-    """A database table with the same ``read``/``append``/``overwrite`` calls as a Parquet target."""
+    """A database table with the same ``read``/``append``/``create`` calls as a Parquet target."""
 
     def __init__(self, url: str, table: str, schema: T.StructType,
                  widths: Mapping[str, int] | None = None,
@@ -49,9 +49,9 @@ class JdbcTable:
         df = spark.read.format("jdbc").options(**self._options()).load()
         return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
-    def _write(self, df: DataFrame, mode: str, extra: Mapping[str, str] = ()) -> None:
+    def _write(self, df: DataFrame, mode: str) -> None:
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
-        writer = df.write.format("jdbc").options(**self._options()).options(**dict(extra))
+        writer = df.write.format("jdbc").options(**self._options())
         if self.widths:
             writer = writer.option("createTableColumnTypes", column_types(self.widths))
         writer.mode(mode).save()
@@ -60,6 +60,6 @@ class JdbcTable:
         """Insert rows; creates the table with the declared widths on first use."""
         self._write(df, "append")
 
-    def overwrite(self, df: DataFrame) -> None:
-        """Replace the rows, keeping the table and its declared types (truncate, then insert)."""
-        self._write(df, "overwrite", {"truncate": "true"})
+    def create(self, df: DataFrame) -> None:
+        """Create the table with its declared widths and insert; an existing table is an error."""
+        self._write(df, "errorifexists")

@@ -1,4 +1,4 @@
-"""Parquet tables that jobs append to, overwrite, or stage results in.
+"""Parquet tables that jobs create, append to, or stage results in.
 
 A target table is a folder of Parquet files.  It may also sit on top of a
 read-only snapshot (``base``): reads see the snapshot plus everything appended
@@ -70,9 +70,13 @@ class ParquetTable:
         """Add rows; creates the folder on first use."""
         self._writer(df, "append").parquet(self.path)
 
-    def overwrite(self, df: DataFrame) -> None:
-        """Replace the folder's rows (the snapshot paths are not touched)."""
-        self._writer(df, "overwrite").parquet(self.path)
+    def create(self, df: DataFrame) -> None:
+        """Write the table's first rows.  An existing folder is an error, never replaced.
+
+        A rebuild writes a new folder (a new snapshot) and leaves the old one
+        for its owner to retire; the snapshot paths are never touched.
+        """
+        self._writer(df, "errorifexists").parquet(self.path)
 
 
 def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

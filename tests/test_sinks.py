@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 from feedloom.plans import facts, rating
@@ -27,9 +29,20 @@ def test_parquet_append_over_snapshot_leaves_snapshot(spark):
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.StringType())])
     run = new_run_dir(spark, "sink-test")
     snapshot = ParquetTable(f"{run}/snapshot", schema)
-    snapshot.overwrite(spark.createDataFrame([(1, "a"), (1, "a")], schema))
+    snapshot.create(spark.createDataFrame([(1, "a"), (1, "a")], schema))
     layered = ParquetTable(f"{run}/target", schema, base=[snapshot.path])
     assert layered.read(spark).count() == 2
     layered.append(spark.createDataFrame([(2, None)], schema))
     assert sorted(map(tuple, layered.read(spark).collect()), key=str) == [(1, "a"), (1, "a"), (2, None)]
     assert snapshot.read(spark).count() == 2
+
+
+def test_create_never_replaces_an_existing_folder(spark):
+    schema = T.StructType([T.StructField("id", T.LongType())])
+    run = new_run_dir(spark, "sink-create-test")
+    first = ParquetTable(f"{run}/target", schema)
+    first.create(spark.createDataFrame([(1,), (2,)], schema))
+    again = ParquetTable(f"{run}/target", schema)
+    with pytest.raises(AnalysisException):
+        again.create(spark.createDataFrame([(3,)], schema))
+    assert sorted(r.id for r in first.read(spark).collect()) == [1, 2]
