@@ -87,7 +87,9 @@ def new_responses(pages: DataFrame, loaded: DataFrame | None) -> DataFrame:
     resps = latest_responses(pages)
     if loaded is None:
         return resps
-    present = loaded.select("id").where(F.col("id").isNotNull())
+    # The target repeats an id once per question and option; de-duplicating
+    # on the map side shrinks the skip list before it is shuffled or broadcast.
+    present = loaded.select("id").where(F.col("id").isNotNull()).distinct()
     resps = resps.join(present, "id", "left_anti")
     cursors = fact_cursors(loaded).withColumnRenamed("cursor", "_cursor")
     return (resps.join(cursors, "survey_id", "left")
