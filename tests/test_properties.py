@@ -44,9 +44,12 @@ def _paged(spark, records, size):
 
 
 @settings(max_examples=10, deadline=None)
-@given(records=st.lists(_RECORD, max_size=40), sizes=st.tuples(st.integers(1, 7), st.integers(1, 7)))
+@given(records=st.lists(_RECORD, max_size=40, unique_by=lambda r: r["id"]),
+       sizes=st.tuples(st.integers(1, 7), st.integers(1, 7)))
 def test_page_size_does_not_change_the_load(spark, records, sizes):
-    # A response repeated with the same content, as a page re-read would repeat it.
+    # Responses repeated with the same content, as a page re-read repeats them.
+    # Copies that differ are told apart by fetch and position, which paging
+    # changes, so only exact repeats are added here.
     records = records + records[:3]
     results = []
     for size in sizes:
