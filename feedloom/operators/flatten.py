@@ -8,6 +8,8 @@ path (``survey_data.22.answer``).  Arrays are leaves, kept as they are.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,18 +53,28 @@ def promote_objects(spark: SparkSession, df: DataFrame, staging: str) -> DataFra
 
     The reader falls back to text when a field is an object in one record
     and something else in another (a feed that sends ``[]`` for an empty
-    object).  For each such column the object values alone get their own
-    inferred schema; rows holding anything else become null there.
+    object).  One aggregate pass finds the text columns holding objects;
+    one more infers all their schemas together, from a JSON object per row
+    made of that row's object values.  Rows holding anything else become
+    null in those columns.
     """
-    for field in df.schema.fields:
-        if not isinstance(field.dataType, T.StringType):
-            continue
-        name = f"`{field.name}`"
-        objects = df.select(F.col(name).alias("value")).where(F.col(name).startswith("{"))
-        if objects.limit(1).count() == 0:
-            continue
-        path = f"{staging}/{len(df.columns)}-{field.name}"
-        schema = infer_json(spark, objects, path).schema
-        parsed = F.when(F.col(name).startswith("{"), F.from_json(F.col(name), schema))
-        df = df.withColumn(field.name, parsed)
+    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    if not strings:
+        return df
+
+    def is_object(name: str) -> Column:
+        return F.col(f"`{name}`").startswith("{")
+
+    found = df.agg(*[F.max(is_object(c)).alias(f"c{i}") for i, c in enumerate(strings)]).first()
+    objects = [c for i, c in enumerate(strings) if found[f"c{i}"]]
+    if not objects:
+        return df
+    members = [F.concat(F.lit(json.dumps(c) + ":"), F.when(is_object(c), F.col(f"`{c}`")))
+               for c in objects]
+    texts = df.select(F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}")).alias("value"))
+    inferred = infer_json(spark, texts, f"{staging}/objects").schema
+    for c in objects:
+        if c in inferred.fieldNames():
+            parsed = F.when(is_object(c), F.from_json(F.col(f"`{c}`"), inferred[c].dataType))
+            df = df.withColumn(c, parsed)
     return df
