@@ -6,6 +6,12 @@ with ``VARCHAR(n)`` for each text column of known width, and later appends
 only insert.  Spark writes the partitions in parallel, one connection each;
 ``max_connections`` caps how many the database sees at once.
 
+Reads are parallel when ``partition_column`` names a numeric column (the
+response id): the database reports its bounds, and Spark splits that range
+into ``max_connections`` reads.  Bounds only set the split points, so every
+row is read.  Aggregates over the table (the per-survey cursor) are pushed
+to the database.
+
 Partitions commit separately, so a failed append may leave part of its rows
 behind.  The loads make that harmless: they skip ids already in the target,
 so re-running the load appends exactly the rows that are still missing.
@@ -30,13 +36,14 @@ class JdbcTable:
     def __init__(self, url: str, table: str, schema: T.StructType,
                  widths: Mapping[str, int] | None = None,
                  properties: Mapping[str, str] | None = None,
-                 max_connections: int | None = None):
+                 max_connections: int | None = None, partition_column: str | None = None):
         self.url = url
         self.table = table
         self.schema = schema
         self.widths = dict(widths or {})
         self.properties = dict(properties or {})
         self.max_connections = max_connections
+        self.partition_column = partition_column
 
     def _options(self) -> dict[str, str]:
         opts = {"url": self.url, "dbtable": self.table, **self.properties}
@@ -44,9 +51,28 @@ class JdbcTable:
             opts["numPartitions"] = str(self.max_connections)
         return opts
 
+    def read_options(self, bounds: tuple[int, int] | None = None) -> dict[str, str]:
+        """Options of a read; with ``bounds`` of ``partition_column``, a parallel one."""
+        opts = {**self._options(), "pushDownAggregate": "true"}
+        if self.partition_column and bounds is not None and self.max_connections:
+            low, high = bounds
+            opts.update({"partitionColumn": self.partition_column,
+                         "lowerBound": str(low), "upperBound": str(high)})
+        return opts
+
+    def _bounds(self, spark: SparkSession) -> tuple[int, int] | None:
+        c = self.partition_column
+        sql = f"SELECT MIN({c}) AS low, MAX({c}) AS high FROM {self.table}"
+        row = (spark.read.format("jdbc").options(**self.properties)
+               .option("url", self.url).option("query", sql).load().first())
+        if row is None or row["low"] is None:
+            return None
+        return int(row["low"]), int(row["high"])
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows, cast to the declared schema."""
-        df = spark.read.format("jdbc").options(**self._options()).load()
+        bounds = self._bounds(spark) if self.partition_column and self.max_connections else None
+        df = spark.read.format("jdbc").options(**self.read_options(bounds)).load()
         return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
     def _write(self, df: DataFrame, mode: str) -> None:

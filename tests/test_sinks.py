@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from feedloom.plans import facts, rating
 from feedloom.session import new_run_dir
-from feedloom.sinks.jdbc import column_types
+from feedloom.sinks.jdbc import JdbcTable, column_types
 from feedloom.sinks.tables import ParquetTable
 
 
@@ -46,3 +46,16 @@ def test_create_never_replaces_an_existing_folder(spark):
     with pytest.raises(AnalysisException):
         again.create(spark.createDataFrame([(3,)], schema))
     assert sorted(r.id for r in first.read(spark).collect()) == [1, 2]
+
+
+def test_jdbc_read_is_parallel_only_with_a_partition_column_and_bounds():
+    # A made-up connection string; nothing connects in this test.
+    table = JdbcTable("jdbc:example://db/feedback", "rating_target", rating.TARGET_SCHEMA,
+                      max_connections=16, partition_column="id")
+    opts = table.read_options((3, 9_000_000))
+    assert opts["partitionColumn"] == "id"
+    assert (opts["lowerBound"], opts["upperBound"], opts["numPartitions"]) == ("3", "9000000", "16")
+    assert opts["pushDownAggregate"] == "true"
+    assert "partitionColumn" not in table.read_options(None)
+    single = JdbcTable("jdbc:example://db/feedback", "rating_target", rating.TARGET_SCHEMA)
+    assert "partitionColumn" not in single.read_options((3, 9))
