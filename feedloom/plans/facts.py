@@ -82,8 +82,15 @@ def fact_reason():
     return first_breach(checks)
 
 
-def new_responses(pages: DataFrame, loaded: DataFrame | None) -> DataFrame:
-    """Latest copy of each response; with ``loaded``, only those after the cursor and not loaded."""
+def new_responses(pages: DataFrame, loaded: DataFrame | None,
+                  lookback_seconds: int = 0) -> DataFrame:
+    """Latest copy of each response; with ``loaded``, only those after the cursor and not loaded.
+
+    The cursor is the survey's latest loaded start time.  A respondent who
+    takes long to finish starts before responses already loaded, so
+    ``lookback_seconds`` moves the cursor back by that much; responses the
+    target already holds are skipped anyway, so the re-read adds nothing twice.
+    """
     resps = latest_responses(pages)
     if loaded is None:
         return resps
@@ -91,7 +98,8 @@ def new_responses(pages: DataFrame, loaded: DataFrame | None) -> DataFrame:
     # on the map side shrinks the skip list before it is shuffled or broadcast.
     present = loaded.select("id").where(F.col("id").isNotNull()).distinct()
     resps = resps.join(present, "id", "left_anti")
-    cursors = fact_cursors(loaded).withColumnRenamed("cursor", "_cursor")
+    cursors = fact_cursors(loaded).select(
+        "survey_id", (F.col("cursor") - F.lit(lookback_seconds)).alias("_cursor"))
     return (resps.join(cursors, "survey_id", "left")
             .where(since(F.col("start_date"), F.col("_cursor")))
             .drop("_cursor"))
@@ -161,17 +169,18 @@ class FactLoad:
     """One answer-fact load against a target table, with its reject table."""
 
     def __init__(self, spark: SparkSession, target: ParquetTable, rejects: ParquetTable,
-                 staging: str, joined: bool = False):
+                 staging: str, joined: bool = False, lookback_seconds: int = 0):
         self.spark = spark
         self.target = target
         self.rejects = rejects
         self.staging = staging
         self.joined = joined
+        self.lookback_seconds = lookback_seconds
         self._runs = 0
 
     def candidates(self, pages: DataFrame, incremental: bool) -> DataFrame:
         loaded = self.target.read(self.spark) if incremental else None
-        resps = new_responses(pages, loaded)
+        resps = new_responses(pages, loaded, self.lookback_seconds)
         return joined_candidates(resps) if self.joined else fact_candidates(resps)
 
     def run(self, pages: DataFrame, incremental: bool = True) -> DataFrame:

@@ -12,9 +12,13 @@ into ``max_connections`` reads.  Bounds only set the split points, so every
 row is read.  Aggregates over the table (the per-survey cursor) are pushed
 to the database.
 
-Partitions commit separately, so a failed append may leave part of its rows
-behind.  The loads make that harmless: they skip ids already in the target,
-so re-running the load appends exactly the rows that are still missing.
+Partitions commit separately, so a failed append can leave part of its
+rows behind.  Ids already loaded are skipped on a re-run, but the cursor is
+the latest time in the target: rows left behind a later committed partition
+fall below it.  After a failed append to a database target, re-run the load
+with a backfill of the affected surveys, or against a copy of the target as
+it stood before the run.  (Parquet targets do not have this gap: a failed
+job's files never become visible.)
 """
 
 from __future__ import annotations
