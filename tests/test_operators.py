@@ -27,7 +27,7 @@ from feedloom.session import new_run_dir
 from feedloom.sources.offset_feed import responses
 from feedloom.sources.tables import Landed
 
-PROPERTY = settings(max_examples=12, deadline=None)
+PROPERTY = settings(max_examples=12, deadline=None, derandomize=True)
 
 # --- distributed row numbering -------------------------------------------
 

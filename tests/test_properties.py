@@ -43,7 +43,7 @@ def _paged(spark, records, size):
     return spark.createDataFrame(rows, RAW_PAGE_SCHEMA)
 
 
-@settings(max_examples=10, deadline=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(records=st.lists(_RECORD, max_size=40, unique_by=lambda r: r["id"]),
        sizes=st.tuples(st.integers(1, 7), st.integers(1, 7)))
 def test_page_size_does_not_change_the_load(spark, records, sizes):
