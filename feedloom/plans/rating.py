@@ -126,37 +126,43 @@ def reject_reason(width: int = TEXT_WIDTH):
 
 
 def rating_candidates(pages: DataFrame, loaded: DataFrame | None,
-                      hours: int = MOSCOW_SHIFT_HOURS) -> DataFrame:
+                      hours: int = MOSCOW_SHIFT_HOURS, dedupe: bool = True) -> DataFrame:
     """Responses a load considers, one per (survey_id, id text), with ``reason``.
 
     With ``loaded`` set, records before the survey's cursor and responses
     already in the target drop out; without it (a backfill) neither applies.
+    ``dedupe=False`` gives the blind append instead: every completed record
+    at or after the cursor, repeats and already-loaded responses included.
     """
-    return candidates_since(completed_records(pages), loaded, hours)
+    return candidates_since(completed_records(pages), loaded, hours, dedupe)
 
 
 def candidates_since(recs: DataFrame, loaded: DataFrame | None,
-                     hours: int = MOSCOW_SHIFT_HOURS) -> DataFrame:
+                     hours: int = MOSCOW_SHIFT_HOURS, dedupe: bool = True) -> DataFrame:
     """:func:`rating_candidates` over completed records already carrying ``record_time``."""
     if loaded is not None:
         cursors = rating_cursors(loaded, hours).select("survey_id", "cursor")
         recs = (recs.join(cursors, "survey_id", "left")
                 .where(since(F.col("record_time"), F.col("cursor")))
                 .drop("cursor"))
-    return candidates_from(recs, loaded, hours)
+    return candidates_from(recs, loaded, hours, dedupe)
 
 
 def candidates_from(recs: DataFrame, loaded: DataFrame | None,
-                    hours: int = MOSCOW_SHIFT_HOURS) -> DataFrame:
-    """Completed records (cursor already applied) minus responses in ``loaded``, one copy each."""
+                    hours: int = MOSCOW_SHIFT_HOURS, dedupe: bool = True) -> DataFrame:
+    """Completed records (cursor already applied) minus responses in ``loaded``, one copy each.
+
+    With ``dedupe=False`` neither step applies: every record is a candidate.
+    """
     recs = recs.withColumn("id_num", to_bigint(F.col("id"))).select(
         "survey_id", "id_num", "id", "fetched_at", "fetch_id", "pos", "status",
         "country", "city", "q22", "ticket", "record_time")
-    if loaded is not None:
-        present = loaded.select("survey_id", F.col("id").alias("id_num"))
-        recs = recs.join(present, ["survey_id", "id_num"], "left_anti")
-    one = latest_copy(recs, ["survey_id", "id_num", "id"])
-    return rating_shape(one, hours).withColumn("reason", reject_reason())
+    if dedupe:
+        if loaded is not None:
+            present = loaded.select("survey_id", F.col("id").alias("id_num"))
+            recs = recs.join(present, ["survey_id", "id_num"], "left_anti")
+        recs = latest_copy(recs, ["survey_id", "id_num", "id"])
+    return rating_shape(recs, hours).withColumn("reason", reject_reason())
 
 
 def accepted(candidates: DataFrame) -> DataFrame:
@@ -182,13 +188,15 @@ class RatingLoad:
     """One rating load against a target table, with its reject and quarantine tables."""
 
     def __init__(self, spark: SparkSession, target: ParquetTable, rejects: ParquetTable,
-                 quarantine: ParquetTable, staging: str, hours: int = MOSCOW_SHIFT_HOURS):
+                 quarantine: ParquetTable, staging: str, hours: int = MOSCOW_SHIFT_HOURS,
+                 dedupe: bool = True):
         self.spark = spark
         self.target = target
         self.rejects = rejects
         self.quarantine = quarantine
         self.staging = staging
         self.hours = hours
+        self.dedupe = dedupe
         self._runs = 0
 
     def run(self, pages: DataFrame, incremental: bool = True) -> DataFrame:
@@ -205,7 +213,8 @@ class RatingLoad:
         self.quarantine.append(outcome_quarantine(outcomes))
         loaded = self.target.read(self.spark) if incremental else None
         cands = stage(self.spark,
-                      candidates_since(outcome_completed(outcomes), loaded, self.hours),
+                      candidates_since(outcome_completed(outcomes), loaded, self.hours,
+                                       self.dedupe),
                       f"{self.staging}/candidates-{self._runs}")
         self.rejects.append(rejected(cands))
         rows = accepted(cands)

@@ -112,13 +112,19 @@ def report_order() -> list[Column]:
 
 
 def report_candidates(pages: DataFrame, sheets: DataFrame,
-                      load_date: dt.date = DEFAULT_LOAD_DATE) -> DataFrame:
-    """New report rows, one per sheet and id, with ``next_row`` of the sheet (not yet numbered)."""
+                      load_date: dt.date = DEFAULT_LOAD_DATE, dedupe: bool = True) -> DataFrame:
+    """New report rows, one per sheet and id, with ``next_row`` of the sheet (not yet numbered).
+
+    ``dedupe=False`` gives the blind append: every negative record at or
+    after the cursor, ids already on the sheet and repeats included.
+    """
     cursors = sheet_cursors(sheets).select("report_id", "survey_id", "cursor", "next_row")
     recs = negative_records(pages, load_date).select(
         "survey_id", "fetched_at", "fetch_id", "pos", "record_time", "id_num", *ROW_COLUMNS)
     joined = (recs.join(cursors, "survey_id")
               .where(since(F.col("record_time"), F.col("cursor"))))
+    if not dedupe:
+        return joined.drop("cursor", "survey_id")
     on_sheet = (sheets.where(F.col("col_a").isNotNull())
                 .select("report_id", F.col("col_a").alias("id")))
     fresh = joined.join(on_sheet, ["report_id", "id"], "left_anti")
@@ -126,10 +132,12 @@ def report_candidates(pages: DataFrame, sheets: DataFrame,
 
 
 def report_rows(spark: SparkSession, pages: DataFrame, sheets: DataFrame, staging: str,
-                load_date: dt.date = DEFAULT_LOAD_DATE) -> DataFrame:
+                load_date: dt.date = DEFAULT_LOAD_DATE, dedupe: bool = True) -> DataFrame:
     """New report rows numbered below each sheet's last row (``report_id, row_no`` first)."""
-    cands = report_candidates(pages, sheets, load_date)
-    numbered = number_rows(spark, cands, "report_id", report_order(), F.col("next_row"), staging)
+    cands = report_candidates(pages, sheets, load_date, dedupe)
+    # Repeats of one id tie on the report order; fetch and position break the tie.
+    order = report_order() if dedupe else [*report_order(), F.col("fetch_id"), F.col("pos")]
+    numbered = number_rows(spark, cands, "report_id", order, F.col("next_row"), staging)
     return numbered.select("report_id", "row_no", *ROW_COLUMNS)
 
 
@@ -167,11 +175,12 @@ class ReportAppend:
     """One append of new negative ratings to report sheets stored as a table."""
 
     def __init__(self, spark: SparkSession, sheets: ParquetTable, staging: str,
-                 load_date: dt.date = DEFAULT_LOAD_DATE):
+                 load_date: dt.date = DEFAULT_LOAD_DATE, dedupe: bool = True):
         self.spark = spark
         self.sheets = sheets
         self.staging = staging
         self.load_date = load_date
+        self.dedupe = dedupe
         self._runs = 0
 
     def run(self, pages: DataFrame) -> DataFrame:
@@ -179,7 +188,8 @@ class ReportAppend:
         self._runs += 1
         current = self.sheets.read(self.spark)
         rows = report_rows(self.spark, pages, current,
-                           f"{self.staging}/numbering-{self._runs}", self.load_date)
+                           f"{self.staging}/numbering-{self._runs}", self.load_date,
+                           self.dedupe)
         rows = stage(self.spark, rows, f"{self.staging}/rows-{self._runs}")
         self.sheets.append(as_sheet_rows(rows, current))
         return rows

@@ -173,3 +173,29 @@ def test_object_fetch_golden(spark):
     assert failed == [("denied.xlsx", "link", 200), ("gone.xlsx", "download", 404)]
     digest = objects.stored_objects(outcomes).where(F.col("path") == "empty.bin").first().sha256
     assert digest == "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
+
+
+def test_blind_append_keeps_loaded_responses_and_repeats(spark):
+    # The same made-up page fetched twice, against a target already holding response 2.
+    pages = spark.createDataFrame(
+        [(1, 1, SURVEY, 1, 500, FETCHED, 200, NUMBERED_BODY),
+         (2, 1, SURVEY, 1, 500, FETCHED, 200, NUMBERED_BODY)], RAW_PAGE_SCHEMA)
+    loaded = spark.createDataFrame(
+        [(2, "Complete", "RS", "Nis", "Плохо", "T2", "a", dt.datetime(2024, 1, 15, 18, 0), SURVEY)],
+        rating.TARGET_SCHEMA)
+    blind = rating.accepted(rating.rating_candidates(pages, loaded, dedupe=False))
+    assert sorted(r.id for r in blind.collect()) == [2, 2, 3, 3, 5, 5, 6, 6]
+    kept = rating.accepted(rating.rating_candidates(pages, loaded))
+    assert sorted(r.id for r in kept.collect()) == [3, 5, 6]
+
+
+def test_blind_report_append_numbers_every_copy(spark):
+    pages = spark.createDataFrame(
+        [(1, 1, SURVEY, 1, 500, FETCHED, 200, NUMBERED_BODY),
+         (2, 1, SURVEY, 1, 500, FETCHED, 200, NUMBERED_BODY)], RAW_PAGE_SCHEMA)
+    cells = [None] * 8
+    sheets = spark.createDataFrame(
+        [(1, SURVEY, 4, "2", "2024-01-15 10:00:00 EST", *cells)], report.SHEET_SCHEMA)
+    staging = f"{new_run_dir(spark, 'golden-blind-report')}/numbering"
+    got = report.report_rows(spark, pages, sheets, staging, dt.date(2024, 8, 1), dedupe=False)
+    assert sorted((r.row_no, r.id) for r in got.collect()) == [(5, "2"), (6, "2"), (7, "3"), (8, "3")]
