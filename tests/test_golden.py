@@ -199,3 +199,23 @@ def test_blind_report_append_numbers_every_copy(spark):
     staging = f"{new_run_dir(spark, 'golden-blind-report')}/numbering"
     got = report.report_rows(spark, pages, sheets, staging, dt.date(2024, 8, 1), dedupe=False)
     assert sorted((r.row_no, r.id) for r in got.collect()) == [(5, "2"), (6, "2"), (7, "3"), (8, "3")]
+
+
+def test_empty_pages_and_empty_targets_give_empty_or_full_loads(spark):
+    no_pages = spark.createDataFrame([], RAW_PAGE_SCHEMA)
+    empty_target = spark.createDataFrame([], rating.TARGET_SCHEMA)
+    none = rating.accepted(rating.rating_candidates(no_pages, empty_target))
+    assert none.count() == 0
+    assert none.columns == ["survey_id", *[f.name for f in rating.TARGET_SCHEMA.fields
+                                           if f.name != "survey_id"]]
+    # An empty target has no cursor: everything completed is loaded.
+    full = rating.accepted(rating.rating_candidates(_numbered_pages(spark), empty_target))
+    assert sorted(r.id for r in full.collect()) == [1, 2, 3, 5, 6]
+    no_offset_pages = spark.createDataFrame([], RAW_DETAIL_SCHEMA)
+    empty_facts = spark.createDataFrame([], facts.FACT_SCHEMA)
+    assert facts.accepted(facts.fact_candidates(
+        facts.new_responses(no_offset_pages, empty_facts))).count() == 0
+    pages = spark.createDataFrame(
+        [(1, 1, SURVEY, 0, None, FETCHED, 3, OFFSET_ANSWERS)], RAW_DETAIL_SCHEMA)
+    assert facts.accepted(facts.fact_candidates(
+        facts.new_responses(pages, empty_facts))).count() == 6
