@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 from compare import assert_same, rows_of
@@ -29,3 +30,19 @@ def test_landed_copy_is_unchanged(spark, odd):
     assert Counter(rows_of(n)) == Counter(rows_of(src.rating_pages))
     assert o.exceptAll(src.detail_pages).count() == 0
     assert src.detail_pages.exceptAll(o).count() == 0
+
+
+def test_each_landed_folder_gets_one_file_however_the_input_is_split(spark, odd):
+    root = f"{new_run_dir(spark, 'landing-files-test')}/landing"
+    # Every folder gets at least two pages (a second fetch of each page), spread
+    # over many input partitions as file splits would spread them.
+    src = Landed(spark, odd).rating_pages
+    again = src.withColumn("fetch_id", src["fetch_id"] + 10**9)
+    pages = src.unionByName(again).repartition(16)
+    land(pages, root, NUMBERED)
+    files = [os.path.join(d, f)
+             for d, _, names in os.walk(f"{root.removeprefix('file:')}/{NUMBERED}")
+             for f in names if f.endswith(".parquet")]
+    folders = {os.path.dirname(f) for f in files}
+    assert len(folders) > 16
+    assert len(files) == len(folders)
