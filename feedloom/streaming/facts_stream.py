@@ -58,7 +58,10 @@ class FactStream:
                  .where(since(F.col("start_date"), F.col("_cursor")))
                  .drop("_cursor")
                  .withColumn("_version", copy_order()))
-        have = self.store.read(self.spark).groupBy("id").agg(F.max("_version").alias("_have"))
+        # Stored versions of this batch's responses only: the shuffle stays
+        # the size of the batch, not of the store.
+        have = (self.store.read(self.spark).join(resps.select("id"), "id", "left_semi")
+                .groupBy("id").agg(F.max("_version").alias("_have")))
         newer = (resps.join(have, "id", "left")
                  .where(F.col("_have").isNull() | (F.col("_version") > F.col("_have")))
                  .drop("_have"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.functions.text import to_bigint
 from feedloom.operators.cursors import rating_cursors, since
 from feedloom.plans import rating as RA
 from feedloom.plans.landing import NUMBERED, land, landed_schema
@@ -45,7 +46,12 @@ class RatingStream:
                 .join(self.cursors, "survey_id", "left")
                 .where(since(F.col("record_time"), F.col("cursor")))
                 .drop("cursor"))
-        cands = RA.candidates_from(recs, self.target.read(self.spark))
+        # Only target rows with this batch's keys matter for the skip list;
+        # filtering by the batch's (small) key set first keeps the shuffle
+        # the size of the batch, not of the target.
+        keys = recs.select("survey_id", to_bigint(F.col("id")).alias("id"))
+        present = self.target.read(self.spark).join(keys, ["survey_id", "id"], "left_semi")
+        cands = RA.candidates_from(recs, present)
         cands = stage(self.spark, cands, batch_path(self.staging, batch_id, "candidates"))
         known = self.rejects.read(self.spark).select("survey_id", "id_text")
         self.rejects.append(RA.rejected(cands).join(known, ["survey_id", "id_text"], "left_anti"))
