@@ -52,9 +52,11 @@ class ReportStream:
         known = self.start_ids.unionByName(written.select("report_id", "id"))
         recs = RE.negative_records(pages, self.load_date).select(
             "survey_id", "fetched_at", "fetch_id", "pos", "record_time", "id_num", *RE.ROW_COLUMNS)
-        fresh = (recs.join(self.cursors, "survey_id")
-                 .where(since(F.col("record_time"), F.col("cursor")))
-                 .join(known, ["report_id", "id"], "left_anti"))
+        since_cursor = (recs.join(self.cursors, "survey_id")
+                        .where(since(F.col("record_time"), F.col("cursor"))))
+        # Only ids of this batch matter; the filter keeps the shuffle batch-sized.
+        known = known.join(since_cursor.select("report_id", "id"), ["report_id", "id"], "left_semi")
+        fresh = since_cursor.join(known, ["report_id", "id"], "left_anti")
         one = latest_copy(fresh.drop("cursor", "survey_id"), ["report_id", "id"])
         last = written.groupBy("report_id").agg(F.max("row_no").alias("_last"))
         one = one.join(last, "report_id", "left").withColumn(
