@@ -42,9 +42,13 @@ class ObjectStream:
         done = (self.objects.read(self.spark).select("path")
                 .unionByName(self.failures.read(self.spark).select("path")))
         fresh = paths.select("path").distinct().join(done, "path", "left_anti")
-        outcomes = (fresh.join(self.links, "path", "left")
-                    .select("path", F.col("status_code").alias("link_status"), "href")
-                    .join(self.downloads, "href", "left"))
+        # Narrow both lookups to this batch first: the download lookup carries
+        # file bytes, and only the batch's files should cross the network.
+        links = self.links.join(fresh, "path", "left_semi")
+        resolved = (fresh.join(links, "path", "left")
+                    .select("path", F.col("status_code").alias("link_status"), "href"))
+        downloads = self.downloads.join(resolved.select("href"), "href", "left_semi")
+        outcomes = resolved.join(downloads, "href", "left")
         outcomes = stage(self.spark, outcomes, batch_path(self.staging, batch_id, "outcomes"))
         self.objects.append(OB.stored_objects(outcomes))
         self.failures.append(OB.failed_objects(outcomes))
