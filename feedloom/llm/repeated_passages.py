@@ -318,8 +318,11 @@ def cut_out(text: str | None, ranges: list[dict] | None) -> tuple[bytes, int, in
     return b"".join([*kept, raw[at:]]), removed, runs
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``kept`` (bytes) and add n_bytes, n_removed and n_spans.
+def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
+    """Replace ``text`` by what is kept of it and add n_bytes, n_removed and n_spans.
+
+    The rest is ``kept``, as bytes.  With ``as_text`` it is ``text`` again, without
+    the bytes of characters that were cut in two.
 
     A byte goes if some 100-byte string over it also starts earlier: in a
     smaller doc_id, or further ahead in the same text.  A null doc_id comes
@@ -331,7 +334,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ranges = repeated_ranges(whole.select("doc", "tie", "text"))
     joined = whole.join(ranges, ["doc", "tie"], "left").drop("doc", "tie")
     names = [c for c in docs.columns if c != "text"]
-    outputs = [T.StructField("kept", T.BinaryType()), *[T.StructField(n, LONG) for n in ("n_bytes", "n_removed", "n_spans")]]
+    rest = T.StructField("text", T.StringType()) if as_text else T.StructField("kept", T.BinaryType())
+    outputs = [rest, *[T.StructField(n, LONG) for n in ("n_bytes", "n_removed", "n_spans")]]
     names = [n for n in names if n not in {f.name for f in outputs}]
     schema = T.StructType([docs.schema[n] for n in names] + outputs)
 
@@ -340,10 +344,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             for part in slices(batch, "text"):
                 rows = [cut_out(*r) for r in zip(part.column("text").to_pylist(), part.column("ranges").to_pylist())]
                 kept, removed, runs = zip(*rows)
-                columns = [kept, [len(k) + r for k, r in zip(kept, removed)], removed, runs]
+                counts = [[len(k) + r for k, r in zip(kept, removed)], removed, runs]
+                left = pa.array([k.decode("utf-8", "ignore") for k in kept] if as_text else kept)
                 yield pa.RecordBatch.from_arrays(
-                    [*[part.column(n) for n in names], pa.array(columns[0], pa.binary()),
-                     *[pa.array(c, pa.int64()) for c in columns[1:]]], names=schema.names)
+                    [*[part.column(n) for n in names], left, *[pa.array(c, pa.int64()) for c in counts]],
+                    names=schema.names)
 
     return joined.select(*names, "text", "ranges").mapInArrow(run, schema)
 

@@ -160,8 +160,9 @@ def links(fingerprints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     return pairs.select("a", "b").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """doc_id, fingerprint and component_id of every row.
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE,
+                    extra: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, fingerprint and component_id of every row, and ``extra`` columns if named.
 
     Rows whose fingerprints are linked, directly or through others, share the
     smallest of their doc_ids as component_id; texts without words have
@@ -170,15 +171,31 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "simhash")
-    marked = stage(spark, with_fingerprints(docs.select("doc_id", "text"), shingle).select("doc_id", "fingerprint"),
+    names = ["doc_id", *extra, "fingerprint"]
+    marked = stage(spark, with_fingerprints(docs.select("doc_id", *extra, "text"), shingle).select(*names),
                    f"{folder}/fingerprints")
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     roots = connected_components(links(distinct.select("fingerprint"), distance))
     rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    classes = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return marked.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    classes = rooted.join(smallest, "root").select("fingerprint", "root", "component_id")
+    return marked.join(classes, "fingerprint").select(*names, "component_id", *["root"] * bool(extra))
+
+
+def keep_one_each(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
+    """One row of each near-duplicate component: that with the smallest doc_id, a null one last.
+
+    Columns stay as they are.  Of rows with equal doc_id and text one is kept.
+    """
+    columns = docs.columns
+    keyed = docs.withColumn("text_hash", F.xxhash64("text"))
+    found = near_duplicates(keyed, shingle, distance, ("text_hash",))
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
+    kept = found.groupBy("root").agg(F.min(order).alias("k")).select(
+        F.col("k.doc_id").alias("kept_id"), F.col("k.text_hash").alias("kept_hash"))
+    same = keyed["doc_id"].eqNullSafe(kept["kept_id"]) & (keyed["text_hash"] == kept["kept_hash"])
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select(*columns)
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
