@@ -4,9 +4,9 @@ Every document is encoded and closed by token 0.  One longer than a sequence
 is cut into full pieces and a rest; a full piece is a sequence of its own.
 The other pieces are packed by best-fit decreasing inside hash partitions.
 Dual-feasible functions bound from below how many sequences each partition
-needs.  A partition that meets its bound is finished.  The others give up
-their emptiest sequences; those pieces meet in fewer partitions and are packed
-again, as long as that saves sequences.
+needs.  A partition that meets its bound keeps all but its emptiest sequence.
+The others give up more of theirs.  Those pieces meet in fewer partitions and
+are packed again where that saves sequences.
 
 Only piece lengths take part in packing, so a partition of 100,000 pieces is
 a few megabytes whatever the texts' sizes.
@@ -111,8 +111,10 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[
     return sequence, offset
 
 
-def pack_partition(table: pa.Table, base: int, capacity: int, last: bool) -> pa.Table:
-    """Pack one partition; pieces of the sequences it offers for exchange are marked open.
+def pack_partition(table: pa.Table, base: int, capacity: int, parts: int, last: bool) -> pa.Table:
+    """Pack one of ``parts`` partitions; pieces of the sequences it offers for exchange are marked open.
+
+    Even at its bound a partition may leave one sequence partly empty, and offers that.
 
     Pieces that came with places keep them unless the new packing uses fewer sequences.
     """
@@ -127,9 +129,9 @@ def pack_partition(table: pa.Table, base: int, capacity: int, last: bool) -> pa.
         table = table.drop_columns(["sequence_id", "offset", "open"])
     ids, at = np.unique(sequence, return_inverse=True)
     gap, is_open = len(ids) - lower_bound(lengths, capacity), np.zeros(len(ids), bool)
-    if gap > 0 and not last:
-        fill = np.bincount(at, lengths)
-        is_open[np.argsort(fill, kind="stable")[:max(OFFERED, OFFERED_PER_GAP * gap)]] = True
+    if not last:
+        offered = max(OFFERED, OFFERED_PER_GAP * gap) if gap > 0 else int(parts > 1)
+        is_open[np.argsort(np.bincount(at, lengths), kind="stable")[:offered]] = True
     for name, values in (("sequence_id", sequence), ("offset", offset), ("open", is_open[at])):
         table = table.append_column(name, pa.array(values))
     return table
@@ -159,7 +161,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, partition_pieces: int = PA
 
         def run(group, table):
             base = (level << 56) + (group[0].as_py() << 32)
-            return pack_partition(table.drop_columns(["part"]), base, capacity, last)
+            return pack_partition(table.drop_columns(["part"]), base, capacity, parts, last)
 
         dealt = todo.withColumn("part", F.pmod(F.xxhash64(key, F.lit(level)), F.lit(parts)).cast("long"))
         placed = stage(spark, dealt.groupBy("part").applyInArrow(run, schema),
