@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A JSON-style integer: optional minus and decimal digits, nothing else.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def split_first(value: Column, sep: str = "_") -> tuple[Column, Column]:

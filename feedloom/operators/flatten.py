@@ -55,8 +55,9 @@ def promote_objects(spark: SparkSession, df: DataFrame, staging: str) -> DataFra
     and something else in another (a feed that sends ``[]`` for an empty
     object).  One aggregate pass finds the text columns holding objects;
     one more infers all their schemas together, from a JSON object per row
-    made of that row's object values.  Rows holding anything else become
-    null in those columns.
+    made of that row's object values.  Rows holding an empty list or text
+    become null in those columns.  A column in which any row holds other text
+    stays text, so that no value is lost.
     """
     strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     if not strings:
@@ -65,8 +66,12 @@ def promote_objects(spark: SparkSession, df: DataFrame, staging: str) -> DataFra
     def is_object(name: str) -> Column:
         return F.col(f"`{name}`").startswith("{")
 
-    found = df.agg(*[F.max(is_object(c)).alias(f"c{i}") for i, c in enumerate(strings)]).first()
-    objects = [c for i, c in enumerate(strings) if found[f"c{i}"]]
+    def is_text(name: str) -> Column:
+        return ~is_object(name) & ~F.trim(F.col(f"`{name}`")).isin("", "[]")
+
+    found = df.agg(*[F.struct(F.max(is_object(c)), F.max(is_text(c))).alias(f"c{i}")
+                     for i, c in enumerate(strings)]).first()
+    objects = [c for i, c in enumerate(strings) if found[f"c{i}"][0] and not found[f"c{i}"][1]]
     if not objects:
         return df
     members = [F.concat(F.lit(json.dumps(c) + ":"), F.when(is_object(c), F.col(f"`{c}`")))

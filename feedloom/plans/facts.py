@@ -214,6 +214,17 @@ def answer_facts(spark: SparkSession, folder: str) -> DataFrame:
     return load.run(landed.detail_pages)
 
 
+def answer_facts_for_survey(spark: SparkSession, folder: str, survey_id: int | None = None) -> DataFrame:
+    """Load one survey and leave the others alone; by default the one with the most landed pages."""
+    landed, load = _job(spark, folder, "answer_facts_for_survey")
+    pages = landed.detail_pages
+    if survey_id is None:
+        most = (pages.where("survey_id is not null").groupBy("survey_id").count()
+                .orderBy(F.desc("count"), "survey_id").first())
+        survey_id = most.survey_id if most else None
+    return load.run(pages.where(F.col("survey_id") == F.lit(survey_id).cast("bigint")))
+
+
 def answer_facts_joined(spark: SparkSession, folder: str) -> DataFrame:
     """The same load computed in its joined form."""
     landed, load = _job(spark, folder, "answer_facts_joined", joined=True)

@@ -30,3 +30,9 @@ def flatten_inferred(spark: SparkSession, folder: str, feed: str = "numbered") -
         return flatten_offset(landed.detail_pages)
     staging = new_run_dir(spark, "flatten_inferred")
     return flatten_numbered(spark, landed.rating_pages, staging)
+
+
+def flatten_offset_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed offset-feed response, a column for each field; page and position tell occurrences apart."""
+    return flatten(responses(Landed(spark, folder).detail_pages).drop(
+        "run_id", "page_survey_id", "request_offset", "fetched_at"))

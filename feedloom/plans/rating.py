@@ -199,9 +199,12 @@ class RatingLoad:
         self.dedupe = dedupe
         self._runs = 0
 
-    def run(self, pages: DataFrame, incremental: bool = True) -> DataFrame:
+    def run(self, pages: DataFrame, incremental: bool = True, cursor: bool = True) -> DataFrame:
         """Load ``pages``; returns the appended rows (frozen, read from staging).
 
+        Without ``cursor`` old records load too, and only ids in the target are
+        skipped; ids are then told apart as integers, not as text.
+
         The bodies are parsed once and staged; the quarantine and the
         candidates both read that copy.  The candidates are computed once
         against the target as it stands and staged before anything is
@@ -212,9 +215,11 @@ class RatingLoad:
         outcomes = stage(self.spark, load_outcomes(pages), f"{self.staging}/pages-{self._runs}")
         self.quarantine.append(outcome_quarantine(outcomes))
         loaded = self.target.read(self.spark) if incremental else None
-        cands = stage(self.spark,
-                      candidates_since(outcome_completed(outcomes), loaded, self.hours,
-                                       self.dedupe),
+        completed, candidates = outcome_completed(outcomes), candidates_since
+        if not cursor:
+            number = to_bigint(F.col("id")).cast("string")
+            completed, candidates = completed.withColumn("id", F.coalesce(number, "id")), candidates_from
+        cands = stage(self.spark, candidates(completed, loaded, self.hours, self.dedupe),
                       f"{self.staging}/candidates-{self._runs}")
         self.rejects.append(rejected(cands))
         rows = accepted(cands)
@@ -241,6 +246,21 @@ def rating_load(spark: SparkSession, folder: str) -> DataFrame:
     return load.run(landed.rating_pages)
 
 
+def rating_load_by_run_window(spark: SparkSession, folder: str, start: str = "2025-12-01T00:00:00Z",
+                              end: str = "2026-01-01T00:00:00Z", surveys: tuple[int, ...] = ()) -> DataFrame:
+    """Re-apply a failed run: load pages fetched from ``start`` until before ``end``, of ``surveys`` or all.
+
+    The cursor is left out, as later runs may have moved it past the failed one.
+    """
+    landed, load = _run_tables(spark, folder, "rating_load_by_run_window")
+    fetched = F.col("fetched_at")
+    pages = landed.rating_pages.where(
+        (fetched >= F.to_timestamp(F.lit(start))) & (fetched < F.to_timestamp(F.lit(end))))
+    if surveys:
+        pages = pages.where(F.col("survey_id").isin(*surveys))
+    return load.run(pages, cursor=False)
+
+
 def rating_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the rating target from all landed pages, ignoring the existing target."""
     landed, load = _run_tables(spark, folder, "rating_backfill", with_base=False)

@@ -29,19 +29,28 @@ class ParquetTable:
         self.base = list(base)
         self.partition_by = list(partition_by)
 
-    def _read_one(self, spark: SparkSession, path: str) -> DataFrame | None:
+    def _read_one(self, spark: SparkSession, path: str) -> DataFrame:
+        reader = spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(path)
+
+    def _appended(self, spark: SparkSession) -> list[DataFrame]:
+        """Appended rows, if any: a folder that does not exist yet is an empty target."""
         try:
-            reader = spark.read
-            if self.schema is not None:
-                reader = reader.schema(self.schema)
-            return reader.parquet(path)
-        except AnalysisException:
-            return None
+            return [self._read_one(spark, self.path)]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Snapshot rows plus appended rows; an empty typed frame when there are none."""
-        frames = [f for f in (self._read_one(spark, p) for p in [*self.base, self.path])
-                  if f is not None]
+        """Snapshot rows plus appended rows; an empty typed frame when there are none.
+
+        A snapshot that cannot be read is an error.  Taken for empty, it would
+        reset cursors and skip lists, and everything would be loaded again.
+        """
+        frames = [*[self._read_one(spark, p) for p in self.base], *self._appended(spark)]
         if not frames:
             if self.schema is None:
                 raise FileNotFoundError(self.path)

@@ -37,6 +37,9 @@ PAGE_SCHEMA = T.StructType([
     T.StructField("data", T.ArrayType(RECORD_SCHEMA)),
 ])
 
+# The same with records as JSON text, where only their number matters.
+ENVELOPE_SCHEMA = T.StructType([*PAGE_SCHEMA.fields[:3], T.StructField("data", T.ArrayType(T.StringType()))])
+
 # Raw page rows as landed; used by streaming readers, which need a schema.
 RAW_PAGE_SCHEMA = T.StructType([
     T.StructField("fetch_id", T.LongType()),
@@ -52,7 +55,32 @@ RAW_PAGE_SCHEMA = T.StructType([
 # Answers to these questions are carried by the rating load and the report.
 QUESTIONS = ("22", "28", "30", "31")
 
-_ANSWERS = "MAP<STRING, STRUCT<answer: STRING>>"
+# Each answer stays JSON text, so one that is no object cannot null the others.
+_ANSWERS = "MAP<STRING, STRING>"
+
+# Bodies parsed only as far as the record list; each record kept as its JSON text.
+RAW_RECORDS_SCHEMA = T.StructType([T.StructField("data", T.ArrayType(T.StringType()))])
+
+
+def parse_body(body: Column, schema: T.StructType) -> Column:
+    """The body as ``schema``, or null unless it is exactly one JSON object.
+
+    It is read as the only element of an array: on its own, text after the
+    closing brace would go unnoticed.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(schema))
+    return F.get(F.transform(F.array(parsed), lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0)))), F.lit(0))
+
+
+def page_records(body: Column) -> Column:
+    """The records of a page, or null if it has no ``data`` array.
+
+    An element that is no object gives a record of nulls.  It also fails the
+    parse of the whole array, which is then read again record by record.
+    """
+    singly = F.transform(parse_body(body, RAW_RECORDS_SCHEMA).getField("data"),
+                         lambda r: F.from_json(r, RECORD_SCHEMA))
+    return F.coalesce(parse_body(body, PAGE_SCHEMA).getField("data"), singly)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -60,7 +88,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     Bodies of failed fetches are not parsed at all.
     """
-    env = F.when(F.col("http_status") == 200, F.from_json("body", PAGE_SCHEMA))
+    env = F.when(F.col("http_status") == 200, parse_body(F.col("body"), ENVELOPE_SCHEMA))
     return (pages.withColumn("env", env)
             .withColumn("usable", F.coalesce(F.col("env.data").isNotNull(), F.lit(False))))
 
@@ -108,7 +136,7 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
         "fetch_id", "run_id", "survey_id", "page", "fetched_at", "http_status",
         (F.col("body").isNull() | (F.col("body") == "")).alias("_empty"),
         F.when(F.col("http_status") == 200,
-               F.from_json("body", PAGE_SCHEMA)).getField("data").alias("_data"))
+               page_records(F.col("body"))).alias("_data"))
     reason = (F.when(F.col("http_status") != 200, F.lit("http"))
               .when(F.col("_empty"), F.lit("empty"))
               .when(F.col("_data").isNull(), F.lit("malformed")))
@@ -140,7 +168,7 @@ def records(pages: DataFrame) -> DataFrame:
     # Pages that are not usable have a null array and leave one null row,
     # dropped right after.
     data = F.when(F.col("http_status") == 200,
-                  F.from_json("body", PAGE_SCHEMA)).getField("data")
+                  page_records(F.col("body")))
     return (pages.select("fetch_id", "run_id", "survey_id", "page", "fetched_at",
                          F.posexplode_outer(data).alias("pos", "rec"))
             .where(F.col("pos").isNotNull())
@@ -158,7 +186,8 @@ def with_answers(recs: DataFrame) -> DataFrame:
     out = recs.withColumn("ticket", F.get_json_object("url_variables", "$.ticket.value"))
     out = out.withColumn("_answers", answers)
     for q in QUESTIONS:
-        out = out.withColumn(f"q{q}", F.col("_answers").getItem(q).getField("answer"))
+        out = out.withColumn(
+            f"q{q}", F.get_json_object(F.col("_answers").getItem(q), "$.answer"))
     return out.drop("_answers")
 
 
@@ -169,12 +198,8 @@ def scan_numbered_pages(pages: DataFrame) -> DataFrame:
         "id", "status", "date_submitted", "country", "city")
 
 
-# Bodies parsed only as far as the record list; each record kept as its JSON text.
-RAW_RECORDS_SCHEMA = T.StructType([T.StructField("data", T.ArrayType(T.StringType()))])
-
-
 def record_texts(pages: DataFrame) -> DataFrame:
     """JSON text of every record of every usable page (repeats kept)."""
     data = F.when(F.col("http_status") == 200,
-                  F.from_json("body", RAW_RECORDS_SCHEMA)).getField("data")
+                  parse_body(F.col("body"), RAW_RECORDS_SCHEMA)).getField("data")
     return pages.select(F.explode(data).alias("value")).where(F.col("value").isNotNull())
