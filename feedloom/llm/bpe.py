@@ -38,7 +38,7 @@ SEPARATORS = regex.compile("[\x1c-\x1f]")
 GAP = b"\xff" * 4  # between the ids of two words; no id has this value
 NONE = np.iinfo(np.int32).max
 SHORT = 48  # bytes; longer words go through the heap
-KEPT_WORDS = 400_000  # words a worker remembers before it starts anew
+KEPT_WORDS = 250_000  # words a worker remembers before it starts anew
 
 
 def byte_characters() -> list[str]:
