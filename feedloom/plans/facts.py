@@ -193,7 +193,7 @@ class FactLoad:
         if incremental:
             self.target.append(rows)
         else:
-            self.target.create(rows)
+            self.target.replace(rows)
         return rows
 
 

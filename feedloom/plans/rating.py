@@ -107,6 +107,11 @@ def outcome_completed(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("pos").isNotNull())
 
 
+def id_key():
+    """What tells a survey's responses apart: the integer an id reads as, else its text."""
+    return F.coalesce(to_bigint(F.col("id")).cast("string"), F.col("id"))
+
+
 def rating_shape(recs: DataFrame, hours: int = MOSCOW_SHIFT_HOURS) -> DataFrame:
     """Add the target's derived columns to records carrying ``ticket`` and ``q22``."""
     ticket_id, agent_name = split_first(F.col("ticket"))
@@ -127,31 +132,32 @@ def reject_reason(width: int = TEXT_WIDTH):
 
 def rating_candidates(pages: DataFrame, loaded: DataFrame | None,
                       hours: int = MOSCOW_SHIFT_HOURS, dedupe: bool = True) -> DataFrame:
-    """Responses a load considers, one per (survey_id, id text), with ``reason``.
+    """Responses a load considers, one per survey and id, with ``reason``.
 
     With ``loaded`` set, records before the survey's cursor and responses
     already in the target drop out; without it (a backfill) neither applies.
     ``dedupe=False`` gives the blind append instead: every completed record
     at or after the cursor, repeats and already-loaded responses included.
     """
-    return candidates_since(completed_records(pages), loaded, hours, dedupe)
-
-
-def candidates_since(recs: DataFrame, loaded: DataFrame | None,
-                     hours: int = MOSCOW_SHIFT_HOURS, dedupe: bool = True) -> DataFrame:
-    """:func:`rating_candidates` over completed records already carrying ``record_time``."""
+    recs = completed_records(pages)
     if loaded is not None:
-        cursors = rating_cursors(loaded, hours).select("survey_id", "cursor")
-        recs = (recs.join(cursors, "survey_id", "left")
-                .where(since(F.col("record_time"), F.col("cursor")))
-                .drop("cursor"))
+        recs = after_cursor(recs, rating_cursors(loaded, hours))
     return candidates_from(recs, loaded, hours, dedupe)
 
 
+def after_cursor(recs: DataFrame, cursors: DataFrame) -> DataFrame:
+    """Records at or after their survey's cursor; rows of unusable pages (``reason`` set) stay."""
+    passed = since(F.col("record_time"), F.col("cursor"))
+    if "reason" in recs.columns:
+        passed = F.col("reason").isNotNull() | passed
+    return recs.join(cursors.select("survey_id", "cursor"), "survey_id", "left").where(passed).drop("cursor")
+
+
 def candidates_from(recs: DataFrame, loaded: DataFrame | None,
                     hours: int = MOSCOW_SHIFT_HOURS, dedupe: bool = True) -> DataFrame:
     """Completed records (cursor already applied) minus responses in ``loaded``, one copy each.
 
+    Ids are compared as integers (``007`` is 7), and as text where they are none.
     With ``dedupe=False`` neither step applies: every record is a candidate.
     """
     recs = recs.withColumn("id_num", to_bigint(F.col("id"))).select(
@@ -161,7 +167,7 @@ def candidates_from(recs: DataFrame, loaded: DataFrame | None,
         if loaded is not None:
             present = loaded.select("survey_id", F.col("id").alias("id_num"))
             recs = recs.join(present, ["survey_id", "id_num"], "left_anti")
-        recs = latest_copy(recs, ["survey_id", "id_num", "id"])
+        recs = latest_copy(recs.withColumn("id_key", id_key()), ["survey_id", "id_key"])
     return rating_shape(recs, hours).withColumn("reason", reject_reason())
 
 
@@ -203,30 +209,29 @@ class RatingLoad:
         """Load ``pages``; returns the appended rows (frozen, read from staging).
 
         Without ``cursor`` old records load too, and only ids in the target are
-        skipped; ids are then told apart as integers, not as text.
+        skipped.
 
-        The bodies are parsed once and staged; the quarantine and the
-        candidates both read that copy.  The candidates are computed once
+        The bodies are parsed once; the quarantine rows and the records after
+        the cursor are staged, and everything else reads that copy.  The candidates are computed once
         against the target as it stands and staged before anything is
         appended, so the cursor and the skip list cannot see this load's own
         rows.
         """
         self._runs += 1
-        outcomes = stage(self.spark, load_outcomes(pages), f"{self.staging}/pages-{self._runs}")
-        self.quarantine.append(outcome_quarantine(outcomes))
         loaded = self.target.read(self.spark) if incremental else None
-        completed, candidates = outcome_completed(outcomes), candidates_since
-        if not cursor:
-            number = to_bigint(F.col("id")).cast("string")
-            completed, candidates = completed.withColumn("id", F.coalesce(number, "id")), candidates_from
-        cands = stage(self.spark, candidates(completed, loaded, self.hours, self.dedupe),
+        outcomes = load_outcomes(pages)
+        if incremental and cursor:
+            outcomes = after_cursor(outcomes, rating_cursors(loaded, self.hours))
+        outcomes = stage(self.spark, outcomes, f"{self.staging}/pages-{self._runs}")
+        self.quarantine.append(outcome_quarantine(outcomes))
+        cands = stage(self.spark, candidates_from(outcome_completed(outcomes), loaded, self.hours, self.dedupe),
                       f"{self.staging}/candidates-{self._runs}")
         self.rejects.append(rejected(cands))
         rows = accepted(cands)
         if incremental:
             self.target.append(rows)
         else:
-            self.target.create(rows)
+            self.target.replace(rows)
         return rows
 
 

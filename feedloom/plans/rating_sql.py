@@ -12,7 +12,7 @@ _REASON = ("CASE WHEN id_num IS NULL THEN 'id' "
 
 
 def _candidates(incremental: bool) -> str:
-    """CTEs ending in ``candidates``: one shaped copy per (survey_id, id text), with ``reason``."""
+    """CTEs ending in ``candidates``: one shaped copy per survey and integer id, with ``reason``."""
     if incremental:
         kept = """
 kept AS (
@@ -30,7 +30,7 @@ kept AS (SELECT * FROM records WHERE status = 'Complete'),"""
     return RECORDS_CTE + "," + kept + f"""
 one AS (
     SELECT * FROM (
-        SELECT *, row_number() OVER (PARTITION BY survey_id, id
+        SELECT *, row_number() OVER (PARTITION BY survey_id, coalesce(id_num::VARCHAR, id)
                                      ORDER BY fetched_at DESC, fetch_id DESC, pos) AS rn
         FROM kept) WHERE rn = 1
 ),

@@ -228,7 +228,7 @@ def negative_report_backfill(spark: SparkSession, folder: str,
     data = rows.select("survey_id", "row_no", *cells)
     heads = header_rows(rows.select("survey_id").distinct())
     sheets = ParquetTable(f"{run}/report_sheets", partition_by=["survey_id"])
-    sheets.create(heads.unionByName(data))
+    sheets.replace(heads.unionByName(data))
     return rows
 
 

@@ -35,7 +35,7 @@ def column_types(widths: Mapping[str, int]) -> str:
 
 
 class JdbcTable:
-    """A database table with the same ``read``/``append``/``create`` calls as a Parquet target."""
+    """A database table with the same ``read``/``append``/``replace`` calls as a Parquet target."""
 
     def __init__(self, url: str, table: str, schema: T.StructType,
                  widths: Mapping[str, int] | None = None,
@@ -90,6 +90,10 @@ class JdbcTable:
         """Insert rows; creates the table with the declared widths on first use."""
         self._write(df, "append")
 
-    def create(self, df: DataFrame) -> None:
-        """Create the table with its declared widths and insert; an existing table is an error."""
+    def replace(self, df: DataFrame) -> None:
+        """Create the table with its declared widths and insert; an existing table is an error.
+
+        Spark would empty an existing table before its rows arrive.  Rebuild
+        into a new name instead and let the database swap the two.
+        """
         self._write(df, "errorifexists")

@@ -8,16 +8,43 @@ export frozen while new loads land beside it.
 
 Writes go through Spark's file commit protocol: files of a failed job never
 become visible, so a retried load cannot half-apply.
+
+A rebuild replaces a target without touching the old files: it writes a new
+folder under ``<path>.snapshots`` and then names that folder in a small pointer
+table, ``<path>.current``.  Readers see the old rows until the pointer is
+written and only the new ones afterwards.  Old folders stay for their owner to
+retire.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+POINTER_SCHEMA = T.StructType([T.StructField("version", T.LongType()), T.StructField("name", T.StringType())])
+
+
+def _newest_pointer(spark: SparkSession, path: str):
+    """The newest (version, name) of ``<path>.current``, or None when nothing was completed."""
+    try:
+        pointers = spark.read.schema(POINTER_SCHEMA).parquet(f"{path}.current")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return pointers.agg(F.max(F.struct("version", "name")).alias("p")).first().p
+
+
+def current_folder(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete snapshot of ``path``, or None."""
+    newest = _newest_pointer(spark, path)
+    return f"{path}.snapshots/{newest.name}" if newest else None
+
 
 class ParquetTable:
     """A Parquet folder, optionally layered over read-only snapshot paths."""
@@ -45,12 +72,17 @@ class ParquetTable:
             return []
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Snapshot rows plus appended rows; an empty typed frame when there are none.
+        """Base rows plus appended rows; an empty typed frame when there are none.
+
+        Once the table was replaced, only its newest snapshot and what was
+        appended to that count.
 
         A snapshot that cannot be read is an error.  Taken for empty, it would
         reset cursors and skip lists, and everything would be loaded again.
         """
-        frames = [*[self._read_one(spark, p) for p in self.base], *self._appended(spark)]
+        replaced = current_folder(spark, self.path)
+        frames = ([self._read_one(spark, replaced)] if replaced else
+                  [*[self._read_one(spark, p) for p in self.base], *self._appended(spark)])
         if not frames:
             if self.schema is None:
                 raise FileNotFoundError(self.path)
@@ -77,15 +109,21 @@ class ParquetTable:
 
     def append(self, df: DataFrame) -> None:
         """Add rows; creates the folder on first use."""
-        self._writer(df, "append").parquet(self.path)
+        folder = current_folder(df.sparkSession, self.path) or self.path
+        self._writer(df, "append").parquet(folder)
 
-    def create(self, df: DataFrame) -> None:
-        """Write the table's first rows.  An existing folder is an error, never replaced.
+    def replace(self, df: DataFrame) -> None:
+        """Make ``df`` the table's only rows, in one step for its readers.
 
-        A rebuild writes a new folder (a new snapshot) and leaves the old one
-        for its owner to retire; the snapshot paths are never touched.
+        ``df`` may read the table itself.  The base and all earlier rows stay
+        on disk, out of sight.
         """
-        self._writer(df, "errorifexists").parquet(self.path)
+        spark, name = df.sparkSession, uuid.uuid4().hex
+        self._writer(df, "errorifexists").parquet(f"{self.path}.snapshots/{name}")
+        newest = _newest_pointer(spark, self.path)
+        pointer = spark.range(0, 1, 1, 1).select(
+            F.lit(newest.version + 1 if newest else 1).cast("long").alias("version"), F.lit(name).alias("name"))
+        pointer.write.mode("append").parquet(f"{self.path}.current")
 
 
 def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -101,13 +139,13 @@ def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def stage_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Like :func:`stage`, but reuse ``path`` when an earlier attempt already wrote it.
+    """Like :func:`stage`, but reuse what an earlier attempt wrote to the end.
 
     Streaming jobs keep their start state (cursors, lookups) this way: a
     restarted query reads the state it started with instead of recomputing
-    it from tables that its own batches have changed since.
+    it from tables that its own batches have changed since.  A write that was
+    interrupted is not seen, and a new one takes its place.
     """
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return stage(spark, df, path)
+    if current_folder(spark, path) is None:
+        ParquetTable(path).replace(df)
+    return spark.read.parquet(current_folder(spark, path))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 from feedloom.plans import facts, rating
 from feedloom.session import new_run_dir
 from feedloom.sinks.jdbc import JdbcTable, column_types
-from feedloom.sinks.tables import ParquetTable
+from feedloom.sinks.tables import ParquetTable, stage_once
+
+IDS = T.StructType([T.StructField("id", T.LongType())])
 
 
 def test_rating_target_widths():
@@ -29,7 +29,7 @@ def test_parquet_append_over_snapshot_leaves_snapshot(spark):
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.StringType())])
     run = new_run_dir(spark, "sink-test")
     snapshot = ParquetTable(f"{run}/snapshot", schema)
-    snapshot.create(spark.createDataFrame([(1, "a"), (1, "a")], schema))
+    snapshot.append(spark.createDataFrame([(1, "a"), (1, "a")], schema))
     layered = ParquetTable(f"{run}/target", schema, base=[snapshot.path])
     assert layered.read(spark).count() == 2
     layered.append(spark.createDataFrame([(2, None)], schema))
@@ -37,15 +37,35 @@ def test_parquet_append_over_snapshot_leaves_snapshot(spark):
     assert snapshot.read(spark).count() == 2
 
 
-def test_create_never_replaces_an_existing_folder(spark):
-    schema = T.StructType([T.StructField("id", T.LongType())])
-    run = new_run_dir(spark, "sink-create-test")
-    first = ParquetTable(f"{run}/target", schema)
-    first.create(spark.createDataFrame([(1,), (2,)], schema))
-    again = ParquetTable(f"{run}/target", schema)
-    with pytest.raises(AnalysisException):
-        again.create(spark.createDataFrame([(3,)], schema))
-    assert sorted(r.id for r in first.read(spark).collect()) == [1, 2]
+def test_replace_hides_all_earlier_rows(spark):
+    run = new_run_dir(spark, "sink-replace-test")
+    base, table = ParquetTable(f"{run}/base", IDS), ParquetTable(f"{run}/target", IDS, base=[f"{run}/base"])
+
+    def ids():
+        return sorted(r.id for r in table.read(spark).collect())
+
+    base.append(spark.createDataFrame([(1,)], IDS))
+    table.append(spark.createDataFrame([(2,)], IDS))
+    assert ids() == [1, 2]
+    table.replace(table.read(spark).where("id = 2"))
+    assert ids() == [2]
+    table.append(spark.createDataFrame([(3,)], IDS))
+    assert ids() == [2, 3]
+    table.replace(spark.createDataFrame([], IDS))
+    assert ids() == []
+    assert base.read(spark).count() == 1
+
+
+def test_interrupted_replacement_is_not_seen(spark):
+    run = new_run_dir(spark, "sink-interrupted-test")
+    table = ParquetTable(f"{run}/target", IDS)
+    table.append(spark.createDataFrame([(1,)], IDS))
+    # What a killed job leaves: files without a pointer to them.
+    spark.createDataFrame([(9,)], IDS).write.parquet(f"{run}/target.snapshots/killed")
+    spark.createDataFrame([(9,)], IDS).write.parquet(f"{run}/state/_temporary/part")
+    assert [r.id for r in table.read(spark).collect()] == [1]
+    for wanted in (5, 6):  # the second call reuses what the first one finished
+        assert [r.id for r in stage_once(spark, spark.createDataFrame([(wanted,)], IDS), f"{run}/state").collect()] == [5]
 
 
 def test_jdbc_read_is_parallel_only_with_a_partition_column_and_bounds():
