@@ -11,6 +11,8 @@ in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,3 +34,29 @@ def latest_copy(df: DataFrame, keys: Sequence[str], order: Column | None = None,
         F.max_by(F.struct(*payload), order).alias("_copy"), *extra)
     extra_names = [c for c in agg.columns if c not in keys and c != "_copy"]
     return agg.select(*keys, "_copy.*", *extra_names)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """``left`` joined with ``right`` on ``keys``, where null equals null; ``right``'s keys are dropped."""
+    right = right.select(*[F.col(c).alias(f"_right_{c}") if c in keys else F.col(c) for c in right.columns])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys])
+    return left.join(right, same, how).drop(*[f"_right_{k}" for k in keys])
+
+
+def newest_version(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of each key's greatest ``_version``."""
+    newest = stored.groupBy(*keys).agg(F.max("_version").alias("_newest"))
+    return join_null_safe(stored, newest, keys, "inner").where("_version = _newest").drop("_newest")
+
+
+def newer_than_stored(copies: DataFrame, stored: DataFrame, keys: Sequence[str],
+                      extra: Sequence[Column] = ()) -> DataFrame:
+    """``copies`` whose ``_version`` is above the stored one of their key, or whose key is new.
+
+    Stored rows are first narrowed to the keys of ``copies``, so the shuffle
+    has the size of the batch, not of the store.  ``extra`` aggregates of the
+    stored rows are added.
+    """
+    same = join_null_safe(stored, copies.select(*keys).distinct(), keys, "left_semi")
+    have = same.groupBy(*keys).agg(F.max("_version").alias("_have"), *extra)
+    return join_null_safe(copies, have, keys).where("_have is null or _version > _have").drop("_have")

@@ -19,7 +19,9 @@ from feedloom.functions.times import MOSCOW_SHIFT_HOURS, parse_cursor_text, shif
 from feedloom.operators.cursors import rating_cursor_report, rating_cursors, since
 from feedloom.operators.latest import latest_copy
 from feedloom.operators.conflicts import key_conflicts
-from feedloom.plans.rating import TARGET_SCHEMA, completed_records
+from feedloom.plans.rating import QUARANTINE_SCHEMA, TARGET_SCHEMA, completed_records
+from feedloom.session import new_run_dir
+from feedloom.sinks.tables import ParquetTable, stage
 from feedloom.sources import numbered_feed as N
 from feedloom.sources.tables import Landed
 
@@ -43,8 +45,10 @@ def page_envelopes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Unusable page fetches with the first reason that applies."""
-    return N.page_quarantine(_pages(spark, folder))
+    """Unusable page fetches with the first reason that applies, from the table they are set aside in."""
+    table = ParquetTable(f"{new_run_dir(spark, 'page_quarantine')}/page_quarantine", QUARANTINE_SCHEMA)
+    table.append(N.page_quarantine(_pages(spark, folder)))
+    return table.read(spark)
 
 
 def latest_occurrences(pages: DataFrame) -> DataFrame:
@@ -221,11 +225,8 @@ def probe_page_shortfall(spark: SparkSession, folder: str) -> DataFrame:
             .where(F.col("pages_missed") > 0))
 
 
-def missing_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Pages a run reported (by its usable pages' totals) but never landed in usable form."""
-    env = N.page_envelopes(_pages(spark, folder)).where("parsed")
-    pages = _pages(spark, folder).select("fetch_id", "run_id", "survey_id", "page")
-    usable = pages.join(env.select("fetch_id", "total_pages"), "fetch_id")
+def pages_not_landed(usable: DataFrame) -> DataFrame:
+    """Per run of ``usable`` page fetches: pages up to the greatest reported total that none of them is."""
     runs = usable.groupBy("run_id").agg(F.max("survey_id").alias("survey_id"),
                                         F.max("total_pages").alias("last_page"))
     expected = runs.where(F.col("last_page") >= 1).select(
@@ -233,3 +234,10 @@ def missing_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.explode(F.sequence(F.lit(1), F.col("last_page").cast("int"))).alias("page"))
     landed = usable.select("run_id", "page").distinct()
     return expected.join(landed, ["run_id", "page"], "left_anti").select("run_id", "survey_id", "page")
+
+
+def missing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages a run reported (by its usable pages' totals) but never landed in usable form."""
+    pages = N.page_envelopes(_pages(spark, folder), "run_id", "survey_id", "page").where("parsed")
+    usable = pages.select("run_id", "survey_id", "page", "total_pages")
+    return pages_not_landed(stage(spark, usable, f"{new_run_dir(spark, 'missing_pages')}/usable"))

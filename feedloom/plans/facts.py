@@ -181,7 +181,10 @@ class FactLoad:
     def candidates(self, pages: DataFrame, incremental: bool) -> DataFrame:
         loaded = self.target.read(self.spark) if incremental else None
         resps = new_responses(pages, loaded, self.lookback_seconds)
-        return joined_candidates(resps) if self.joined else fact_candidates(resps)
+        if not self.joined:
+            return fact_candidates(resps)
+        # The joined form reads the responses four times.
+        return joined_candidates(stage(self.spark, resps, f"{self.staging}/responses-{self._runs}"))
 
     def run(self, pages: DataFrame, incremental: bool = True) -> DataFrame:
         """Load ``pages``; returns the appended rows (frozen, read from staging)."""

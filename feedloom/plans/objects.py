@@ -12,6 +12,10 @@ unchanged (a missing body counts as an empty file) with their length and
 SHA-256.  Every other path becomes a failure row naming the stage that failed
 and its HTTP status.  "Latest" is the greatest ``requested_at``, then the
 greatest request id.
+
+The bytes stay where they were landed until the winning downloads are known:
+a download is handled by its address (Parquet file and row in it), and only
+stored files are read.  So ``downloads`` must be a table read from Parquet.
 """
 
 from __future__ import annotations
@@ -61,20 +65,24 @@ def link_field(body: Column, field: str) -> Column:
                   F.try_variant_get(parsed, f"$.{field}", "string"))
 
 
-def latest_downloads(downloads: DataFrame, content: Column | None = None) -> DataFrame:
-    """Per href, its latest download with the number of attempts.
-
-    ``content`` (default: the bytes of successful downloads only) is what the
-    kept copy carries; only the best copy per partition crosses the shuffle,
-    and error pages never do.
-    """
-    body = content if content is not None else F.when(F.col("http_status") == 200, F.col("content"))
-    rows = downloads.select("href", "requested_at", "request_id", "http_status",
-                            body.alias("content"))
+def latest_downloads(downloads: DataFrame, *carried: Column) -> DataFrame:
+    """Per href: status of its latest download, its ``carried`` columns and the number of attempts."""
+    rows = downloads.select("href", "requested_at", "request_id", "http_status", *carried)
     return latest_copy(rows, ["href"], order=_latest_request(),
                        extra=[F.count(F.lit(1)).alias("attempts")])
 
 
+def _address() -> list[Column]:
+    """Where a row of a Parquet table lies."""
+    return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
+
+
+def download_addresses(downloads: DataFrame) -> DataFrame:
+    """Per href: status and address of its latest download, without the bytes."""
+    return latest_downloads(downloads, *_address()).select(
+        "href", F.col("http_status").alias("download_status"), "request_id", "file", "row")
+
+
 def fetch_objects(downloads: DataFrame) -> DataFrame:
     """Per href: status, attempts, byte length and SHA-256 of its latest download.
 
@@ -83,7 +91,7 @@ def fetch_objects(downloads: DataFrame) -> DataFrame:
     """
     digest = F.struct(F.octet_length("content").cast("bigint").alias("length"),
                       F.sha2(F.col("content"), 256).alias("sha256"))
-    d = latest_downloads(downloads, content=digest)
+    d = latest_downloads(downloads, digest.alias("content"))
     return d.select("href", F.col("http_status").alias("status_code"), "attempts",
                     "content.length", "content.sha256")
 
@@ -94,22 +102,25 @@ def resolve_links(paths: DataFrame, links: DataFrame) -> DataFrame:
     return distinct.join(latest_links(links), "path", "left")
 
 
-def object_outcomes(paths: DataFrame, links: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Per distinct path: the link and download outcome, with stored bytes when both succeeded."""
-    resolved = resolve_links(paths, links).select(
-        "path", F.col("status_code").alias("link_status"), "href")
-    d = latest_downloads(downloads).select(
-        "href", F.col("http_status").alias("download_status"), "content")
-    return resolved.join(d, "href", "left")
+def object_outcomes(resolved: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Per resolved path: the link and download outcome, and the address of the bytes.
+
+    Paths without a link skip the join; they would all meet in one task.
+    """
+    resolved = resolved.select("path", F.col("status_code").alias("link_status"), "href")
+    linked = resolved.where("href is not null").join(addresses, "href", "left")
+    return linked.unionByName(resolved.where("href is null"), allowMissingColumns=True)
 
 
-def stored_objects(outcomes: DataFrame) -> DataFrame:
-    ok = (F.col("link_status") == 200) & F.col("href").isNotNull() & (F.col("download_status") == 200)
+def stored_objects(outcomes: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The files of successful outcomes; every stored byte is read here, and only here."""
+    ok = outcomes.where("link_status = 200 and href is not null and download_status = 200")
     content = F.coalesce(F.col("content"), F.lit(bytearray()).cast("binary"))
-    return outcomes.where(ok).select(
-        "path", content.alias("content"),
-        F.octet_length(content).cast("bigint").alias("length"),
-        F.sha2(content, 256).alias("sha256"))
+    return (ok.select("path", "file", "row")
+            .join(downloads.select("content", *_address()), ["file", "row"])
+            .select("path", content.alias("content"),
+                    F.octet_length(content).cast("bigint").alias("length"),
+                    F.sha2(content, 256).alias("sha256")))
 
 
 def failed_objects(outcomes: DataFrame) -> DataFrame:
@@ -124,7 +135,7 @@ def failed_objects(outcomes: DataFrame) -> DataFrame:
 
 
 class ObjectFetch:
-    """Store the files of a manifest as a new snapshot, and record failures."""
+    """Store the files of a manifest in place of the previous snapshot, and record failures."""
 
     def __init__(self, spark: SparkSession, objects: ParquetTable, failures: ParquetTable,
                  staging: str):
@@ -132,12 +143,14 @@ class ObjectFetch:
         self.objects = objects
         self.failures = failures
         self.staging = staging
+        self._runs = 0
 
     def run(self, paths: DataFrame, links: DataFrame, downloads: DataFrame) -> DataFrame:
-        outcomes = stage(self.spark, object_outcomes(paths, links, downloads),
-                         f"{self.staging}/outcomes")
-        self.objects.create(stored_objects(outcomes))
-        self.failures.create(failed_objects(outcomes))
+        self._runs += 1
+        outcomes = stage(self.spark, object_outcomes(resolve_links(paths, links), download_addresses(downloads)),
+                         f"{self.staging}/outcomes-{self._runs}")
+        self.objects.replace(stored_objects(outcomes, downloads))
+        self.failures.replace(failed_objects(outcomes))
         return self.objects.read(self.spark)
 
 

@@ -93,12 +93,12 @@ def parse_pages(pages: DataFrame) -> DataFrame:
             .withColumn("usable", F.coalesce(F.col("env.data").isNotNull(), F.lit(False))))
 
 
-def page_envelopes(pages: DataFrame) -> DataFrame:
-    """One row per page fetch with its envelope numbers and record count."""
+def page_envelopes(pages: DataFrame, *keys: str) -> DataFrame:
+    """One row per page fetch with its envelope numbers and record count, and further page ``keys``."""
     p = parse_pages(pages)
     used = F.col("usable")
     return p.select(
-        "fetch_id",
+        "fetch_id", *keys,
         used.alias("parsed"),
         F.when(used, to_bigint(F.col("env.total_count"))).alias("total_count"),
         F.when(used, to_bigint(F.col("env.total_pages"))).alias("total_pages"),

@@ -56,6 +56,21 @@ RAW_DETAIL_SCHEMA = T.StructType([
     T.StructField("answers", T.ArrayType(_RESPONSE)),
 ])
 
+# Lists of which only the length or the names matter, read without the rest.
+PARAM_NAMES = T.StructField("additional_params", T.ArrayType(T.StructType([T.StructField("name", T.StringType())])))
+QUESTION_IDS = T.StructField("answer", T.ArrayType(T.StructType([T.StructField("question_id", T.LongType())])))
+
+
+def page_schema(*fields: str | T.StructField) -> T.StructType:
+    """Page schema whose responses have only ``fields``.
+
+    Exploding whole responses would make the scan read every nested field; a
+    scan with this schema reads only these.
+    """
+    response = T.StructType([_RESPONSE[f] if isinstance(f, str) else f for f in fields])
+    return T.StructType([T.StructField("answers", T.ArrayType(response)) if f.name == "answers" else f
+                         for f in RAW_DETAIL_SCHEMA.fields])
+
 
 def _size_or_null(arr: Column) -> Column:
     return F.when(arr.isNotNull(), F.size(arr))
@@ -78,8 +93,7 @@ def scan_offset_pages(pages: DataFrame) -> DataFrame:
         _size_or_null(F.col("answer")).alias("n_questions"))
 
 
-def latest_responses(pages: DataFrame, columns: list[str] | None = None,
-                     count_copies: bool = False) -> DataFrame:
+def latest_responses(pages: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One copy per response id: latest fetched_at, then greatest fetch_id, then first position.
 
     ``columns`` limits the carried fields to those a caller needs, so the
@@ -89,16 +103,15 @@ def latest_responses(pages: DataFrame, columns: list[str] | None = None,
     if columns is not None:
         occ = occ.select("id", "fetched_at", "fetch_id", "pos",
                          *[c for c in columns if c not in ("id", "fetched_at", "fetch_id", "pos")])
-    extra = [F.count(F.lit(1)).alias("copies")] if count_copies else []
-    return latest_copy(occ, ["id"], extra=extra)
+    return latest_copy(occ, ["id"])
 
 
 def detail_latest_responses(pages: DataFrame) -> DataFrame:
     """The kept copy of every response id, with the number of copies fetched."""
-    keep = ["survey_id", "start_date", "finish_date", "status", "answer"]
-    return latest_responses(pages, keep, count_copies=True).select(
-        "id", "survey_id", "start_date", "finish_date", "status", "fetch_id",
-        _size_or_null(F.col("answer")).alias("n_questions"), "copies")
+    occ = responses(pages).select("fetched_at", "fetch_id", "pos", *HEADER_FIELDS,
+                                  _size_or_null(F.col("answer")).alias("n_questions"))
+    return latest_copy(occ, ["id"], extra=[F.count(F.lit(1)).alias("copies")]).select(
+        *HEADER_FIELDS, "fetch_id", "n_questions", "copies")
 
 
 def explode_questions(pages: DataFrame) -> DataFrame:

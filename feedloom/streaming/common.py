@@ -2,48 +2,60 @@
 
 Each job reads landed pages (or manifest paths) as a file stream with a
 declared schema and applies every micro-batch to its tables in
-``foreachBatch``.  Progress lives in the query's checkpoint.  A batch re-run
-after a failure cannot repeat rows, because every write first drops what the
-tables already hold (anti-joins on the response key, the report row key or
-the path).  State that must stay fixed for a whole run -- cursors, the
-initial target -- is computed once at the start and staged.
-
-``trigger(availableNow=True)`` processes what has landed and stops, which is
-how a scheduled run uses these jobs; a long-running deployment passes
-``available_now=False`` and keeps the returned query running.
+``foreachBatch``.  Everything a job keeps lies in its run folder: progress in
+``checkpoint``, state that must stay fixed for a whole run (cursors, ids loaded
+before) in ``state``, and its tables.  Making a job again with the same run
+folder and starting it resumes the run.
+
+Copies of a response arrive in any order.  Parquet has no update in place, so
+jobs store every copy that is newer than the stored one, with its version
+(fetched_at, fetch_id, position), and show the newest.  A batch that is run again
+after a failure finds its versions stored and adds nothing.
+
+With ``available_now`` a job processes what has landed and stops, which is how a
+scheduled run uses it; a long-running deployment passes ``available_now=False``
+and keeps the returned query running.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+VERSION = T.StructField("_version", T.StructType([
+    T.StructField("a", T.TimestampType()), T.StructField("b", T.LongType()), T.StructField("c", T.IntegerType())]))
 
-def read_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files landing in ``folder`` as a stream, with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
 
+class StreamJob:
+    """A stream of Parquet files handled batch by batch, resumable from its run folder."""
 
-def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
-               available_now: bool = True) -> StreamingQuery:
-    """Run ``handle`` on every micro-batch; with ``available_now``, return once all input is read."""
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    schema: T.StructType
 
+    def __init__(self, spark: SparkSession, run: str):
+        self.spark = spark
+        self.run = run
 
-def batch_path(staging: str, batch_id: int, what: str) -> str:
-    """A new staging folder for one attempt at one batch."""
-    return f"{staging}/{what}-{batch_id}-{uuid.uuid4().hex[:8]}"
+    def handle(self, rows: DataFrame, batch_id: int) -> None:
+        """Apply one micro-batch to the job's tables."""
+        raise NotImplementedError
+
+    def start(self, folder: str, files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+        """Run over files landing in ``folder``; with ``available_now``, return once all are read."""
+        reader = self.spark.readStream.schema(self.schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        writer = (reader.parquet(folder).writeStream.foreachBatch(self.handle)
+                  .option("checkpointLocation", f"{self.run}/checkpoint"))
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        query = writer.start()
+        if available_now:
+            query.awaitTermination()
+        return query
+
+    def batch_path(self, batch_id: int, what: str) -> str:
+        """A new staging folder for one attempt at one batch."""
+        return f"{self.run}/staging/{what}-{batch_id}-{uuid.uuid4().hex[:8]}"

@@ -1,11 +1,4 @@
-"""Answer-fact load as a stream: upsert each response's rows when a newer copy lands.
-
-The fact store is merge-on-read: every stored row carries its copy's version
-(fetched_at, fetch_id, position).  A batch stores a response's rows only when
-its copy is newer than the stored one; :meth:`FactStream.current` shows, per
-response, the rows of its newest stored version.  Parquet has no in-place
-update, and this keeps every batch an append.
-"""
+"""Answer-fact load as a stream: a response's rows are replaced when a newer copy lands."""
 
 from __future__ import annotations
 
@@ -13,65 +6,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedloom.functions.text import to_bigint
 from feedloom.operators.cursors import fact_cursors, since
-from feedloom.operators.latest import copy_order
+from feedloom.operators.latest import copy_order, newer_than_stored, newest_version
 from feedloom.plans import facts as FA
 from feedloom.plans.landing import OFFSET, land, landed_schema
 from feedloom.session import new_run_dir
 from feedloom.sinks.tables import ParquetTable, stage, stage_once
 from feedloom.sources.offset_feed import RAW_DETAIL_SCHEMA, latest_responses
 from feedloom.sources.tables import Landed
-from feedloom.streaming.common import batch_path, read_stream, run_stream
+from feedloom.streaming.common import VERSION, StreamJob
 
-VERSION = T.StructType([T.StructField("a", T.TimestampType()), T.StructField("b", T.LongType()),
-                        T.StructField("c", T.IntegerType())])
-STORE_SCHEMA = T.StructType(FA.FACT_SCHEMA.fields + [T.StructField("_version", VERSION)])
+# Candidates as a load makes them, rejected ones included, with their copy's version.
+STORE_SCHEMA = T.StructType([
+    *[f for f in FA.FACT_SCHEMA.fields if f.name != "ownerid_value"], T.StructField("ownerid_text", T.StringType()),
+    T.StructField("reason", T.StringType()), T.StructField("in_time", T.BooleanType()), VERSION])
 
 
-class FactStream:
-    """Per micro-batch: newest copy per response, skip loaded and old responses, upsert rows."""
+class FactStream(StreamJob):
+    """Per micro-batch: newest copy per response, skip loaded responses, store newer copies.
 
-    def __init__(self, spark: SparkSession, initial: DataFrame, store: ParquetTable,
-                 rejects: ParquetTable, staging: str):
-        self.spark = spark
-        self.store = store
-        self.rejects = rejects
-        self.staging = staging
-        self.cursors = stage_once(spark, fact_cursors(initial).withColumnRenamed("cursor", "_cursor"),
-                             f"{staging}/cursors")
-        self.loaded_ids = stage_once(spark, initial.select("id").where(F.col("id").isNotNull())
-                                .distinct(), f"{staging}/loaded_ids")
+    Cursors and loaded ids come from the target as it stood when the run
+    began.  A copy that starts before the cursor leaves one row without
+    answers, ``in_time`` false: it hides older copies that a later batch may bring.
+    """
 
-    def current(self) -> DataFrame:
-        """The target as it stands: per response, the rows of its newest stored copy."""
-        stored = self.store.read(self.spark)
-        newest = stored.groupBy("id").agg(F.max("_version").alias("_newest"))
-        return (stored.join(newest, "id")
-                .where(F.col("_version") == F.col("_newest"))
-                .select(*FA.FACT_COLUMNS))
+    schema = landed_schema(RAW_DETAIL_SCHEMA)
+
+    def __init__(self, spark: SparkSession, loaded: DataFrame, run: str):
+        super().__init__(spark, run)
+        self.store = ParquetTable(f"{run}/fact_store", STORE_SCHEMA)
+        self.cursors = stage_once(spark, fact_cursors(loaded), f"{run}/state/cursors")
+        self.loaded = stage_once(spark, loaded.select("id").where("id is not null").distinct(), f"{run}/state/loaded")
 
     def handle(self, pages: DataFrame, batch_id: int) -> None:
-        resps = (latest_responses(pages)
-                 .join(self.loaded_ids, "id", "left_anti")
-                 .join(self.cursors, "survey_id", "left")
-                 .where(since(F.col("start_date"), F.col("_cursor")))
-                 .drop("_cursor")
-                 .withColumn("_version", copy_order()))
-        # Stored versions of this batch's responses only: the shuffle stays
-        # the size of the batch, not of the store.
-        have = (self.store.read(self.spark).join(resps.select("id"), "id", "left_semi")
-                .groupBy("id").agg(F.max("_version").alias("_have")))
-        newer = (resps.join(have, "id", "left")
-                 .where(F.col("_have").isNull() | (F.col("_version") > F.col("_have")))
-                 .drop("_have"))
-        cands = stage(self.spark, FA.fact_candidates(newer, carry=("_version",)),
-                      batch_path(self.staging, batch_id, "candidates"))
-        self.rejects.append(FA.rejected(cands))
-        rows = (cands.where(F.col("reason").isNull())
-                .withColumn("ownerid_value", to_bigint(F.col("ownerid_text")))
-                .select(*FA.FACT_COLUMNS, "_version"))
-        self.store.append(rows)
+        copies = (latest_responses(pages)
+                  .join(self.loaded, "id", "left_anti")
+                  .join(self.cursors, "survey_id", "left")
+                  .withColumn("in_time", since(F.col("start_date"), F.col("cursor")))
+                  .withColumn("answer", F.when(F.col("in_time"), F.col("answer")))
+                  .withColumn("_version", copy_order()))
+        copies = stage(self.spark, copies, self.batch_path(batch_id, "copies"))
+        newer = newer_than_stored(copies, self.store.read(self.spark), ["id"])
+        self.store.append(FA.fact_candidates(newer, carry=("in_time", "_version")))
+
+    def candidates(self) -> DataFrame:
+        return newest_version(self.store.read(self.spark), ["id"]).where("in_time")
+
+    def current(self) -> DataFrame:
+        """Rows that the run adds to the target, as they stand."""
+        return FA.accepted(self.candidates())
+
+    def rejects(self) -> DataFrame:
+        """Rows the target cannot take, with the first rule each breaks."""
+        return FA.rejected(self.candidates())
 
 
 def answer_facts_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 32) -> DataFrame:
@@ -79,9 +66,6 @@ def answer_facts_stream(spark: SparkSession, folder: str, files_per_batch: int |
     run = new_run_dir(spark, "answer_facts_stream")
     landed = Landed(spark, folder)
     land(landed.detail_pages, f"{run}/landing", OFFSET)
-    job = FactStream(spark, landed.fact_loaded, ParquetTable(f"{run}/fact_store", STORE_SCHEMA),
-                     ParquetTable(f"{run}/fact_rejects", FA.REJECT_SCHEMA), f"{run}/staging")
-    stream = read_stream(spark, f"{run}/landing/{OFFSET}", landed_schema(RAW_DETAIL_SCHEMA),
-                         files_per_batch)
-    run_stream(stream.drop("fetch_date"), job.handle, f"{run}/checkpoint")
+    job = FactStream(spark, landed.fact_loaded, run)
+    job.start(f"{run}/landing/{OFFSET}", files_per_batch)
     return job.current()

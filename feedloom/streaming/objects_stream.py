@@ -1,8 +1,9 @@
 """File fetch as a stream: store each manifest path's file once as paths arrive.
 
 The link and download logs are complete lookups; their latest responses are
-taken once, when the stream starts.  A path listed twice, or met again when
-a batch is re-run, is skipped because it is already stored or failed.
+chosen once, when the run begins, without touching the bytes.  A path listed
+twice, or met again when a batch is re-run, is skipped because it is already
+stored or failed.
 """
 
 from __future__ import annotations
@@ -15,56 +16,45 @@ from feedloom.plans import objects as OB
 from feedloom.session import new_run_dir
 from feedloom.sinks.tables import ParquetTable, stage, stage_once
 from feedloom.sources.tables import Landed
-from feedloom.streaming.common import batch_path, read_stream, run_stream
+from feedloom.streaming.common import StreamJob
 
-PATH_SCHEMA = T.StructType([
-    T.StructField("path_id", T.LongType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("requested_at", T.TimestampType()),
-])
 
-
-class ObjectStream:
+class ObjectStream(StreamJob):
     """Per micro-batch: new distinct paths -> latest link -> latest download -> objects or failures."""
 
-    def __init__(self, spark: SparkSession, links: DataFrame, downloads: DataFrame,
-                 objects: ParquetTable, failures: ParquetTable, staging: str):
-        self.spark = spark
-        self.objects = objects
-        self.failures = failures
-        self.staging = staging
-        self.links = stage_once(spark, OB.latest_links(links), f"{staging}/links")
-        self.downloads = stage_once(spark, OB.latest_downloads(downloads).select(
-            "href", F.col("http_status").alias("download_status"), "content"),
-            f"{staging}/downloads")
+    schema = T.StructType([
+        T.StructField("path_id", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("requested_at", T.TimestampType()),
+    ])
+
+    def __init__(self, spark: SparkSession, links: DataFrame, downloads: DataFrame, run: str):
+        super().__init__(spark, run)
+        self.downloads = downloads
+        self.objects = ParquetTable(f"{run}/objects", OB.OBJECT_SCHEMA)
+        self.failures = ParquetTable(f"{run}/object_failures", OB.FAILURE_SCHEMA)
+        self.links = stage_once(spark, OB.latest_links(links), f"{run}/state/links")
+        self.addresses = stage_once(spark, OB.download_addresses(downloads), f"{run}/state/addresses")
 
     def handle(self, paths: DataFrame, batch_id: int) -> None:
         done = (self.objects.read(self.spark).select("path")
                 .unionByName(self.failures.read(self.spark).select("path")))
         fresh = paths.select("path").distinct().join(done, "path", "left_anti")
-        # Narrow both lookups to this batch first: the download lookup carries
-        # file bytes, and only the batch's files should cross the network.
-        links = self.links.join(fresh, "path", "left_semi")
-        resolved = (fresh.join(links, "path", "left")
-                    .select("path", F.col("status_code").alias("link_status"), "href"))
-        downloads = self.downloads.join(resolved.select("href"), "href", "left_semi")
-        outcomes = resolved.join(downloads, "href", "left")
-        outcomes = stage(self.spark, outcomes, batch_path(self.staging, batch_id, "outcomes"))
-        self.objects.append(OB.stored_objects(outcomes))
+        outcomes = stage(self.spark, OB.object_outcomes(fresh.join(self.links, "path", "left"), self.addresses),
+                         self.batch_path(batch_id, "outcomes"))
+        # The log is in request order: the range lets the scan pass over row groups of other batches.
+        low, high = outcomes.where("download_status = 200").agg(F.min("request_id"), F.max("request_id")).first()
+        near = F.col("request_id").between(F.lit(low), F.lit(high)) | F.col("request_id").isNull()
+        self.objects.append(OB.stored_objects(outcomes, self.downloads.where(near)))
         self.failures.append(OB.failed_objects(outcomes))
 
 
-def object_fetch_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1,
-                        manifest_files: int = 4) -> DataFrame:
+def object_fetch_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 8,
+                        paths_per_file: int = 100_000) -> DataFrame:
     """Land the manifest of ``folder`` as files, stream it through the fetch; returns stored objects."""
     run = new_run_dir(spark, "object_fetch_stream")
     landed = Landed(spark, folder)
-    manifest = f"{run}/manifest"
-    landed.disk_paths.repartition(manifest_files).write.parquet(manifest)
-    job = ObjectStream(spark, landed.disk_links, landed.disk_downloads,
-                       ParquetTable(f"{run}/objects", OB.OBJECT_SCHEMA),
-                       ParquetTable(f"{run}/object_failures", OB.FAILURE_SCHEMA),
-                       f"{run}/staging")
-    stream = read_stream(spark, manifest, PATH_SCHEMA, files_per_batch)
-    run_stream(stream, job.handle, f"{run}/checkpoint")
+    landed.disk_paths.write.option("maxRecordsPerFile", paths_per_file).parquet(f"{run}/manifest")
+    job = ObjectStream(spark, landed.disk_links, landed.disk_downloads, run)
+    job.start(f"{run}/manifest", files_per_batch)
     return job.objects.read(spark)

@@ -1,73 +1,66 @@
-"""Rating load as a stream: append each new completed response exactly once as pages land."""
+"""Rating load as a stream: each new completed response once, in its newest copy, as pages land."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from feedloom.functions.text import to_bigint
-from feedloom.operators.cursors import rating_cursors, since
+from feedloom.operators.cursors import rating_cursors
+from feedloom.operators.latest import copy_order, newer_than_stored, newest_version
 from feedloom.plans import rating as RA
 from feedloom.plans.landing import NUMBERED, land, landed_schema
 from feedloom.session import new_run_dir
 from feedloom.sinks.tables import ParquetTable, stage, stage_once
 from feedloom.sources.numbered_feed import RAW_PAGE_SCHEMA, outcome_quarantine
 from feedloom.sources.tables import Landed
-from feedloom.streaming.common import batch_path, read_stream, run_stream
+from feedloom.streaming.common import VERSION, StreamJob
 
+KEYS = ["survey_id", "id_key"]
 
-class RatingStream:
-    """Per micro-batch: quarantine, cursor filter, skip loaded responses, reject, append.
+# Candidates as a load shapes them, rejected ones included, with their copy's version.
+STORE_SCHEMA = T.StructType([
+    T.StructField("id_key", T.StringType()), T.StructField("id", T.StringType()),
+    T.StructField("id_num", T.LongType()), *[f for f in RA.TARGET_SCHEMA.fields if f.name != "id"],
+    T.StructField("reason", T.StringType()), VERSION])
 
-    The per-survey cursors come from the target as it stood when the stream
-    started and stay fixed; the skip list is the target as it stands at each
-    batch, so a response met again later (a page fetched twice, a boundary
-    re-read) is never appended twice, and one first seen as ``Partial`` is
-    appended when its ``Complete`` copy arrives.
+
+class RatingStream(StreamJob):
+    """Per micro-batch: quarantine, cursor filter, skip loaded responses, store newer copies.
+
+    Cursors and loaded ids come from the target as it stood when the run
+    began.  A response first seen as ``Partial`` is stored when its ``Complete``
+    copy arrives.
     """
 
-    def __init__(self, spark: SparkSession, target: ParquetTable, rejects: ParquetTable,
-                 quarantine: ParquetTable, staging: str):
-        self.spark = spark
-        self.target = target
-        self.rejects = rejects
-        self.quarantine = quarantine
-        self.staging = staging
-        start = target.read(spark)
-        self.cursors = stage_once(spark, rating_cursors(start).select("survey_id", "cursor"),
-                             f"{staging}/cursors")
+    schema = landed_schema(RAW_PAGE_SCHEMA)
+
+    def __init__(self, spark: SparkSession, loaded: DataFrame, run: str):
+        super().__init__(spark, run)
+        self.store = ParquetTable(f"{run}/rating_store", STORE_SCHEMA)
+        self.quarantine = ParquetTable(f"{run}/page_quarantine", RA.QUARANTINE_SCHEMA)
+        self.cursors = stage_once(spark, rating_cursors(loaded), f"{run}/state/cursors")
+        self.loaded = stage_once(spark, loaded.select("survey_id", "id").distinct(), f"{run}/state/loaded")
 
     def handle(self, pages: DataFrame, batch_id: int) -> None:
-        outcomes = stage(self.spark, RA.load_outcomes(pages),
-                         batch_path(self.staging, batch_id, "pages"))
+        outcomes = stage(self.spark, RA.after_cursor(RA.load_outcomes(pages), self.cursors),
+                         self.batch_path(batch_id, "pages"))
         seen = self.quarantine.read(self.spark).select("fetch_id")
         self.quarantine.append(outcome_quarantine(outcomes).join(seen, "fetch_id", "left_anti"))
-        recs = (RA.outcome_completed(outcomes)
-                .join(self.cursors, "survey_id", "left")
-                .where(since(F.col("record_time"), F.col("cursor")))
-                .drop("cursor"))
-        # Only target rows with this batch's keys matter for the skip list;
-        # filtering by the batch's (small) key set first keeps the shuffle
-        # the size of the batch, not of the target.
-        keys = recs.select("survey_id", to_bigint(F.col("id")).alias("id"))
-        present = self.target.read(self.spark).join(keys, ["survey_id", "id"], "left_semi")
-        cands = RA.candidates_from(recs, present)
-        cands = stage(self.spark, cands, batch_path(self.staging, batch_id, "candidates"))
-        known = self.rejects.read(self.spark).select("survey_id", "id_text")
-        self.rejects.append(RA.rejected(cands).join(known, ["survey_id", "id_text"], "left_anti"))
-        self.target.append(RA.accepted(cands))
-
-
-def start_rating_stream(spark: SparkSession, pages_folder: str, target: ParquetTable,
-                        run: str, files_per_batch: int | None = None,
-                        available_now: bool = True):
-    """Stream landed numbered-feed pages of ``pages_folder`` into ``target``."""
-    job = RatingStream(spark, target,
-                       ParquetTable(f"{run}/rating_rejects", RA.REJECT_SCHEMA),
-                       ParquetTable(f"{run}/page_quarantine", RA.QUARANTINE_SCHEMA),
-                       f"{run}/staging")
-    stream = read_stream(spark, pages_folder, landed_schema(RAW_PAGE_SCHEMA), files_per_batch)
-    return run_stream(stream.drop("fetch_date"), job.handle, f"{run}/checkpoint", available_now)
+        copies = (RA.candidates_from(RA.outcome_completed(outcomes), self.loaded)
+                  .withColumn("_version", copy_order()))
+        self.store.append(newer_than_stored(copies, self.store.read(self.spark), KEYS))
+
+    def candidates(self) -> DataFrame:
+        return newest_version(self.store.read(self.spark), KEYS)
+
+    def appended(self) -> DataFrame:
+        """Rows that the run adds to the target."""
+        return RA.accepted(self.candidates())
+
+    def rejects(self) -> DataFrame:
+        """Responses the target cannot take, with the first rule each breaks."""
+        return RA.rejected(self.candidates())
 
 
 def rating_load_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 32) -> DataFrame:
@@ -75,7 +68,6 @@ def rating_load_stream(spark: SparkSession, folder: str, files_per_batch: int |
     run = new_run_dir(spark, "rating_load_stream")
     landed = Landed(spark, folder)
     land(landed.rating_pages, f"{run}/landing", NUMBERED)
-    appended = f"{run}/rating_target"
-    target = ParquetTable(appended, RA.TARGET_SCHEMA, base=[landed.path("rating_loaded")])
-    start_rating_stream(spark, f"{run}/landing/{NUMBERED}", target, run, files_per_batch)
-    return ParquetTable(appended, RA.TARGET_SCHEMA).read(spark).select(*RA.LOAD_COLUMNS)
+    job = RatingStream(spark, landed.rating_loaded, run)
+    job.start(f"{run}/landing/{NUMBERED}", files_per_batch)
+    return job.appended()

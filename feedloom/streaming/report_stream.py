@@ -1,10 +1,9 @@
 """Negative report as a stream: append new negative ratings to each sheet as pages land.
 
-Each sheet's cursor and its ids are read once, when the stream starts.  Row
+Each sheet's cursor and its ids are read once, when the run begins.  Row
 numbers continue from the sheet's last row without gaps: a batch numbers its
-rows after the greatest row already appended by earlier batches.  Ids are
-written once per sheet; a batch re-run after a failure finds its rows already
-appended and adds nothing.
+new ids after the greatest number given so far.  A newer copy of a row already
+on the sheet takes over its number.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedloom.operators.cursors import since
-from feedloom.operators.latest import latest_copy
+from feedloom.operators.latest import copy_order, latest_copy, newer_than_stored, newest_version
 from feedloom.operators.numbering import number_rows
 from feedloom.plans import report as RE
 from feedloom.plans.landing import NUMBERED, land, landed_schema
@@ -24,46 +23,51 @@ from feedloom.session import new_run_dir
 from feedloom.sinks.tables import ParquetTable, stage, stage_once
 from feedloom.sources.numbered_feed import RAW_PAGE_SCHEMA
 from feedloom.sources.tables import Landed
-from feedloom.streaming.common import batch_path, read_stream, run_stream
+from feedloom.streaming.common import VERSION, StreamJob
 
-ROW_SCHEMA = T.StructType(
+KEYS = ["report_id", "id"]
+STORE_SCHEMA = T.StructType(
     [T.StructField("report_id", T.LongType()), T.StructField("row_no", T.LongType())]
     + [T.StructField(c, T.DateType() if c == "load_date" else T.StringType())
-       for c in RE.ROW_COLUMNS])
+       for c in RE.ROW_COLUMNS] + [VERSION])
 
 
-class ReportStream:
-    """Per micro-batch: negative records after each sheet's cursor, new ids only, numbered rows."""
+class ReportStream(StreamJob):
+    """Per micro-batch: negative records after each sheet's cursor, numbered when new."""
 
-    def __init__(self, spark: SparkSession, sheets: DataFrame, appended: ParquetTable,
-                 staging: str, load_date: dt.date = RE.DEFAULT_LOAD_DATE):
-        self.spark = spark
-        self.appended = appended
-        self.staging = staging
+    schema = landed_schema(RAW_PAGE_SCHEMA)
+
+    def __init__(self, spark: SparkSession, sheets: DataFrame, run: str, load_date: dt.date = RE.DEFAULT_LOAD_DATE):
+        super().__init__(spark, run)
         self.load_date = load_date
+        self.store = ParquetTable(f"{run}/report_store", STORE_SCHEMA)
         self.cursors = stage_once(spark, RE.sheet_cursors(sheets).select(
-            "report_id", "survey_id", "cursor", "next_row"), f"{staging}/cursors")
+            "report_id", "survey_id", "cursor", "next_row"), f"{run}/state/cursors")
         self.start_ids = stage_once(spark, sheets.where(F.col("col_a").isNotNull())
-                               .select("report_id", F.col("col_a").alias("id")).distinct(),
-                               f"{staging}/start_ids")
+                                    .select("report_id", F.col("col_a").alias("id")).distinct(),
+                                    f"{run}/state/ids")
 
     def handle(self, pages: DataFrame, batch_id: int) -> None:
-        written = self.appended.read(self.spark)
-        known = self.start_ids.unionByName(written.select("report_id", "id"))
         recs = RE.negative_records(pages, self.load_date).select(
             "survey_id", "fetched_at", "fetch_id", "pos", "record_time", "id_num", *RE.ROW_COLUMNS)
-        since_cursor = (recs.join(self.cursors, "survey_id")
-                        .where(since(F.col("record_time"), F.col("cursor"))))
-        # Only ids of this batch matter; the filter keeps the shuffle batch-sized.
-        known = known.join(since_cursor.select("report_id", "id"), ["report_id", "id"], "left_semi")
-        fresh = since_cursor.join(known, ["report_id", "id"], "left_anti")
-        one = latest_copy(fresh.drop("cursor", "survey_id"), ["report_id", "id"])
-        last = written.groupBy("report_id").agg(F.max("row_no").alias("_last"))
-        one = one.join(last, "report_id", "left").withColumn(
+        fresh = (recs.join(self.cursors, "survey_id")
+                 .where(since(F.col("record_time"), F.col("cursor")))
+                 .join(self.start_ids, KEYS, "left_anti"))
+        stored = self.store.read(self.spark)
+        copies = stage(self.spark, latest_copy(fresh.drop("cursor", "survey_id"), KEYS)
+                       .withColumn("_version", copy_order()), self.batch_path(batch_id, "copies"))
+        newer = newer_than_stored(copies, stored, KEYS, [F.max("row_no").alias("row_no")])
+        last = stored.groupBy("report_id").agg(F.max("row_no").alias("_last"))
+        new = newer.where("row_no is null").join(last, "report_id", "left").withColumn(
             "_start", F.coalesce(F.col("_last") + 1, F.col("next_row")))
-        numbered = number_rows(self.spark, one, "report_id", RE.report_order(), F.col("_start"),
-                               batch_path(self.staging, batch_id, "numbering"))
-        self.appended.append(numbered.select("report_id", "row_no", *RE.ROW_COLUMNS))
+        numbered = number_rows(self.spark, new, "report_id", RE.report_order(), F.col("_start"),
+                               self.batch_path(batch_id, "numbering"))
+        columns = STORE_SCHEMA.names
+        self.store.append(numbered.select(columns).unionByName(newer.where("row_no is not null").select(columns)))
+
+    def rows(self) -> DataFrame:
+        """Rows that the run adds to the sheets."""
+        return newest_version(self.store.read(self.spark), KEYS).drop("_version")
 
 
 def negative_report_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 32,
@@ -72,9 +76,6 @@ def negative_report_stream(spark: SparkSession, folder: str, files_per_batch: in
     run = new_run_dir(spark, "negative_report_stream")
     landed = Landed(spark, folder)
     land(landed.rating_pages, f"{run}/landing", NUMBERED)
-    appended = ParquetTable(f"{run}/report_rows", ROW_SCHEMA)
-    job = ReportStream(spark, landed.report_rows, appended, f"{run}/staging", load_date)
-    stream = read_stream(spark, f"{run}/landing/{NUMBERED}", landed_schema(RAW_PAGE_SCHEMA),
-                         files_per_batch)
-    run_stream(stream.drop("fetch_date"), job.handle, f"{run}/checkpoint")
-    return appended.read(spark)
+    job = ReportStream(spark, landed.report_rows, run, load_date)
+    job.start(f"{run}/landing/{NUMBERED}", files_per_batch)
+    return job.rows()

@@ -165,13 +165,16 @@ def test_object_fetch_golden(spark):
          (3, "https://files.example/g", t, 404, "text/html", bytearray(b"<html>gone</html>"))],
         "request_id BIGINT, href STRING, requested_at TIMESTAMP, http_status INT, "
         "content_type STRING, content BINARY")
-    outcomes = objects.object_outcomes(paths, links, downloads)
+    folder = f"{new_run_dir(spark, 'golden-objects')}/downloads"
+    downloads.write.parquet(folder)
+    downloads = spark.read.parquet(folder)
+    outcomes = objects.object_outcomes(objects.resolve_links(paths, links), objects.download_addresses(downloads))
     stored = {r.path: (bytes(r.content), r.length)
-              for r in objects.stored_objects(outcomes).collect()}
+              for r in objects.stored_objects(outcomes, downloads).collect()}
     assert stored == {"a.xlsx": (b"\x50\x4b\x03\x04\x00\xff", 6), "empty.bin": (b"", 0)}
     failed = _rows(objects.failed_objects(outcomes), ["path", "stage", "status_code"])
     assert failed == [("denied.xlsx", "link", 200), ("gone.xlsx", "download", 404)]
-    digest = objects.stored_objects(outcomes).where(F.col("path") == "empty.bin").first().sha256
+    digest = objects.stored_objects(outcomes, downloads).where(F.col("path") == "empty.bin").first().sha256
     assert digest == "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
 
 

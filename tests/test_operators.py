@@ -154,9 +154,10 @@ def test_loads_run_without_python_udfs(spark, odd):
         report.report_candidates(landed.rating_pages, landed.report_rows),
         facts.fact_candidates(facts.new_responses(landed.detail_pages, landed.fact_loaded)),
         facts.joined_candidates(facts.new_responses(landed.detail_pages, landed.fact_loaded)),
-        objects.object_outcomes(landed.disk_paths, landed.disk_links, landed.disk_downloads),
-        replay.rating_replay(landed.rating_pages, landed.rating_loaded),
-        replay.fact_replay(landed.detail_pages, landed.fact_loaded),
+        objects.object_outcomes(objects.resolve_links(landed.disk_paths, landed.disk_links),
+                                objects.download_addresses(landed.disk_downloads)),
+        replay.rating_replay(landed.rating_pages, landed.rating_loaded, new_run_dir(spark, "plan-check")),
+        replay.fact_replay(landed.detail_pages, landed.fact_loaded, new_run_dir(spark, "plan-check")),
     ]
     for df in plans:
         text = _plan(df)

@@ -1,7 +1,9 @@
-"""Streaming loads end where the batch loads end, in any batching, and survive a restart."""
+"""Streaming loads end where the batch loads end, in any order of arrival, and survive a restart."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 from collections import Counter
 
 import pytest
@@ -9,61 +11,121 @@ from pyspark.sql import functions as F
 
 from compare import rows_of
 from feedloom.plans import facts, objects, rating, report
-from feedloom.plans.landing import NUMBERED, land
 from feedloom.session import new_run_dir
-from feedloom.sinks.tables import ParquetTable
-from feedloom.sources.tables import Landed
-from feedloom.streaming import facts_stream, objects_stream, report_stream, rating_stream
-
-
-@pytest.mark.parametrize("per_batch", [7, 64])
-def test_rating_stream_equals_batch_load(spark, odd, per_batch):
-    got = Counter(rows_of(rating_stream.rating_load_stream(spark, odd, per_batch)))
-    want = Counter(rows_of(rating.rating_load(spark, odd)))
-    assert got == want and sum(want.values()) > 0
-
-
-def test_rating_stream_restart_loses_and_repeats_nothing(spark, small):
-    run = new_run_dir(spark, "restart-test")
-    landed = Landed(spark, small)
-    pages = landed.rating_pages
-    # Land half the pages, stream, then land the rest and restart from the checkpoint.
-    first = pages.where(F.col("fetch_id") % 2 == 0)
-    rest = pages.where(F.col("fetch_id") % 2 == 1)
-    land(first, f"{run}/landing", NUMBERED)
-    target = ParquetTable(f"{run}/rating_target", rating.TARGET_SCHEMA,
-                          base=[landed.path("rating_loaded")])
-    rating_stream.start_rating_stream(spark, f"{run}/landing/{NUMBERED}", target, run, 16)
-    land(rest, f"{run}/landing", NUMBERED)
-    rating_stream.start_rating_stream(spark, f"{run}/landing/{NUMBERED}", target, run, 16)
-    got = ParquetTable(f"{run}/rating_target", rating.TARGET_SCHEMA).read(spark).select(
-        *rating.LOAD_COLUMNS)
-    keys = Counter((r.survey_id, r.id) for r in got.collect())
-    assert max(keys.values()) == 1
-    want = rating.rating_load(spark, small)
-    assert {(r.survey_id, r.id) for r in want.collect()} <= set(keys)
+from feedloom.sources.numbered_feed import RAW_PAGE_SCHEMA
+from feedloom.sources.offset_feed import RAW_DETAIL_SCHEMA
+from feedloom.streaming import facts_stream, objects_stream, rating_stream, report_stream
+
+NOON, ONE = dt.datetime(2025, 5, 1, 12), dt.datetime(2025, 5, 1, 13)
+
+
+def same_rows(got, want, columns=None):
+    columns = columns or want.columns
+    rows = Counter(rows_of(want.select(*columns)))
+    assert Counter(rows_of(got.select(*columns))) == rows
+    return sum(rows.values())
+
+
+# --- whole tables -----------------------------------------------------------
+
+def test_rating_stream_equals_batch_load(spark, odd):
+    assert same_rows(rating_stream.rating_load_stream(spark, odd, 16), rating.rating_load(spark, odd))
 
 
 def test_fact_stream_equals_batch_load(spark, odd):
-    got = Counter(rows_of(facts_stream.answer_facts_stream(spark, odd, 9)))
-    want = Counter(rows_of(facts.answer_facts(spark, odd)))
-    assert got == want and sum(want.values()) > 0
+    assert same_rows(facts_stream.answer_facts_stream(spark, odd, 16), facts.answer_facts(spark, odd))
 
 
 def test_report_stream_has_batch_rows_and_gapless_numbers(spark, odd):
-    got = report_stream.negative_report_stream(spark, odd, 9)
-    want = report.negative_report(spark, odd)
-    cells = [c for c in want.columns if c != "row_no"]
-    assert Counter(rows_of(got.select(*cells))) == Counter(rows_of(want.select(*cells)))
-    starts = {r.report_id: r.next_row for r in report.cursor_from_report_job(spark, odd).collect()}
-    by_report = {}
-    for r in got.collect():
-        by_report.setdefault(r.report_id, []).append(r.row_no)
-    for rid, nos in by_report.items():
-        assert sorted(nos) == list(range(starts[rid], starts[rid] + len(nos)))
-
-
-def test_object_stream_equals_batch_fetch(spark, odd):
-    got = Counter(rows_of(objects_stream.object_fetch_stream(spark, odd)))
-    want = Counter(rows_of(objects.object_fetch(spark, odd)))
-    assert got == want and sum(want.values()) > 0
+    got, want = report_stream.negative_report_stream(spark, odd, 16), report.negative_report(spark, odd)
+    assert same_rows(got, want, [c for c in want.columns if c != "row_no"])
+    numbers = ["report_id", "row_no"]
+    assert same_rows(got, want, numbers)
+
+
+def test_object_stream_equals_batch_fetch_and_resumes(spark, odd):
+    assert same_rows(objects_stream.object_fetch_stream(spark, odd, 1, 5), objects.object_fetch(spark, odd))
+    paths, links, downloads = (spark.read.parquet(f"{odd}/disk_{t}.parquet") for t in ("paths", "links", "downloads"))
+    run = new_run_dir(spark, "object-restart")
+    half = F.pmod(F.hash("path"), F.lit(2))
+    for part in (0, 1):
+        paths.where(half == part).write.mode("append").parquet(f"{run}/manifest")
+        job = objects_stream.ObjectStream(spark, links, downloads, run)
+        job.start(f"{run}/manifest")
+    job.handle(paths, 0)  # a batch that is run again
+    assert same_rows(job.objects.read(spark), objects.object_fetch(spark, odd))
+    assert same_rows(job.failures.read(spark), objects.object_failures(spark, odd))
+
+
+# --- responses fetched again with changed values, made up for the tests -----
+
+def record(rid, **changed):
+    base = {"id": rid, "status": "Complete", "date_submitted": "2025-04-30 10:00:00 EDT", "city": "Oslo",
+            "url_variables": {"ticket": {"value": "T1_op1"}}, "survey_data": {"22": {"answer": "Плохо"}}}
+    return base | changed
+
+
+def numbered(spark, fetch, at, records):
+    row = (fetch, fetch, 7, 1, 500, at, 200, json.dumps({"data": records}))
+    return spark.createDataFrame([row], RAW_PAGE_SCHEMA)
+
+
+def response(rid, text="fine", start=2_000, owner="5"):
+    return {"id": rid, "survey_id": 7, "start_date": start, "finish_date": start + 9, "status": "done",
+            "additional_params": [{"name": "ownerid", "value": owner}],
+            "answer": [{"question_id": 1, "question_name": "Note", "question_answer": {"answer": {"answer_text": text}}}]}
+
+
+def offset(spark, fetch, at, answers):
+    return spark.createDataFrame([(fetch, fetch, 7, 0, None, at, len(answers), answers)], RAW_DETAIL_SCHEMA)
+
+
+def run_in_parts(make, parts, run):
+    """Each part arrives on its own, and the job is made anew for it from the same folder."""
+    for part in parts:
+        part.withColumn("fetch_date", F.to_date("fetched_at")).write.mode("append").parquet(f"{run}/landing")
+        job = make(run)
+        job.start(f"{run}/landing")
+    job.handle(parts[0], 0)  # a batch that is run again
+    return job
+
+
+@pytest.fixture(scope="module")
+def number_pages(spark):
+    old = numbered(spark, 1, NOON, [record("1"), record("2"), record("007"), record("4"), record("x1")])
+    new = numbered(spark, 2, ONE, [record("1", city="Bergen"), record("2", city="w" * 101), record("7", city="Bodo"),
+                                   record("5"), record("6", status="Partial")])
+    return [old, new]
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_rating_stream_keeps_the_newest_copy(spark, number_pages, newest_first):
+    none = spark.createDataFrame([], rating.TARGET_SCHEMA)
+    parts = number_pages[::-1] if newest_first else number_pages
+    job = run_in_parts(lambda run: rating_stream.RatingStream(spark, none, run), parts, new_run_dir(spark, "rating-order"))
+    want = rating.rating_candidates(number_pages[0].union(number_pages[1]), none)
+    assert same_rows(job.appended(), rating.accepted(want)) == 4
+    assert same_rows(job.rejects(), rating.rejected(want)) == 2
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_report_stream_keeps_the_newest_copy(spark, number_pages, newest_first):
+    sheets = spark.createDataFrame([(3, 7, 9, "4", "2025-04-01 00:00:00", *[None] * 8)], report.SHEET_SCHEMA)
+    parts = number_pages[::-1] if newest_first else number_pages
+    job = run_in_parts(lambda run: report_stream.ReportStream(spark, sheets, run), parts, new_run_dir(spark, "report-order"))
+    want = report.report_candidates(number_pages[0].union(number_pages[1]), sheets)
+    count = same_rows(job.rows(), want, ["report_id", *report.ROW_COLUMNS])
+    assert sorted(r.row_no for r in job.rows().collect()) == list(range(10, 10 + count))
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_fact_stream_keeps_the_newest_copy(spark, newest_first):
+    # In the newer copies: 1 has another text, 2 no valid owner, 3 a start before the cursor.
+    old = offset(spark, 1, NOON, [response(1), response(2), response(3), response(4)])
+    new = offset(spark, 2, ONE, [response(1, "changed"), response(2, owner="none"), response(3, start=500), response(9)])
+    loaded = spark.createDataFrame([{"id": 9, "survey_id": 7, "start_date": 1_000}], facts.FACT_SCHEMA)
+    parts = [new, old] if newest_first else [old, new]
+    job = run_in_parts(lambda run: facts_stream.FactStream(spark, loaded, run), parts, new_run_dir(spark, "fact-order"))
+    want = facts.fact_candidates(facts.new_responses(old.union(new), loaded))
+    assert same_rows(job.current(), facts.accepted(want)) == 2
+    assert same_rows(job.rejects(), facts.rejected(want)) == 1
