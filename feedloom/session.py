@@ -8,7 +8,6 @@ local session may fall back to a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,9 +70,5 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A folder under the work folder that no other run uses."""
-    base = work_dir(spark)
-    run = f"{base}/feedloom/{name}-{uuid.uuid4().hex[:12]}"
-    if run.startswith("/") or run.startswith("file:"):
-        os.makedirs(run.removeprefix("file:"), exist_ok=True)
-    return run
+    """A folder under the work folder that no other run uses; the first write creates it."""
+    return f"{work_dir(spark)}/feedloom/{name}-{uuid.uuid4().hex[:12]}"

@@ -42,3 +42,10 @@ def test_matches_sql(spark, data_root, which, name, job, sql):
 def test_latest_responses_match_both_statements(spark, odd):
     assert_same(audits.rating_latest_responses(spark, odd), odd,
                 rating_sql.RATING_LATEST_RESPONSES_SQL)
+
+
+def test_page_missing_from_a_run_of_several(spark):
+    # Made-up fetches: run 1 reports four pages and lands 1, 3 and (twice) 4; run 2 is complete.
+    usable = spark.createDataFrame([(1, 7, 1, 4), (1, 7, 3, 3), (1, 7, 4, 4), (1, 7, 4, 4), (2, 7, 1, 2), (2, 7, 2, None)],
+                                   "run_id long, survey_id long, page int, total_pages long")
+    assert [tuple(r) for r in audits.pages_not_landed(usable).collect()] == [(1, 7, 2)]

@@ -35,3 +35,11 @@ def test_discovered_pivot_has_a_column_per_name(spark, odd):
     names = {r.name for r in named.select("name").distinct().collect()}
     assert set(wide.columns) == {"answer_id"} | {f"{n}_value" for n in names}
     assert wide.count() == named.select("answer_id").distinct().count()
+
+
+@pytest.mark.parametrize("job", [detail.scan_offset_pages, detail.detail_latest_responses, detail.explode_params,
+                                 detail.params_first_value, detail.params_pivot, detail.response_times_utc])
+def test_scan_reads_no_answer_texts_or_options(spark, odd, job):
+    plan = job(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert "answers" in plan
+    assert "option_name" not in plan and "answer_text" not in plan, plan

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedloom.functions.flags import JSON_NUMBER, is_chosen
+from feedloom.operators.cursors import since
 from feedloom.operators.latest import latest_copy
 from feedloom.operators.numbering import number_rows
 from feedloom.operators.params import param_value
@@ -134,6 +135,12 @@ def test_is_chosen_means_true_or_a_json_number_equal_to_one(spark, tokens):
     assert got == {i: chosen(t) for i, t in enumerate(tokens)}
 
 
+def test_unreadable_time_passes_only_where_there_is_no_cursor(spark):
+    rows = spark.createDataFrame([(5, None), (5, 4), (None, None), (None, 4), (4, 5)], "time int, cursor int")
+    got = rows.select(since(F.col("time"), F.col("cursor")).alias("kept")).collect()
+    assert [r.kept for r in got] == [True, True, True, False, False]
+
+
 # --- plan checks ------------------------------------------------------------
 
 _PYTHON_NODES = ("PythonUDF", "EvalPython", "InPandas", "InArrow", "PythonMapInArrow")
@@ -172,4 +179,7 @@ def test_fused_fan_out_does_not_shuffle(spark, odd):
 
 def test_rating_load_parses_each_body_once(spark, odd):
     text = _plan(rating.load_outcomes(Landed(spark, odd).rating_pages))
-    assert text.count("from_json(StructField(data") == 1, text
+    # One parse into records; the one into texts is evaluated only where that gives null.
+    assert text.count("from_json(ArrayType(StructType(StructField(total_count") == 1, text
+    assert text.count("from_json(ArrayType(StructType(StructField(data") == 1, text
+    assert text.count("from_json(ArrayType(") == 2 and "coalesce(transform(array(from_json(" in text, text

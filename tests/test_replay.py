@@ -2,21 +2,44 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import os
 from collections import Counter
 
 import duckdb
 import pytest
 
 from compare import _norm, rows_of
-from feedloom.plans import facts_sql, rating_sql, replay
+from feedloom.plans import facts_sql, rating, rating_sql, replay
+from feedloom.sources.numbered_feed import RAW_PAGE_SCHEMA
+
+
+def _files(folder: str, table: str) -> str:
+    path = f"{folder}/{table}.parquet"
+    return f"{path}/*.parquet" if os.path.isdir(path) else path
+
+
+def test_only_appended_rows_raise_the_cursor(spark, tmp_path):
+    # Made-up runs: run 2 fetches response 1 again with a later time; run 3 brings one that is earlier than that.
+    def page(run, *records):
+        rows = [{"id": i, "status": "Complete", "date_submitted": f"2025-05-01 {hour}:00:00"} for i, hour in records]
+        return (run, run, 7, 1, 500, dt.datetime(2025, 5, 2, run), 200, json.dumps({"data": rows}))
+
+    pages = [page(1, ("1", 10)), page(2, ("1", 20), ("2", 11)), page(3, ("3", 12)), page(4, ("4", 11), ("05", 13), ("5", 14))]
+    spark.createDataFrame(pages, RAW_PAGE_SCHEMA).write.parquet(f"{tmp_path}/rating_pages.parquet")
+    spark.createDataFrame([], rating.TARGET_SCHEMA).write.parquet(f"{tmp_path}/rating_loaded.parquet")
+    got = replay.rating_replay_runs(spark, str(tmp_path))
+    assert sorted((r.run_id, r.id) for r in got.collect()) == [(1, 1), (2, 2), (3, 3), (4, 5)]
+    assert Counter(rows_of(got)) == _sequential(str(tmp_path), "rating_pages", "rating_loaded", rating_sql.RATING_LOAD_SQL)
 
 
 def _sequential(folder: str, pages: str, target: str, load_sql: str) -> Counter:
     """Load each run's pages in run order with ``load_sql``, appending to an in-memory target."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    con.execute(f"CREATE TABLE all_pages AS SELECT * FROM read_parquet('{folder}/{pages}.parquet')")
-    con.execute(f"CREATE TABLE tgt AS SELECT * FROM read_parquet('{folder}/{target}.parquet')")
+    con.execute(f"CREATE TABLE all_pages AS SELECT * FROM read_parquet('{_files(folder, pages)}')")
+    con.execute(f"CREATE TABLE tgt AS SELECT * FROM read_parquet('{_files(folder, target)}')")
     runs = con.execute("SELECT run_id FROM all_pages GROUP BY run_id "
                        "ORDER BY min(fetched_at), run_id").fetchall()
     out = Counter()
