@@ -204,9 +204,9 @@ def vocabulary_path(folder: str | None = None) -> str:
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> WordBpe:
+def encoder(definition: str, kept_words: int = KEPT_WORDS) -> WordBpe:
     """One encoder per worker process, so its words stay known from task to task."""
-    return WordBpe(definition)
+    return WordBpe(definition, kept_words)
 
 
 def share(spark: SparkSession, vocabulary: str | None):

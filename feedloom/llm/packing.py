@@ -35,6 +35,7 @@ PARTITION_PIECES = 100_000
 # this many, or this many for each sequence above the bound, if more.
 OFFERED = 64
 OFFERED_PER_GAP = 8
+KEPT_WORDS = 400_000  # as texts are not decoded here, workers have room to remember more words
 FAN_IN = 8  # partitions whose offered pieces meet in one
 
 PIECE = T.StructType([
@@ -60,7 +61,7 @@ def cut_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = []
-                encoded = encoder(shared.value).encode(part.column("text").to_pylist())
+                encoded = encoder(shared.value, KEPT_WORDS).encode(part.column("text").to_pylist())
                 for doc, ids in zip(part.column("doc_id").to_pylist(), encoded):
                     ids += END
                     for k, at in enumerate(range(0, len(ids), 4 * capacity)):
