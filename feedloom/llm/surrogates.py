@@ -51,6 +51,7 @@ SYLLABLES = {
 }
 HEX = "0123456789abcdef"
 LETTERS = "bcdfghkmnprstvwz"
+SAME_LENGTH = 4  # attempts to find a number as long as the value
 DOMAINS = ("example.com", "example.net", "example.org")  # reserved, so no surrogate reaches anybody
 
 
@@ -91,7 +92,12 @@ def family_name(script: str, digest: Column, attempt: Column) -> Column:
 
 
 def draw(kind: Column, value: Column, attempt: Column, digest: Column) -> Column:
-    """The surrogate that a keyed hash of the value and the attempt gives it."""
+    """The surrogate that a keyed hash of the value and the attempt gives it.
+
+    Later attempts are longer, as there may be more values of a short form than
+    surrogates: emails grow by a letter each time, numbers by a digit from
+    attempt ``SAME_LENGTH`` on.
+    """
     digits, letters = F.translate(digest, "abcdef", "036925"), F.translate(digest, HEX, LETTERS)
 
     def refilled(text: Column, kept: Column) -> Column:
@@ -101,7 +107,7 @@ def draw(kind: Column, value: Column, attempt: Column, digest: Column) -> Column
                             .when(c.rlike("[a-z]"), F.substring(letters, i % 128 + 1, F.lit(1))).otherwise(c)), "")
 
     at = F.conv(F.substring(digest, 121, 7), 16, 10).cast("int")
-    email = F.concat(refilled(F.substring_index(value, "@", 1), F.lit(0)), F.lit("@"),
+    email = F.concat(refilled(F.substring_index(value, "@", 1), F.lit(0)), F.substring(letters, F.lit(81), attempt), F.lit("@"),
                      F.element_at(F.array(*map(F.lit, DOMAINS)), at % len(DOMAINS) + 1))
     ip = F.array_join(F.transform(F.array(*map(F.lit, (1, 3, 5, 7))), lambda i: F.conv(F.substring(digest, i, F.lit(2)), 16, 10)), ".")
     name = F.lit(None).cast("string")
@@ -109,7 +115,9 @@ def draw(kind: Column, value: Column, attempt: Column, digest: Column) -> Column
         name = F.when(F.startswith(value, F.lit(f"{gender}-{script}:")),
                       F.concat_ws(" ", pick(given, F.substring(digest, 1, 1)), family_name(script, digest, attempt))).otherwise(name)
     kept = F.when(kind == "account", 2).when(kind == "social", 0).otherwise(1)
-    return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "name", name).otherwise(refilled(value, kept))
+    more = F.greatest(attempt - SAME_LENGTH + 1, F.lit(0))
+    number = F.concat(refilled(value, kept), F.substring(digits, F.lit(81), more))
+    return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "name", name).otherwise(number)
 
 
 def assign(values: DataFrame, key: str) -> DataFrame:
@@ -132,7 +140,7 @@ def assign(values: DataFrame, key: str) -> DataFrame:
         k += 1
 
 
-def spelled(kind: Column, mention: Column, surrogate: Column) -> Column:
+def spelled(kind: Column, mention: Column, value: Column, surrogate: Column) -> Column:
     """A surrogate in the spelling of the mention that it replaces."""
     words = F.size(F.split(mention, " "))
     name = F.concat_ws(" ", F.substring_index(mention, " ", 1),
@@ -142,8 +150,9 @@ def spelled(kind: Column, mention: Column, surrogate: Column) -> Column:
         return F.length(F.regexp_replace(F.substring(mention, i + 1, F.length(mention)), "[^A-Za-z0-9]", ""))
 
     number = F.array_join(F.transform(F.split(mention, ""), lambda c, i: F.when(
-        c.rlike("[A-Za-z0-9]") & (rest(i) <= F.length(surrogate)),
-        F.substring(surrogate, F.length(surrogate) - rest(i) + 1, F.lit(1))).otherwise(c)), "")
+        c.rlike("[A-Za-z0-9]") & (rest(i) <= F.length(value)),
+        F.substring(surrogate, F.length(value) - rest(i) + 1, F.lit(1))).otherwise(c)), "")
+    number = F.concat(number, F.substring(surrogate, F.length(value) + 1, F.length(surrogate)))
     return F.when(kind.isin("email", "ip"), surrogate).when(kind == "name", name).otherwise(number)
 
 
@@ -170,7 +179,7 @@ def replace_personal_data(docs: DataFrame, key: str = "surrogates") -> DataFrame
     mentions = mentions.withColumn("value", value_of(F.col("kind"), F.col("mention")))
     surrogates = assign(mentions.select("kind", "value").distinct(), key)
     spelt = mentions.join(surrogates, ["kind", "value"]).select("row", F.struct(
-        "at", spelled(F.col("kind"), F.col("mention"), F.col("surrogate")).alias("to")).alias("new"))
+        "at", spelled(*map(F.col, ("kind", "mention", "value", "surrogate"))).alias("to")).alias("new"))
     lists = spelt.groupBy("row").agg(F.sort_array(F.collect_list("new")).alias("new"))
     between = F.split(F.col("doc.text"), PATTERN, -1)
     replaced = F.array_join(F.flatten(F.zip_with(
