@@ -22,7 +22,22 @@ from feedloom.sources.tables import read_table
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+# What may stand between the digits of an international number, and the codes that it starts with.
+GAP = r"(?: ?\(|\)[ -]?|[ ./\u00a0\u202f-])?"
+COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+PHONE = r"(?=[+(\d])(?:%s)" % "|".join((
+    # Countries with numbers of one length, so that a number after the phone number is left alone.
+    rf"(?<![\w+])(?:\+|00)(?:(?:[17]|44|5[247])(?:{GAP}\(0\))?(?:{GAP}\d){{10}}|(?:3[34]|41|61|5[16]|353)(?:{GAP}\(0\))?(?:{GAP}\d){{9}})(?!\d)",
+    rf"(?<![\w+])\+\d(?:{GAP}\d){{7,14}}(?!\d)",
+    r"(?<![\w+])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    # National numbers; not parts of amounts, paths or longer numbers.
+    r"(?<![\w+/=#$£€]|\d[.,-])(?:%s)(?!\w|[.,-]\d)" % "|".join((
+        r"0[1-9](?:(?:[ \u00a0\u202f]\d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})",  # French, in pairs
+        r"(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}(?: ?[/-] ?| ))(?:\d{5,8}|\d{3,4}[ -]\d{3,5}|\d{2,3}(?:[ -]\d\d){2,3})",  # German, British
+        r"[6-9]\d\d(?:(?: \d{3}){2}|(?: \d\d){3})|[89]\d \d{3} \d\d \d\d",  # Spanish
+        r"0[1-9]\d{8,10}|[2-9]\d{9}|[6-9]\d{8}",  # without groups
+    )),
+))
 SOCIAL = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
 CARD = r"(?<![\w-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])"
 ACCOUNT = r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"
@@ -72,10 +87,12 @@ def titled(mention: Column) -> Column:
 
 
 def value_of(kind: Column, mention: Column) -> Column:
-    """The value behind a mention, equal for all its spellings."""
+    """The value behind a mention, equal for all its spellings: a phone number has no country code or leading 0."""
+    digits = F.regexp_replace(mention, r"\D", "")
     return (F.when(kind == "email", F.lower(mention)).when(kind == "ip", mention)
             .when(kind == "name", F.concat_ws(":", titled(mention), F.lower(F.regexp_replace(mention, r"^\S+ ", ""))))
-            .when(kind == "phone", F.right(F.regexp_replace(mention, r"\D", ""), F.lit(10)))
+            .when(kind == "phone", F.when(mention.rlike(r"^(?:\+|00)"), F.regexp_replace(digits, f"^(?:00)?{COUNTRY}0?", ""))
+                  .otherwise(F.regexp_replace(digits, "^0", "")))
             .otherwise(F.regexp_replace(mention, r"[^A-Za-z0-9]", "")))
 
 
