@@ -4,7 +4,9 @@ Mentions of emails, phone, card, account and social-security numbers, IP
 addresses and titled names are found by pattern.  Each distinct value gets one
 surrogate from a keyed hash, so a value is replaced alike wherever it occurs
 and however it is punctuated.  Numbers keep their length, grouping and leading
-characters; names keep title, gender and script.  Surrogates are checked
+characters; names keep title, initials, gender and script.  A name found by its
+title is replaced in the whole text, in full or as a surname only, and a surname
+has one surrogate with any given name.  Surrogates are checked
 against each other and against all values found: of those that clash, all but
 one are drawn again until every value has its own.
 
@@ -41,20 +43,26 @@ PHONE = r"(?=[+(\d])(?:%s)" % "|".join((
 SOCIAL = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
 CARD = r"(?<![\w-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])"
 ACCOUNT = r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"
-# Titles before a name, by gender and script.
+KINDS = {"email": EMAIL, "account": ACCOUNT, "ip": IP, "card": CARD, "social": SOCIAL, "phone": PHONE}
+PATTERN = "|".join(KINDS.values())
+
+# Titles before a name, by gender.
 TITLES = {
-    ("f", "latin"): r"Mrs\.?|Ms\.?|Miss|Frau|Mme\.?|Madame|Señora|Sra\.",
-    ("m", "latin"): r"Mr\.?|Herr|Monsieur|Señor|Sr\.",
-    ("f", "cyrillic"): "г-жа|госпожа|Госпожа",
-    ("m", "cyrillic"): "г-н|господин|Господин",
+    "f": r"Mrs\.?|Ms\.?|Miss|Lady|Frau|Mme\.?|Mlle\.?|Madame|Mademoiselle|Señora|Señorita|Sra\.?|Srta\.?|Doña|Dra\.?|г-жа|[гГ]оспожа",
+    "m": r"Mr\.?|Sir|Herrn?|Hr\.|M\.|Monsieur|Señor|Sr\.|Don|г-н|[гГ]осподин",
+    "n": r"Mx\.?|Dr\.?|Doctor|Doktor|Docteur|Prof\.?|Professor|Professeur|Profesora?|Rev\.?",
 }
+TITLED = r"(?:(?:%s) )+" % "|".join(TITLES.values())
+WORD = r"(?:\p{Lu}\p{L}?['’])?\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)*"
+# Initials and particles, which stay as they are.
+SMALL = r"(?:\p{Lu}\. ?|\p{Lu} )*(?:(?:von|van|vom|zu|zur|de|der|den|del|della|di|da|dos|la|las|los|le|du) )*"
 # The first letters of all titles come first, as nearly every position fails there.
-NAME = r"(?=[MFSHгГ])(?<!\p{L})(?:%s) \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?" % "|".join(TITLES.values())
-KINDS = {"email": EMAIL, "name": NAME, "account": ACCOUNT, "ip": IP, "card": CARD, "social": SOCIAL, "phone": PHONE}
-PATTERN = "|".join(KINDS.values())
+NAME = rf"(?=[MFSHLDPRгГ])(?<!\p{{L}}){TITLED}{SMALL}{WORD}(?: {SMALL}{WORD}){{0,2}}"
 
 # Given names for surrogates; family names are put together from syllables.
 GIVEN = {
+    ("n", "latin"): "Alex Chris Dana Eli Jamie Kim Lee Lou Max Nicola Noel Robin Sam Sascha Toni Yael",
+    ("n", "cyrillic"): "Валя Васька Витя Вася Женя Лёка Мика Миша Ника Паша Саша Сева Слава Тоша Шура Яша",
     ("f", "latin"): "Anna Clara Diana Elena Emma Irene Julia Laura Lena Lucia Maria Marta Nina Paula Sara Vera",
     ("m", "latin"): "Adam Bruno Carlo Daniel David Emil Felix Hugo Jonas Leon Lucas Martin Oscar Paul Simon Victor",
     ("f", "cyrillic"): "Анна Вера Дарья Елена Зоя Инна Ирина Клара Лидия Мария Нина Ольга Рита София Тамара Юлия",
@@ -78,19 +86,44 @@ def kind_of(mention: Column) -> Column:
     return kind.otherwise("phone")
 
 
-def titled(mention: Column) -> Column:
-    """Gender and script of a titled name, as one word; null for other mentions."""
-    found = F.lit(None).cast("string")
-    for (gender, script), titles in TITLES.items():
-        found = F.coalesce(F.when(mention.rlike(f"^(?:{titles}) "), f"{gender}-{script}"), found)
-    return found
+def people_in(text: Column) -> Column:
+    """Gender and words of each titled name."""
+    def person(name: Column) -> Column:
+        title = F.regexp_extract(name, f"^{TITLED}", 0)
+        gender = F.when(title.rlike(rf"(?<!\S)(?:{TITLES['f']}) "), "f").when(title.rlike(rf"(?<!\S)(?:{TITLES['m']}) "), "m")
+        words = F.regexp_extract_all(F.substring(name, F.length(title) + 1, F.length(name)), F.lit(WORD), F.lit(0))
+        return F.struct(gender.alias("gender"), words.alias("words"))
+    return F.transform(F.regexp_extract_all(text, F.lit(NAME), F.lit(0)), person)
+
+
+def spellings(names: Column) -> Column:
+    """Names as they are, in capitals and with one capital."""
+    return F.array_union(names, F.array_union(F.transform(names, F.upper), F.transform(names, F.initcap)))
+
+
+def surnames_of(people: Column) -> Column:
+    """All words of the names but given names, which stand first of several."""
+    return spellings(F.flatten(F.transform(people, lambda p: F.slice(
+        p["words"], F.when(F.size(p["words"]) > 1, 2).otherwise(1), F.size(p["words"])))))
+
+
+def given_names_of(people: Column) -> Column:
+    return spellings(F.flatten(F.transform(people, lambda p: F.slice(p["words"], 1, F.when(F.size(p["words"]) > 1, 1).otherwise(0)))))
+
+
+def pattern_of(surnames: Column, given: Column) -> Column:
+    """The pattern of all mentions in a text, with or without a title: surnames, and given names before them."""
+    family = F.concat(F.lit("(?:"), F.array_join(surnames, "|"), F.lit(r")(?=s?(?!\p{L}|-\p{Lu}))"))
+    names = F.concat(F.lit(rf"|(?=\p{{Lu}})(?<!\p{{L}}|\p{{L}}-)(?:(?:"), F.array_join(given, "|"), F.lit(f")(?= {SMALL}"),
+                     family, F.lit(")|"), family, F.lit(")"))
+    return F.concat(F.lit(PATTERN), F.when(F.size(surnames) > 0, names).otherwise(""))
 
 
 def value_of(kind: Column, mention: Column) -> Column:
     """The value behind a mention, equal for all its spellings: a phone number has no country code or leading 0."""
     digits = F.regexp_replace(mention, r"\D", "")
     return (F.when(kind == "email", F.lower(mention)).when(kind == "ip", mention)
-            .when(kind == "name", F.concat_ws(":", titled(mention), F.lower(F.regexp_replace(mention, r"^\S+ ", ""))))
+            .when(kind.isin("surname", "given"), F.initcap(mention))
             .when(kind == "phone", F.when(mention.rlike(r"^(?:\+|00)"), F.regexp_replace(digits, f"^(?:00)?{COUNTRY}0?", ""))
                   .otherwise(F.regexp_replace(digits, "^0", "")))
             .otherwise(F.regexp_replace(mention, r"[^A-Za-z0-9]", "")))
@@ -101,19 +134,17 @@ def pick(words: str, digit: Column) -> Column:
     return F.element_at(F.split(F.lit(words), " "), F.instr(F.lit(HEX), digit))
 
 
-def family_name(script: str, digest: Column, attempt: Column) -> Column:
-    """Three syllables or more: each attempt adds one, so there are always enough names."""
-    syllables = F.transform(F.sequence(F.lit(2), 4 + attempt),
-                            lambda i: pick(SYLLABLES[script], F.substring(digest, i, F.lit(1))))
-    return F.initcap(F.array_join(syllables, ""))
+def syllables(script: str, digest: Column, count: Column) -> Column:
+    return F.array_join(F.transform(F.sequence(F.lit(2), count + 1),
+                                    lambda i: pick(SYLLABLES[script], F.substring(digest, i, F.lit(1)))), "")
 
 
-def draw(kind: Column, value: Column, attempt: Column, digest: Column) -> Column:
+def draw(kind: Column, value: Column, gender: Column, attempt: Column, digest: Column) -> Column:
     """The surrogate that a keyed hash of the value and the attempt gives it.
 
     Later attempts are longer, as there may be more values of a short form than
-    surrogates: emails grow by a letter each time, numbers by a digit from
-    attempt ``SAME_LENGTH`` on.
+    surrogates: emails grow by a letter each time, names by a syllable, and
+    numbers by a digit from attempt ``SAME_LENGTH`` on.
     """
     digits, letters = F.translate(digest, "abcdef", "036925"), F.translate(digest, HEX, LETTERS)
 
@@ -127,23 +158,32 @@ def draw(kind: Column, value: Column, attempt: Column, digest: Column) -> Column
     email = F.concat(refilled(F.substring_index(value, "@", 1), F.lit(0)), F.substring(letters, F.lit(81), attempt), F.lit("@"),
                      F.element_at(F.array(*map(F.lit, DOMAINS)), at % len(DOMAINS) + 1))
     ip = F.array_join(F.transform(F.array(*map(F.lit, (1, 3, 5, 7))), lambda i: F.conv(F.substring(digest, i, F.lit(2)), 16, 10)), ".")
-    name = F.lit(None).cast("string")
-    for (gender, script), given in GIVEN.items():
-        name = F.when(F.startswith(value, F.lit(f"{gender}-{script}:")),
-                      F.concat_ws(" ", pick(given, F.substring(digest, 1, 1)), family_name(script, digest, attempt))).otherwise(name)
+    cyrillic = value.rlike(r"\p{IsCyrillic}")
+    surname = F.initcap(F.when(cyrillic, syllables("cyrillic", digest, attempt + 3)).otherwise(syllables("latin", digest, attempt + 3)))
+    given = F.lit(None).cast("string")
+    for (g, script), names in GIVEN.items():
+        longer = F.when(attempt > 0, syllables(script, digest, attempt)).otherwise("")
+        given = F.when((F.coalesce(gender, F.lit("n")) == g) & (cyrillic == (script == "cyrillic")),
+                       F.concat(pick(names, F.substring(digest, 1, 1)), longer)).otherwise(given)
     kept = F.when(kind == "account", 2).when(kind == "social", 0).otherwise(1)
     more = F.greatest(attempt - SAME_LENGTH + 1, F.lit(0))
     number = F.concat(refilled(value, kept), F.substring(digits, F.lit(81), more))
-    return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "name", name).otherwise(number)
+    return (F.when(kind == "email", email).when(kind == "ip", ip)
+            .when(kind == "surname", surname).when(kind == "given", given).otherwise(number))
 
 
 def assign(values: DataFrame, key: str) -> DataFrame:
-    """kind, value and surrogate of distinct values, no surrogate twice nor equal to a value."""
+    """kind, value and surrogate of distinct values, no surrogate twice nor equal to a value.
+
+    A column ``gender`` (f, m or null) chooses among given names.
+    """
     spark = values.sparkSession
+    if "gender" not in values.columns:
+        values = values.withColumn("gender", F.lit(None).cast("string"))
     folder = new_run_dir(spark, "surrogates")
     drawn = values.withColumn("attempt", F.lit(0))
     digest = F.sha2(F.concat_ws("|", F.lit(key), "kind", "value", "attempt"), 512)
-    surrogate = draw(F.col("kind"), F.col("value"), F.col("attempt"), F.col("digest"))
+    surrogate = draw(*map(F.col, ("kind", "value", "gender", "attempt", "digest")))
     known = values.select("kind", F.col("value").alias("surrogate"), F.lit(True).alias("real"))
     rank = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("attempt", "value"))
     k = 0
@@ -153,15 +193,13 @@ def assign(values: DataFrame, key: str) -> DataFrame:
         checked = stage(spark, checked, f"{folder}/draw-{k}")
         if checked.where("clash").isEmpty():
             return checked.select("kind", "value", "surrogate")
-        drawn = checked.select("kind", "value", (F.col("attempt") + F.col("clash").cast("int")).alias("attempt"))
+        drawn = checked.select("kind", "value", "gender", (F.col("attempt") + F.col("clash").cast("int")).alias("attempt"))
         k += 1
 
 
 def spelled(kind: Column, mention: Column, value: Column, surrogate: Column) -> Column:
     """A surrogate in the spelling of the mention that it replaces."""
-    words = F.size(F.split(mention, " "))
-    name = F.concat_ws(" ", F.substring_index(mention, " ", 1),
-                       F.when(words > 2, surrogate).otherwise(F.substring_index(surrogate, " ", -1)))
+    name = F.when(mention == F.upper(mention), F.upper(surrogate)).otherwise(surrogate)
 
     def rest(i: Column) -> Column:  # letters and digits from here on; a country code has no part in the surrogate
         return F.length(F.regexp_replace(F.substring(mention, i + 1, F.length(mention)), "[^A-Za-z0-9]", ""))
@@ -170,12 +208,15 @@ def spelled(kind: Column, mention: Column, value: Column, surrogate: Column) ->
         c.rlike("[A-Za-z0-9]") & (rest(i) <= F.length(value)),
         F.substring(surrogate, F.length(value) - rest(i) + 1, F.lit(1))).otherwise(c)), "")
     number = F.concat(number, F.substring(surrogate, F.length(value) + 1, F.length(surrogate)))
-    return F.when(kind.isin("email", "ip"), surrogate).when(kind == "name", name).otherwise(number)
+    return F.when(kind.isin("email", "ip"), surrogate).when(kind.isin("surname", "given"), name).otherwise(number)
 
 
 def replace_personal_data(docs: DataFrame, key: str = "surrogates") -> DataFrame:
     """Replace personal data in ``text``; ``replaced`` (long) counts the mentions of each row.
 
+    A given name and its surname count as one mention, each further surname as
+    another.
+
     ``key`` must stay secret where replacements must not be retraced by trial.
     Texts without a mention, null and empty ones come back unchanged.  All rows
     are returned, repeated rows and null keys included; a column named
@@ -186,23 +227,33 @@ def replace_personal_data(docs: DataFrame, key: str = "surrogates") -> DataFrame
     columns = docs.columns
     # Most texts have no digit, @ or title, which is much cheaper to see.
     text = F.col("text")
-    found = F.coalesce((text.rlike("[0-9@]") | text.rlike(NAME)) & text.rlike(PATTERN), F.lit(False))
+    found = F.coalesce((text.rlike("[0-9@]") & text.rlike(PATTERN)) | text.rlike(NAME), F.lit(False))
+    people, surnames, given = F.col("people"), F.col("surnames"), F.col("given")
     # Numbered as they are written, so each row finds its surrogates again whatever its keys.
-    hits = stage(spark, docs.where(found).select(
-        F.monotonically_increasing_id().alias("row"), F.struct(*columns).alias("doc"),
-        F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)).alias("mentions")),
-        f"{new_run_dir(spark, 'personal-data')}/hits")
-    mentions = hits.select("row", F.posexplode("mentions").alias("at", "mention")).withColumn("kind", kind_of(F.col("mention")))
-    mentions = mentions.withColumn("value", value_of(F.col("kind"), F.col("mention")))
-    surrogates = assign(mentions.select("kind", "value").distinct(), key)
-    spelt = mentions.join(surrogates, ["kind", "value"]).select("row", F.struct(
+    named = docs.where(found).select(F.monotonically_increasing_id().alias("row"), F.struct(*columns).alias("doc"), people_in(text).alias("people"))
+    named = named.withColumn("surnames", surnames_of(people)).withColumn("given", F.array_except(given_names_of(people), surnames))
+    hits = stage(spark, named.withColumn("mentions", F.regexp_extract_all("doc.text", pattern_of(surnames, given), F.lit(0))),
+                 f"{new_run_dir(spark, 'personal-data')}/hits")
+    mentions = hits.select("row", "people", "surnames", "given", F.posexplode("mentions").alias("at", "mention"))
+    mention = F.col("mention")
+    mentions = mentions.withColumn("kind", F.when(F.array_contains(surnames, mention), "surname")
+                                   .when(F.array_contains(given, mention), "given").otherwise(kind_of(mention)))
+    mentions = mentions.withColumn("value", value_of(F.col("kind"), mention))
+    genders = F.when(F.col("kind") == "given", F.transform(F.filter(
+        people, lambda p: F.initcap(F.get(p["words"], F.lit(0))) == F.col("value")), lambda p: p["gender"]))
+    # A given name of women and men gets one that suits both.
+    lowest, highest = F.min(F.array_min("genders")), F.max(F.array_max("genders"))
+    values = mentions.withColumn("genders", genders).groupBy("kind", "value").agg(F.when(lowest == highest, lowest).alias("gender"))
+    surrogates = assign(values, key)
+    spelt = mentions.join(surrogates, ["kind", "value"]).select("row", "kind", F.struct(
         "at", spelled(*map(F.col, ("kind", "mention", "value", "surrogate"))).alias("to")).alias("new"))
-    lists = spelt.groupBy("row").agg(F.sort_array(F.collect_list("new")).alias("new"))
-    between = F.split(F.col("doc.text"), PATTERN, -1)
+    lists = spelt.groupBy("row").agg(
+        F.sort_array(F.collect_list("new")).alias("new"), F.count_if(F.col("kind") != "given").alias("count"))
+    between = F.split(F.col("doc.text"), pattern_of(surnames, given), -1)
     replaced = F.array_join(F.flatten(F.zip_with(
         between, "new", lambda part, new: F.array(part, F.coalesce(new["to"], F.lit(""))))), "")
     changed = hits.join(lists, "row").select(
-        *[(replaced if c == "text" else F.col("doc")[c]).alias(c) for c in columns], F.size("new").cast("long").alias("replaced"))
+        *[(replaced if c == "text" else F.col("doc")[c]).alias(c) for c in columns], F.col("count").alias("replaced"))
     return docs.where(~found).withColumn("replaced", F.lit(0).cast("long")).unionByName(changed)
 
 
