@@ -14,6 +14,8 @@ query blocks in turn and carries each query's k-th best from block to block.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -93,17 +95,19 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5) ->
 
     Both tables have ``vec_id`` and ``vector`` (array of double).  Ties go to
     the smaller id, and a query never meets a row with its own id.  A null id,
-    a null vector, or one with null or non-finite numbers takes no part, nor
-    does a vector whose length is not the longest among the candidates.
-    Repeated candidate rows count as often as they occur.
+    a null vector, or one with null or non-finite numbers takes no part.  A
+    query meets the candidates of its own length.  Repeated candidate rows count as often as they occur.
     """
-    spark = candidates.sparkSession
     candidates, queries = usable(candidates), usable(queries).dropDuplicates(["vec_id"])
-    length = F.size("vector")
-    dims, norm = candidates.agg(F.max(length), F.max(F.struct(length, F.sqrt(F.aggregate(
-        "vector", F.lit(0.0), lambda s, x: s + x * x)).alias("norm"))).norm).first()
-    dims, norm = dims or 0, norm or 0.0
-    same = length == dims
+    lengths = [r[0] for r in queries.select(F.size("vector")).distinct().collect()]
+    return reduce(DataFrame.unionByName, [products_of_length(dims, queries, candidates, k) for dims in sorted(lengths) or [0]])
+
+
+def products_of_length(dims: int, queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """The k best candidates of each query, among vectors of one length."""
+    spark = candidates.sparkSession
+    same = F.size("vector") == dims
+    norm = candidates.where(same).agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)))).first()[0] or 0.0
     chosen = candidates.where(same).orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
     pivots = np.array([r["vector"] for r in chosen], np.float64).reshape(len(chosen), dims)
     pivots = np.column_stack([pivots, np.sqrt(np.maximum(norm ** 2 - (pivots ** 2).sum(1), 0))])
