@@ -3,7 +3,8 @@
 Three known forms are matched by pattern: an assignment to a secret-like name,
 a cloud access key, and a long hexadecimal string.  Other long strings are
 judged by Shannon entropy in a sliding window, against a threshold for their
-character class.  Moving the window by one character changes two counts, so
+character class; a value is also judged without the name before it, and words
+and paths are left out.  Moving the window by one character changes two counts, so
 the entropy is updated, not recomputed.  An allow list drops strings that look
 random but are public by nature, such as UUIDs; it never drops a known form.
 """
@@ -33,11 +34,17 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
 # Character classes, narrowest first: a full match decides, with the bits a character that count as random.
 CLASSES = (
     (re.compile(r"[0-9_=+/-]+"), math.inf),  # numbers and rules
-    (re.compile(r"[A-Za-z_=/-]+"), math.inf),  # words and paths
     (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 3.0),
     (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 3.5),
     (CANDIDATE, 3.8),
 )
+PART = re.compile(r"[A-Za-z0-9+]{%d,}" % WINDOW)  # a value without the name before it
+LETTERS = re.compile(r"[A-Za-z_=/-]+")
+# Words have at most four consonants in a row, and capitals only at the start of a word or throughout.
+CONSONANT = "(?:sch|ch|ck|ph|sh|th|[b-df-hj-np-tv-xz])"
+SPOKEN = re.compile(rf"(?:{CONSONANT}{{0,4}}[aeiouy]+)+{CONSONANT}{{0,4}}", re.I)
+CASED = re.compile(r"[A-Z]+|[A-Z]*[a-z]+(?:[A-Z]+[a-z]{2,})*[A-Z]{0,4}")
+SHORT = 5  # letters of abbreviations in paths
 ALLOWED = (
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),  # UUID
     re.compile(r"\d{4}-\d\d-\d\d[T_-].*"),  # time stamp
@@ -73,6 +80,23 @@ def random_parts(text: str, window: int, bits: float) -> Iterator[tuple[int, int
         yield start, end
 
 
+def is_words(text: str) -> bool:
+    """Whether a string is made of words only, as identifiers and paths are."""
+    return bool(LETTERS.fullmatch(text)) and all(
+        len(w) <= SHORT or CASED.fullmatch(w) and SPOKEN.fullmatch(w) for w in re.split("[_=/-]+", text))
+
+
+def random_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Random stretches of a candidate, judged as a whole and by its parts, each by its own character class."""
+    if any(p.fullmatch(text) for p in ALLOWED):
+        return
+    parts = [(0, text), *((m.start(), m[0]) for m in PART.finditer(text) if m[0] != text)]
+    for at, part in parts:
+        bits = next(b for pattern, b in CLASSES if pattern.fullmatch(part))
+        if bits < math.inf and not is_words(part):
+            yield from ((at + a, at + b) for a, b in random_parts(part, WINDOW, bits))
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) in code points, by start and then kind; none for a null text."""
     if not text:
@@ -85,13 +109,14 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     known = [(a, b) for _, a, b in found]
     for m in CANDIDATE.finditer(text):
-        bits = next(b for pattern, b in CLASSES if pattern.fullmatch(m[0]))
-        if bits == math.inf or any(p.fullmatch(m[0]) for p in ALLOWED):
-            continue
-        for a, b in random_parts(m[0], WINDOW, bits):
-            a, b = a + m.start(), b + m.start()
-            if not any(x < b and a < y for x, y in known):
-                found.append(("entropy", a, b))
+        spans: list[tuple[int, int]] = []
+        for a, b in sorted((a + m.start(), b + m.start()) for a, b in random_spans(m[0])):
+            if any(x < b and a < y for x, y in known):
+                continue
+            if spans and a <= spans[-1][1]:
+                a, b = spans[-1][0], max(b, spans.pop()[1])
+            spans.append((a, b))
+        found += [("entropy", a, b) for a, b in spans]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
