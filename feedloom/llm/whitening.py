@@ -220,7 +220,7 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     away = F.aggregate(
         F.zip_with("row.whole", "sums", lambda x, s: F.try_subtract(F.try_multiply("n", x), s)),
         F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
-    return (found.join(facts, F.size("row.whole") == F.col("size"))
+    return (found.join(F.broadcast(facts), F.size("row.whole") == F.col("size"))  # one row for each length of vector
             .select("row.vec_id", "n", away.alias("deviation"), "shares", F.posexplode("whitened").alias("at", "whitened"))
             .select("vec_id", (F.col("at") + 1).cast("int").alias("component"), "n", "deviation", "whitened",
                     F.get("shares", F.col("at")).alias("explained"), F.lit(error).alias("identity_error")))
