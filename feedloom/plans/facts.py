@@ -34,6 +34,7 @@ from feedloom.operators.conflicts import key_conflicts
 from feedloom.operators.cursors import fact_cursors, since
 from feedloom.operators.params import param_value
 from feedloom.session import new_run_dir
+from feedloom.sinks.keyed import KeyedTable
 from feedloom.sinks.tables import ParquetTable, stage
 from feedloom.sources.offset_feed import latest_responses
 from feedloom.sources.tables import Landed
@@ -200,6 +201,19 @@ class FactLoad:
         return rows
 
 
+def refresh_facts(pages: DataFrame, target: KeyedTable, rejects: ParquetTable, staging: str) -> None:
+    """Replace the target's rows of every response on ``pages`` by the facts of its newest copy.
+
+    Neither the cursor nor the ids already loaded matter, so a response that
+    was answered further since it was loaded is brought up to date.  Rows that
+    the target cannot take go to ``rejects``; a response all of whose rows are
+    rejected keeps what the target has.  ``target`` is keyed by ``id``.
+    """
+    cands = stage(target.spark, fact_candidates(latest_responses(pages)), f"{staging}/candidates")
+    rejects.append(rejected(cands))
+    target.merge(accepted(cands))
+
+
 def _job(spark: SparkSession, folder: str, name: str, with_base: bool = True,
          joined: bool = False):
     run = new_run_dir(spark, name)
@@ -240,6 +254,15 @@ def answer_facts_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return load.run(landed.detail_pages, incremental=False)
 
 
+def answer_facts_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the answer-fact target up to date with every landed page; returns the whole target."""
+    run, landed = new_run_dir(spark, "answer_facts_refresh"), Landed(spark, folder)
+    target = KeyedTable(spark, f"{run}/fact_target", FACT_SCHEMA, ["id"])
+    target.replace(landed.fact_loaded)
+    refresh_facts(landed.detail_pages, target, ParquetTable(f"{run}/fact_rejects", REJECT_SCHEMA), f"{run}/staging")
+    return target.read()
+
+
 def fact_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the answer-fact target stored more than once, with their copy count.
 

@@ -100,6 +100,15 @@ ANSWER_FACTS_SQL = _facts(True) + _ACCEPTED
 # Facts of every response, ignoring the target.
 ANSWER_FACTS_BACKFILL_SQL = _facts(False) + _ACCEPTED
 
+# The whole target after every response on a page was replaced by its newest copy.
+ANSWER_FACTS_REFRESH_SQL = _facts(False) + f""",
+fresh AS ({_ACCEPTED})
+SELECT * FROM fresh
+UNION ALL
+SELECT id, survey_id, start_date, finish_date, status, ownerid_value, ticket_value, question_id,
+       question_name, answer_text, option_name
+FROM fact_loaded f WHERE NOT EXISTS (SELECT 1 FROM fresh WHERE fresh.id = f.id)"""
+
 # Candidate facts the target cannot take, with the first rule broken.
 FACT_REJECTS_SQL = _facts(True) + """
 SELECT id, question_id, option_name, ownerid_text, reason

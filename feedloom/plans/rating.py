@@ -28,8 +28,9 @@ from pyspark.sql import types as T
 from feedloom.functions.text import first_breach, is_integer_text, longer_than, split_first, to_bigint
 from feedloom.functions.times import MOSCOW_SHIFT_HOURS, shift_hours, wall_time
 from feedloom.operators.cursors import rating_cursors, since
-from feedloom.operators.latest import latest_copy
+from feedloom.operators.latest import join_null_safe, latest_copy
 from feedloom.session import new_run_dir
+from feedloom.sinks.keyed import KeyedTable
 from feedloom.sinks.tables import ParquetTable, stage
 from feedloom.sources.numbered_feed import outcome_quarantine, page_outcomes, records, with_answers
 from feedloom.sources.tables import Landed
@@ -235,6 +236,25 @@ class RatingLoad:
         return rows
 
 
+def repair_ratings(pages: DataFrame, target: KeyedTable, rejects: ParquetTable, quarantine: ParquetTable,
+                   staging: str) -> None:
+    """Store every response of ``target`` once, as its newest landed copy says.
+
+    Responses on ``pages`` that the target never got are added, also those whose time
+    lies before their survey's cursor.  Responses on no usable page, or rejected
+    there, keep their rows; equal ones become one, different ones all stay.
+    ``target`` is keyed by survey and id.  A second repair writes nothing.
+    """
+    spark = target.spark
+    outcomes = stage(spark, load_outcomes(pages), f"{staging}/pages")
+    quarantine.append(outcome_quarantine(outcomes))
+    cands = stage(spark, candidates_from(outcome_completed(outcomes), None), f"{staging}/candidates")
+    rejects.append(rejected(cands))
+    newest = accepted(cands)
+    others = join_null_safe(target.read().distinct(), newest.select(*target.keys), target.keys, "left_anti")
+    target.merge(stage(spark, newest.unionByName(others), f"{staging}/repaired"))
+
+
 def _run_tables(spark: SparkSession, folder: str, name: str, with_base: bool = True):
     run = new_run_dir(spark, name)
     landed = Landed(spark, folder)
@@ -272,6 +292,16 @@ def rating_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return load.run(landed.rating_pages, incremental=False)
 
 
+def rating_target_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair the rating target from all landed pages; returns the whole target."""
+    run, landed = new_run_dir(spark, "rating_target_repair"), Landed(spark, folder)
+    target = KeyedTable(spark, f"{run}/rating_target", TARGET_SCHEMA, ["survey_id", "id"])
+    target.replace(landed.rating_loaded)
+    repair_ratings(landed.rating_pages, target, ParquetTable(f"{run}/rating_rejects", REJECT_SCHEMA),
+                   ParquetTable(f"{run}/page_quarantine", QUARANTINE_SCHEMA), f"{run}/staging")
+    return target.read()
+
+
 def rating_load_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Load the same pages twice; returns what the second run appends (always nothing)."""
     landed, load = _run_tables(spark, folder, "rating_load_rerun")

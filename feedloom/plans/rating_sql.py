@@ -66,6 +66,18 @@ UNION ALL
 SELECT id_num, status, country, city, survey, ticket_id, agent_name, mscw_dttm, survey_id
 FROM candidates WHERE reason IS NULL"""
 
+# The target with every landed response in its newest copy, and repeated rows of the others made one.
+RATING_TARGET_REPAIR_SQL = _candidates(False) + f""",
+newest AS ({_ACCEPTED}),
+columns_ AS (
+    SELECT id, status, country, city, survey, ticket_id, agent_name, mscw_dttm, survey_id FROM newest
+    UNION ALL
+    SELECT DISTINCT id, status, country, city, survey, ticket_id, agent_name, mscw_dttm, survey_id
+    FROM rating_loaded l
+    WHERE NOT EXISTS (SELECT 1 FROM newest n WHERE n.survey_id = l.survey_id AND n.id = l.id)
+)
+SELECT * FROM columns_"""
+
 # Every completed record in the target's row shape; repeats kept.
 RATING_RESHAPE_SQL = RECORDS_CTE + f"""
 SELECT fetch_id, pos, id_num AS id, status, country, city, q22 AS survey,
