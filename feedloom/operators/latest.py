@@ -44,19 +44,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def newest_version(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of each key's greatest ``_version``."""
-    newest = stored.groupBy(*keys).agg(F.max("_version").alias("_newest"))
-    return join_null_safe(stored, newest, keys, "inner").where("_version = _newest").drop("_newest")
-
-
-def newer_than_stored(copies: DataFrame, stored: DataFrame, keys: Sequence[str],
-                      extra: Sequence[Column] = ()) -> DataFrame:
-    """``copies`` whose ``_version`` is above the stored one of their key, or whose key is new.
-
-    Stored rows are first narrowed to the keys of ``copies``, so the shuffle
-    has the size of the batch, not of the store.  ``extra`` aggregates of the
-    stored rows are added.
-    """
-    same = join_null_safe(stored, copies.select(*keys).distinct(), keys, "left_semi")
-    have = same.groupBy(*keys).agg(F.max("_version").alias("_have"), *extra)
-    return join_null_safe(copies, have, keys).where("_have is null or _version > _have").drop("_have")
+    """The rows of each key's greatest ``_version``; where several batches stored that, the rows of the last."""
+    written = F.struct("_version", "_batch")
+    newest = stored.groupBy(*keys).agg(F.max(written).alias("_newest"))
+    return join_null_safe(stored, newest, keys, "inner").where(written == F.col("_newest")).drop("_newest")

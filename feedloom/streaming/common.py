@@ -7,10 +7,12 @@ declared schema and applies every micro-batch to its tables in
 before) in ``state``, and its tables.  Making a job again with the same run
 folder and starting it resumes the run.
 
-Copies of a response arrive in any order.  Parquet has no update in place, so
-jobs store every copy that is newer than the stored one, with its version
-(fetched_at, fetch_id, position), and show the newest.  A batch that is run again
-after a failure finds its versions stored and adds nothing.
+Copies of a response arrive in any order.  Spark's state store holds the newest
+copy of each, so a batch reads and writes the state of its own responses only,
+however many came before.  What changed is appended to the job's tables with its version
+(fetched_at, fetch_id, position) and batch, and the newest counts.  A batch that is run
+again after a failure finds its own rows there and adds nothing.  On large feeds, keep the
+state on disk: sessions made by ``feedloom.session`` do.
 
 With ``available_now`` a job processes what has landed and stops, which is how a
 scheduled run uses it; a long-running deployment passes ``available_now=False``
@@ -20,13 +22,26 @@ and keeps the returned query running.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from feedloom.operators.latest import copy_order
+from feedloom.sinks.tables import ParquetTable
+
 VERSION = T.StructField("_version", T.StructType([
     T.StructField("a", T.TimestampType()), T.StructField("b", T.LongType()), T.StructField("c", T.IntegerType())]))
+BATCH = T.StructField("_batch", T.LongType())
+
+
+def newest_copies(copies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest copy of each key that a batch brings, among all copies so far, with its ``_version``."""
+    values = [c for c in copies.columns if c not in keys]
+    newest = copies.groupBy(*keys).agg(F.max_by(F.struct(*values, copy_order().alias("_version")), copy_order()).alias("_copy"))
+    return newest.select(*keys, "_copy.*")
 
 
 class StreamJob:
@@ -38,16 +53,25 @@ class StreamJob:
         self.spark = spark
         self.run = run
 
-    def handle(self, rows: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch to the job's tables."""
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """What a stream of rows changes: one row for each key that it brings."""
         raise NotImplementedError
 
+    def handle(self, changes: DataFrame, batch_id: int) -> None:
+        """Apply one micro-batch of changes to the job's tables."""
+        raise NotImplementedError
+
+    def append_once(self, table: ParquetTable, rows: DataFrame, batch_id: int) -> None:
+        """Append a batch's rows, unless an earlier attempt at the batch did; only files of that batch are read."""
+        if table.read(self.spark).where(F.col("_batch") == batch_id).isEmpty():
+            table.append(rows.withColumn("_batch", F.lit(batch_id)))
+
     def start(self, folder: str, files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
         """Run over files landing in ``folder``; with ``available_now``, return once all are read."""
         reader = self.spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = (reader.parquet(folder).writeStream.foreachBatch(self.handle)
+        writer = (self.changes(reader.parquet(folder)).writeStream.outputMode("update").foreachBatch(self.handle)
                   .option("checkpointLocation", f"{self.run}/checkpoint"))
         if available_now:
             writer = writer.trigger(availableNow=True)

@@ -7,27 +7,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedloom.operators.cursors import fact_cursors, since
-from feedloom.operators.latest import copy_order, newer_than_stored, newest_version
+from feedloom.operators.latest import newest_version
 from feedloom.plans import facts as FA
 from feedloom.plans.landing import OFFSET, land, landed_schema
 from feedloom.session import new_run_dir
-from feedloom.sinks.tables import ParquetTable, stage, stage_once
-from feedloom.sources.offset_feed import RAW_DETAIL_SCHEMA, latest_responses
+from feedloom.sinks.tables import ParquetTable, stage_once
+from feedloom.sources.offset_feed import RAW_DETAIL_SCHEMA, responses
 from feedloom.sources.tables import Landed
-from feedloom.streaming.common import VERSION, StreamJob
+from feedloom.streaming.common import BATCH, VERSION, StreamJob, newest_copies
 
 # Candidates as a load makes them, rejected ones included, with their copy's version.
 STORE_SCHEMA = T.StructType([
     *[f for f in FA.FACT_SCHEMA.fields if f.name != "ownerid_value"], T.StructField("ownerid_text", T.StringType()),
-    T.StructField("reason", T.StringType()), T.StructField("in_time", T.BooleanType()), VERSION])
+    T.StructField("reason", T.StringType()), T.StructField("in_time", T.BooleanType()), VERSION, BATCH])
 
 
 class FactStream(StreamJob):
-    """Per micro-batch: newest copy per response, skip loaded responses, store newer copies.
+    """The newest copy of each response, and its facts.
 
-    Cursors and loaded ids come from the target as it stood when the run
-    began.  A copy that starts before the cursor leaves one row without
-    answers, ``in_time`` false: it hides older copies that a later batch may bring.
+    The cursors come from the target as it stood when the run began, and so do the
+    loaded ids, which are left out when the result is read.  A copy that starts before the
+    cursor leaves one row without answers, ``in_time`` false: it hides older copies
+    that a later batch may bring.
     """
 
     schema = landed_schema(RAW_DETAIL_SCHEMA)
@@ -38,19 +39,18 @@ class FactStream(StreamJob):
         self.cursors = stage_once(spark, fact_cursors(loaded), f"{run}/state/cursors")
         self.loaded = stage_once(spark, loaded.select("id").where("id is not null").distinct(), f"{run}/state/loaded")
 
-    def handle(self, pages: DataFrame, batch_id: int) -> None:
-        copies = (latest_responses(pages)
-                  .join(self.loaded, "id", "left_anti")
+    def changes(self, pages: DataFrame) -> DataFrame:
+        copies = (responses(pages)
                   .join(self.cursors, "survey_id", "left")
                   .withColumn("in_time", since(F.col("start_date"), F.col("cursor")))
-                  .withColumn("answer", F.when(F.col("in_time"), F.col("answer")))
-                  .withColumn("_version", copy_order()))
-        copies = stage(self.spark, copies, self.batch_path(batch_id, "copies"))
-        newer = newer_than_stored(copies, self.store.read(self.spark), ["id"])
-        self.store.append(FA.fact_candidates(newer, carry=("in_time", "_version")))
+                  .withColumn("answer", F.when(F.col("in_time"), F.col("answer"))))
+        return newest_copies(copies.drop("cursor"), ["id"])
+
+    def handle(self, changes: DataFrame, batch_id: int) -> None:
+        self.append_once(self.store, FA.fact_candidates(changes, carry=("in_time", "_version")), batch_id)
 
     def candidates(self) -> DataFrame:
-        return newest_version(self.store.read(self.spark), ["id"]).where("in_time")
+        return newest_version(self.store.read(self.spark), ["id"]).where("in_time").join(self.loaded, "id", "left_anti")
 
     def current(self) -> DataFrame:
         """Rows that the run adds to the target, as they stand."""

@@ -2,8 +2,7 @@
 
 The link and download logs are complete lookups; their latest responses are
 chosen once, when the run begins, without touching the bytes.  A path listed
-twice, or met again when a batch is re-run, is skipped because it is already
-stored or failed.
+twice is handled once: Spark's state store remembers the paths that came before.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from feedloom.plans import objects as OB
 from feedloom.session import new_run_dir
 from feedloom.sinks.tables import ParquetTable, stage, stage_once
 from feedloom.sources.tables import Landed
-from feedloom.streaming.common import StreamJob
+from feedloom.streaming.common import BATCH, StreamJob
 
 
 class ObjectStream(StreamJob):
@@ -31,22 +30,22 @@ class ObjectStream(StreamJob):
     def __init__(self, spark: SparkSession, links: DataFrame, downloads: DataFrame, run: str):
         super().__init__(spark, run)
         self.downloads = downloads
-        self.objects = ParquetTable(f"{run}/objects", OB.OBJECT_SCHEMA)
-        self.failures = ParquetTable(f"{run}/object_failures", OB.FAILURE_SCHEMA)
+        self.objects = ParquetTable(f"{run}/objects", T.StructType([*OB.OBJECT_SCHEMA.fields, BATCH]))
+        self.failures = ParquetTable(f"{run}/object_failures", T.StructType([*OB.FAILURE_SCHEMA.fields, BATCH]))
         self.links = stage_once(spark, OB.latest_links(links), f"{run}/state/links")
         self.addresses = stage_once(spark, OB.download_addresses(downloads), f"{run}/state/addresses")
 
+    def changes(self, paths: DataFrame) -> DataFrame:
+        return paths.select("path").dropDuplicates()
+
     def handle(self, paths: DataFrame, batch_id: int) -> None:
-        done = (self.objects.read(self.spark).select("path")
-                .unionByName(self.failures.read(self.spark).select("path")))
-        fresh = paths.select("path").distinct().join(done, "path", "left_anti")
-        outcomes = stage(self.spark, OB.object_outcomes(fresh.join(self.links, "path", "left"), self.addresses),
+        outcomes = stage(self.spark, OB.object_outcomes(paths.join(self.links, "path", "left"), self.addresses),
                          self.batch_path(batch_id, "outcomes"))
         # The log is in request order: the range lets the scan pass over row groups of other batches.
         low, high = outcomes.where("download_status = 200").agg(F.min("request_id"), F.max("request_id")).first()
         near = F.col("request_id").between(F.lit(low), F.lit(high)) | F.col("request_id").isNull()
-        self.objects.append(OB.stored_objects(outcomes, self.downloads.where(near)))
-        self.failures.append(OB.failed_objects(outcomes))
+        self.append_once(self.objects, OB.stored_objects(outcomes, self.downloads.where(near)), batch_id)
+        self.append_once(self.failures, OB.failed_objects(outcomes), batch_id)
 
 
 def object_fetch_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 8,
@@ -57,4 +56,4 @@ def object_fetch_stream(spark: SparkSession, folder: str, files_per_batch: int |
     landed.disk_paths.write.option("maxRecordsPerFile", paths_per_file).parquet(f"{run}/manifest")
     job = ObjectStream(spark, landed.disk_links, landed.disk_downloads, run)
     job.start(f"{run}/manifest", files_per_batch)
-    return job.objects.read(spark)
+    return job.objects.read(spark).drop("_batch")

@@ -1,9 +1,8 @@
 """Negative report as a stream: append new negative ratings to each sheet as pages land.
 
 Each sheet's cursor and its ids are read once, when the run begins.  Row
-numbers continue from the sheet's last row without gaps: a batch numbers its
-new ids after the greatest number given so far.  A newer copy of a row already
-on the sheet takes over its number.
+numbers continue from the sheet's last row without gaps, in the order of the
+batches that brought the ids.  A newer copy of a row already on the sheet takes over its number.
 """
 
 from __future__ import annotations
@@ -15,25 +14,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedloom.operators.cursors import since
-from feedloom.operators.latest import copy_order, latest_copy, newer_than_stored, newest_version
+from feedloom.operators.latest import join_null_safe, newest_version
 from feedloom.operators.numbering import number_rows
 from feedloom.plans import report as RE
 from feedloom.plans.landing import NUMBERED, land, landed_schema
 from feedloom.session import new_run_dir
-from feedloom.sinks.tables import ParquetTable, stage, stage_once
+from feedloom.sinks.tables import ParquetTable, stage_once
 from feedloom.sources.numbered_feed import RAW_PAGE_SCHEMA
 from feedloom.sources.tables import Landed
-from feedloom.streaming.common import VERSION, StreamJob
+from feedloom.streaming.common import BATCH, VERSION, StreamJob, newest_copies
 
 KEYS = ["report_id", "id"]
 STORE_SCHEMA = T.StructType(
-    [T.StructField("report_id", T.LongType()), T.StructField("row_no", T.LongType())]
+    [T.StructField("report_id", T.LongType()), T.StructField("next_row", T.LongType()),
+     T.StructField("record_time", T.TimestampNTZType()), T.StructField("id_num", T.LongType())]
     + [T.StructField(c, T.DateType() if c == "load_date" else T.StringType())
-       for c in RE.ROW_COLUMNS] + [VERSION])
+       for c in RE.ROW_COLUMNS] + [VERSION, BATCH])
 
 
 class ReportStream(StreamJob):
-    """Per micro-batch: negative records after each sheet's cursor, numbered when new."""
+    """Negative records after each sheet's cursor, in their newest copy."""
 
     schema = landed_schema(RAW_PAGE_SCHEMA)
 
@@ -47,27 +47,23 @@ class ReportStream(StreamJob):
                                     .select("report_id", F.col("col_a").alias("id")).distinct(),
                                     f"{run}/state/ids")
 
-    def handle(self, pages: DataFrame, batch_id: int) -> None:
+    def changes(self, pages: DataFrame) -> DataFrame:
         recs = RE.negative_records(pages, self.load_date).select(
             "survey_id", "fetched_at", "fetch_id", "pos", "record_time", "id_num", *RE.ROW_COLUMNS)
-        fresh = (recs.join(self.cursors, "survey_id")
-                 .where(since(F.col("record_time"), F.col("cursor")))
-                 .join(self.start_ids, KEYS, "left_anti"))
-        stored = self.store.read(self.spark)
-        copies = stage(self.spark, latest_copy(fresh.drop("cursor", "survey_id"), KEYS)
-                       .withColumn("_version", copy_order()), self.batch_path(batch_id, "copies"))
-        newer = newer_than_stored(copies, stored, KEYS, [F.max("row_no").alias("row_no")])
-        last = stored.groupBy("report_id").agg(F.max("row_no").alias("_last"))
-        new = newer.where("row_no is null").join(last, "report_id", "left").withColumn(
-            "_start", F.coalesce(F.col("_last") + 1, F.col("next_row")))
-        numbered = number_rows(self.spark, new, "report_id", RE.report_order(), F.col("_start"),
-                               self.batch_path(batch_id, "numbering"))
-        columns = STORE_SCHEMA.names
-        self.store.append(numbered.select(columns).unionByName(newer.where("row_no is not null").select(columns)))
+        fresh = recs.join(self.cursors, "survey_id").where(since(F.col("record_time"), F.col("cursor")))
+        return newest_copies(fresh.drop("cursor", "survey_id"), KEYS)
+
+    def handle(self, changes: DataFrame, batch_id: int) -> None:
+        self.append_once(self.store, changes, batch_id)
 
     def rows(self) -> DataFrame:
-        """Rows that the run adds to the sheets."""
-        return newest_version(self.store.read(self.spark), KEYS).drop("_version")
+        """Rows that the run adds to the sheets, numbered."""
+        stored = self.store.read(self.spark).join(self.start_ids, KEYS, "left_anti")
+        place = F.struct("_batch", *[o.alias(f"o{i}") for i, o in enumerate(RE.report_order())])
+        first = stored.groupBy(*KEYS).agg(F.min(place).alias("_place"))  # where the id first came
+        rows = join_null_safe(newest_version(stored, KEYS), first, KEYS)
+        numbered = number_rows(self.spark, rows, "report_id", [F.col("_place")], F.col("next_row"), self.batch_path(0, "numbering"))
+        return numbered.select("report_id", "row_no", *RE.ROW_COLUMNS)
 
 
 def negative_report_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 32,

@@ -52,7 +52,7 @@ def test_object_stream_equals_batch_fetch_and_resumes(spark, odd):
         paths.where(half == part).write.mode("append").parquet(f"{run}/manifest")
         job = objects_stream.ObjectStream(spark, links, downloads, run)
         job.start(f"{run}/manifest")
-    job.handle(paths, 0)  # a batch that is run again
+    job.handle(job.changes(paths), 0)  # a batch that is run again
     assert same_rows(job.objects.read(spark), objects.object_fetch(spark, odd))
     assert same_rows(job.failures.read(spark), objects.object_failures(spark, odd))
 
@@ -86,7 +86,7 @@ def run_in_parts(make, parts, run):
         part.withColumn("fetch_date", F.to_date("fetched_at")).write.mode("append").parquet(f"{run}/landing")
         job = make(run)
         job.start(f"{run}/landing")
-    job.handle(parts[0], 0)  # a batch that is run again
+    job.handle(job.changes(parts[0]), 0)  # a batch that is run again
     return job
 
 
