@@ -40,16 +40,18 @@ CLASSES = (
 )
 PART = re.compile(r"[A-Za-z0-9+]{%d,}" % WINDOW)  # a value without the name before it
 LETTERS = re.compile(r"[A-Za-z_=/-]+")
-# Words have at most four consonants in a row, and capitals only at the start of a word or throughout.
-CONSONANT = "(?:sch|ch|ck|ph|sh|th|[b-df-hj-np-tv-xz])"
-SPOKEN = re.compile(rf"(?:{CONSONANT}{{0,4}}[aeiouy]+)+{CONSONANT}{{0,4}}", re.I)
+# Words have a vowel and at most four consonants in a row, and capitals only at the start of a word or throughout.
+DIGRAPHS = re.compile("sch|ch|ck|ph|sh|th")  # each counts as one consonant
+VOWEL, CLUSTER = re.compile("[aeiouy]"), re.compile("[b-df-hj-np-tv-xz]{5}")
 CASED = re.compile(r"[A-Z]+|[A-Z]*[a-z]+(?:[A-Z]+[a-z]{2,})*[A-Z]{0,4}")
 SHORT = 5  # letters of abbreviations in paths
-ALLOWED = (
-    re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),  # UUID
-    re.compile(r"\d{4}-\d\d-\d\d[T_-].*"),  # time stamp
-    re.compile(r"(sha\d+|md5)-.*"),  # integrity checksum
-)
+# Parts that look random or hide what follows, but are public: UUIDs, time stamps and integrity checksums.
+PUBLIC = re.compile(r"(?<![A-Za-z0-9])(?:%s)(?![A-Za-z0-9])" % "|".join((
+    r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
+    r"\d{4}-\d\d-\d\d(?:[T_-]\d\d[_-]?\d\d(?:[_-]?\d\d)?Z?)?",
+    r"md5-(?:[0-9a-f]{32}|[A-Za-z0-9+/]{22}==)", r"sha1-(?:[0-9a-f]{40}|[A-Za-z0-9+/]{27}=)",
+    r"sha256-(?:[0-9a-f]{64}|[A-Za-z0-9+/]{43}=)", r"sha384-(?:[0-9a-f]{96}|[A-Za-z0-9+/]{64})",
+    r"sha512-(?:[0-9a-f]{128}|[A-Za-z0-9+/]{86}==)")))
 SPAN_COLUMNS = T.StructType([T.StructField("secrets", T.ArrayType(T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()),
     T.StructField("end", T.LongType())])))])
@@ -80,21 +82,31 @@ def random_parts(text: str, window: int, bits: float) -> Iterator[tuple[int, int
         yield start, end
 
 
+def is_spoken(word: str) -> bool:
+    plain = DIGRAPHS.sub("h", word.lower())
+    return bool(VOWEL.search(plain)) and not CLUSTER.search(plain)
+
+
 def is_words(text: str) -> bool:
     """Whether a string is made of words only, as identifiers and paths are."""
     return bool(LETTERS.fullmatch(text)) and all(
-        len(w) <= SHORT or CASED.fullmatch(w) and SPOKEN.fullmatch(w) for w in re.split("[_=/-]+", text))
+        len(w) <= SHORT or CASED.fullmatch(w) and is_spoken(w) for w in re.split("[_=/-]+", text))
 
 
 def random_spans(text: str) -> Iterator[tuple[int, int]]:
-    """Random stretches of a candidate, judged as a whole and by its parts, each by its own character class."""
-    if any(p.fullmatch(text) for p in ALLOWED):
-        return
-    parts = [(0, text), *((m.start(), m[0]) for m in PART.finditer(text) if m[0] != text)]
-    for at, part in parts:
-        bits = next(b for pattern, b in CLASSES if pattern.fullmatch(part))
-        if bits < math.inf and not is_words(part):
-            yield from ((at + a, at + b) for a, b in random_parts(part, WINDOW, bits))
+    """Random stretches of a candidate, judged as a whole and by its parts, each by its own character class.
+
+    Public parts are cut out first, and what stands before and after them is judged by itself.
+    """
+    at = 0
+    for start, end in [*(m.span() for m in PUBLIC.finditer(text)), (len(text), len(text))]:
+        rest = text[at:start]
+        for a, part in [(0, rest), *((m.start(), m[0]) for m in PART.finditer(rest) if m[0] != rest)]:
+            if len(part) >= WINDOW:
+                bits = next(b for pattern, b in CLASSES if pattern.fullmatch(part))
+                if bits < math.inf and not is_words(part):
+                    yield from ((at + a + x, at + a + y) for x, y in random_parts(part, WINDOW, bits))
+        at = end
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
