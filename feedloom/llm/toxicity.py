@@ -32,7 +32,6 @@ LOOKALIKES = dict(zip(
     "oieastas" "i" "abeijkmhopctyxs" "abeiknoptux" "oii"))
 EXCEPTIONS = ("trash can", "trash bag", "clown fish", "stupid question")
 SAMPLE = 20_000  # labelled documents to learn from, at most
-ENTRIES = 20_000  # lexicon candidates compared with clean documents, at most
 BEGINNINGS = range(4, 9)  # lengths of word beginnings that may become entries
 MIN_TOXIC = 5  # toxic documents an entry must occur in
 MIN_WEIGHT = 3.0  # log of how much more frequent it must be there
@@ -96,14 +95,18 @@ class Lexicon:
         automaton, folded = self.build(), fold(text)
         if automaton is None:
             return 0.0
-        total, excused, found = 0.0, [], []
+        excused, found = [], []
         for end, (size, weight) in automaton.iter(folded):
             if weight:
                 found.append((end - size + 1, weight))
             else:
                 excused.append((end - size + 1, end))
-        for start, weight in found:
-            if not any(a <= start < b for a, b in excused):
+        total, until, phrases = 0.0, -1, iter(sorted(excused))
+        phrase = next(phrases, None)
+        for start, weight in sorted(found):
+            while phrase and phrase[0] <= start:
+                until, phrase = max(until, phrase[1]), next(phrases, None)
+            if start >= until:
                 total += weight
         return total / math.log2(2 + folded.count(" ")) if total else 0.0
 
@@ -114,30 +117,34 @@ class Lexicon:
         return self.__dict__ | {"automaton": None}
 
 
-def entry_counts(texts: DataFrame, wanted: list[str] | None = None) -> DataFrame:
-    """Documents that each entry occurs in, counted inside partitions first; only ``wanted`` ones if given."""
+def entry_counts(texts: DataFrame) -> DataFrame:
+    """Documents that each entry occurs in, counted inside partitions first."""
     schema = T.StructType([T.StructField("entry", T.StringType()), T.StructField("n", T.LongType())])
-    chosen = None if wanted is None else frozenset(wanted)
 
     def run(batches):
         counts: Counter[str] = Counter()
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                found = entries_of(fold(text))
-                counts.update(found if chosen is None else found & chosen)
+                counts.update(entries_of(fold(text)))
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=schema.names)
 
     return texts.select("text").mapInArrow(run, schema).groupBy("entry").agg(F.sum("n").alias("n"))
 
 
-def select_entries(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean: int) -> dict[str, float]:
-    """Entries with their log odds, leaving out those that a shorter entry already covers."""
+def weights_of(toxic: DataFrame, clean: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
+    """Log odds of every entry that is frequent enough in toxic documents and rare enough in clean ones."""
+    odds = F.log((F.col("n") + 0.5) / (n_toxic + 1)) - F.log((F.coalesce("m", F.lit(0)) + 0.5) / (n_clean + 1))
+    return (toxic.where(F.col("n") >= MIN_TOXIC).join(clean.withColumnRenamed("n", "m"), "entry", "left")
+            .select("entry", odds.alias("weight")).where(F.col("weight") >= MIN_WEIGHT))
+
+
+def shortest(weights: dict[str, float]) -> dict[str, float]:
+    """Entries without those that a shorter entry already covers."""
     kept: dict[str, float] = {}
-    for entry in sorted(toxic, key=lambda e: (len(e), e)):
-        weight = math.log((toxic[entry] + 0.5) / (n_toxic + 1)) - math.log((clean.get(entry, 0) + 0.5) / (n_clean + 1))
-        if weight >= MIN_WEIGHT and not any(entry[:n] in kept for n in range(2, len(entry))):
-            kept[entry] = weight
+    for entry in sorted(weights, key=lambda e: (len(e), e)):
+        if not any(entry[:n] in kept for n in range(2, len(entry))):
+            kept[entry] = weights[entry]
     return kept
 
 
@@ -159,10 +166,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Lexicon:
     n_toxic, n_clean = sizes.get(True, 0), sizes.get(False, 0)
     if not n_toxic or not n_clean:
         return Lexicon({})
-    toxic = dict(entry_counts(marked.where("toxic")).where(F.col("n") >= MIN_TOXIC)
-                 .orderBy(F.desc("n"), "entry").limit(ENTRIES).collect())
-    clean = dict(entry_counts(marked.where("not toxic"), list(toxic)).collect())
-    lexicon = Lexicon(select_entries(toxic, clean, n_toxic, n_clean))
+    found = weights_of(entry_counts(marked.where("toxic")), entry_counts(marked.where("not toxic")), n_toxic, n_clean)
+    lexicon = Lexicon(shortest(dict(found.collect())))
     outputs = T.StructType([T.StructField("amount", T.DoubleType())])
     amounts = append_columns(marked, "text", outputs, lambda: lambda texts: [[lexicon.amount(t) for t in texts]])
     lexicon.threshold = best_threshold(amounts.select("amount", "toxic").collect())
