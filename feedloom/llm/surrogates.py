@@ -22,7 +22,8 @@ from feedloom.session import new_run_dir
 from feedloom.sinks.tables import stage
 from feedloom.sources.tables import read_table
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# Java's regex engine calls itself for each repeat of a group, so groups repeat a few times only, or possessively.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 # What may stand between the digits of an international number, and the codes that it starts with.
 GAP = r"(?: ?\(|\)[ -]?|[ ./\u00a0\u202f-])?"
@@ -52,10 +53,10 @@ TITLES = {
     "m": r"Mr\.?|Sir|Herrn?|Hr\.|M\.|Monsieur|Señor|Sr\.|Don|г-н|[гГ]осподин",
     "n": r"Mx\.?|Dr\.?|Doctor|Doktor|Docteur|Prof\.?|Professor|Professeur|Profesora?|Rev\.?",
 }
-TITLED = r"(?:(?:%s) )+" % "|".join(TITLES.values())
-WORD = r"(?:\p{Lu}\p{L}?['’])?\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)*"
+TITLED = r"(?:(?:%s) ){1,6}" % "|".join(TITLES.values())
+WORD = r"(?:\p{Lu}\p{L}?['’])?\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)*+"
 # Initials and particles, which stay as they are.
-SMALL = r"(?:\p{Lu}\. ?|\p{Lu} )*(?:(?:von|van|vom|zu|zur|de|der|den|del|della|di|da|dos|la|las|los|le|du) )*"
+SMALL = r"(?:\p{Lu}\. ?|\p{Lu} ){0,6}(?:(?:von|van|vom|zu|zur|de|der|den|del|della|di|da|dos|la|las|los|le|du) ){0,4}"
 # The first letters of all titles come first, as nearly every position fails there.
 NAME = rf"(?=[MFSHLDPRгГ])(?<!\p{{L}}){TITLED}{SMALL}{WORD}(?: {SMALL}{WORD}){{0,2}}"
 
@@ -87,13 +88,13 @@ def kind_of(mention: Column) -> Column:
 
 
 def people_in(text: Column) -> Column:
-    """Gender and words of each titled name."""
+    """Gender and words of each titled name, once however often it occurs."""
     def person(name: Column) -> Column:
         title = F.regexp_extract(name, f"^{TITLED}", 0)
         gender = F.when(title.rlike(rf"(?<!\S)(?:{TITLES['f']}) "), "f").when(title.rlike(rf"(?<!\S)(?:{TITLES['m']}) "), "m")
         words = F.regexp_extract_all(F.substring(name, F.length(title) + 1, F.length(name)), F.lit(WORD), F.lit(0))
         return F.struct(gender.alias("gender"), words.alias("words"))
-    return F.transform(F.regexp_extract_all(text, F.lit(NAME), F.lit(0)), person)
+    return F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(NAME), F.lit(0))), person)
 
 
 def spellings(names: Column) -> Column:
