@@ -20,6 +20,8 @@ stored files are read.  So ``downloads`` must be a table read from Parquet.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +45,9 @@ FAILURE_SCHEMA = T.StructType([
 ])
 
 
+ADDRESSES = 500_000  # addresses of files broadcast at once, some 100 bytes each
+
+
 def _latest_request() -> Column:
     return F.struct(F.col("requested_at").alias("a"), F.col("request_id").alias("b"))
 
@@ -112,15 +117,35 @@ def object_outcomes(resolved: DataFrame, addresses: DataFrame) -> DataFrame:
     return linked.unionByName(resolved.where("href is null"), allowMissingColumns=True)
 
 
-def stored_objects(outcomes: DataFrame, downloads: DataFrame) -> DataFrame:
-    """The files of successful outcomes; every stored byte is read here, and only here."""
-    ok = outcomes.where("link_status = 200 and href is not null and download_status = 200")
+def stored_objects(outcomes: DataFrame, downloads: DataFrame, at_once: int = ADDRESSES) -> DataFrame:
+    """The files of successful outcomes; every stored byte is read here, and only here.
+
+    The bytes stay where they are read: the addresses come to them, by broadcast and in
+    lots of whole files of the log with at most ``at_once`` addresses each, so
+    that a lot's size is bounded however much there is to store.  A lot reads its own files only.
+    """
+    ok = outcomes.where("link_status = 200 and href is not null and download_status = 200").select("path", "file", "row")
+    # A file with very many wanted rows is dealt with in ranges of rows.
+    part = F.floor(F.col("row") / at_once).alias("part")
+    sizes = ok.groupBy("file", part).agg(F.count("*").alias("n")).orderBy("file", "part")
+    lots: list[list] = []
+    size = at_once
+    for r in sizes.toLocalIterator():
+        if size + r.n > at_once:
+            lots.append([])
+            size = 0
+        lots[-1].append((r.file, r.part))
+        size += r.n
     content = F.coalesce(F.col("content"), F.lit(bytearray()).cast("binary"))
-    return (ok.select("path", "file", "row")
-            .join(downloads.select("content", *_address()), ["file", "row"])
-            .select("path", content.alias("content"),
-                    F.octet_length(content).cast("bigint").alias("length"),
-                    F.sha2(content, 256).alias("sha256")))
+    found = []
+    for lot in lots or [[]]:
+        files = sorted({file for file, _ in lot})
+        ranges = ok.sparkSession.createDataFrame(lot, "file string, part long")
+        wanted = ok.withColumn("part", part).join(F.broadcast(ranges), ["file", "part"], "left_semi").select("path", "file", "row")
+        bodies = downloads.where(F.col("_metadata.file_path").isin(files) & (F.col("http_status") == 200)).select("content", *_address())
+        found.append(bodies.join(F.broadcast(wanted), ["file", "row"]).select(
+            "path", content.alias("content"), F.octet_length(content).cast("bigint").alias("length"), F.sha2(content, 256).alias("sha256")))
+    return reduce(DataFrame.unionByName, found)
 
 
 def failed_objects(outcomes: DataFrame) -> DataFrame:
