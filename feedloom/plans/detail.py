@@ -119,4 +119,4 @@ def cursor_from_epoch(spark: SparkSession, folder: str) -> DataFrame:
 def offset_page_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Per offset-feed run: where following its offsets from zero ends, and why."""
     staging = f"{new_run_dir(spark, 'offset_page_plan')}/walk"
-    return walk_runs(spark, _pages(spark, folder), staging)
+    return walk_runs(spark, _pages(spark, folder, "id"), staging)

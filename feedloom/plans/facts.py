@@ -33,6 +33,7 @@ from feedloom.functions.text import first_breach, longer_than, to_bigint
 from feedloom.operators.conflicts import key_conflicts
 from feedloom.operators.cursors import fact_cursors, since
 from feedloom.operators.params import param_value
+from feedloom.plans.landing import OFFSET, in_scope, landed_pages
 from feedloom.session import new_run_dir
 from feedloom.sinks.keyed import KeyedTable
 from feedloom.sinks.tables import ParquetTable, stage
@@ -231,15 +232,21 @@ def answer_facts(spark: SparkSession, folder: str) -> DataFrame:
     return load.run(landed.detail_pages)
 
 
-def answer_facts_for_survey(spark: SparkSession, folder: str, survey_id: int | None = None) -> DataFrame:
-    """Load one survey and leave the others alone; by default the one with the most landed pages."""
+def answer_facts_for_survey(spark: SparkSession, folder: str, survey_id: int | None = None,
+                            landing: str | None = None) -> DataFrame:
+    """Load one survey and leave the others alone; by default the one with the most landed pages.
+
+    With ``landing``, the folder that ``land_pages`` wrote, only that survey's folders are read.
+    """
     landed, load = _job(spark, folder, "answer_facts_for_survey")
-    pages = landed.detail_pages
+    pages = landed_pages(spark, landing, OFFSET) if landing else landed.detail_pages
     if survey_id is None:
         most = (pages.where("survey_id is not null").groupBy("survey_id").count()
                 .orderBy(F.desc("count"), "survey_id").first())
-        survey_id = most.survey_id if most else None
-    return load.run(pages.where(F.col("survey_id") == F.lit(survey_id).cast("bigint")))
+        if most is None:
+            return load.run(pages.limit(0))
+        survey_id = most.survey_id
+    return load.run(in_scope(pages, [survey_id]))
 
 
 def answer_facts_joined(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,8 @@ rows are landed: request options and credentials never reach them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +18,7 @@ from pyspark.sql import types as T
 from feedloom.functions.times import utc_date
 from feedloom.session import new_run_dir
 from feedloom.sources.numbered_feed import RAW_PAGE_SCHEMA, parse_pages
-from feedloom.sources.offset_feed import RAW_DETAIL_SCHEMA
+from feedloom.sources.offset_feed import RAW_DETAIL_SCHEMA, page_schema
 from feedloom.sources.tables import Landed
 
 NUMBERED = "numbered"
@@ -43,6 +45,32 @@ def land(pages: DataFrame, root: str, feed: str) -> None:
      .write.mode("append").partitionBy(*PARTITIONS).parquet(f"{root}/{feed}"))
 
 
+def in_scope(pages: DataFrame, surveys: Sequence[int] = (), start: str | None = None, end: str | None = None) -> DataFrame:
+    """Pages of ``surveys`` (all if none are named) fetched from ``start`` until before ``end``.
+
+    On landed pages, survey and fetch date are folders, and those outside are not even listed as input.
+    """
+    fetched, landed = F.col("fetched_at"), "fetch_date" in pages.columns
+    if surveys:
+        pages = pages.where(F.col("survey_id").isin(*surveys))
+    if start is not None:
+        first = F.to_timestamp(F.lit(start))
+        pages = pages.where((fetched >= first) & (F.col("fetch_date") >= utc_date(first) if landed else F.lit(True)))
+    if end is not None:
+        last = F.to_timestamp(F.lit(end))
+        pages = pages.where((fetched < last) & (F.col("fetch_date") <= utc_date(last) if landed else F.lit(True)))
+    return pages
+
+
+def landed_pages(spark: SparkSession, root: str, feed: str, schema: T.StructType | None = None) -> DataFrame:
+    """All pages of a feed landed below ``root``, or the part of their fields that ``schema`` names.
+
+    Narrow them with :func:`in_scope`.
+    """
+    whole = {NUMBERED: RAW_PAGE_SCHEMA, OFFSET: RAW_DETAIL_SCHEMA}[feed]
+    return spark.read.schema(landed_schema(schema or whole)).parquet(f"{root}/{feed}")
+
+
 def landing_summary(numbered: DataFrame, offset: DataFrame) -> DataFrame:
     """One row per landed page: feed, fetch, survey, UTC fetch date, records and body bytes."""
     n = parse_pages(numbered).select(
@@ -62,9 +90,7 @@ def land_feeds(spark: SparkSession, numbered: DataFrame, offset: DataFrame, root
     """Land both feeds under ``root`` and return the summary of what was landed."""
     land(numbered, root, NUMBERED)
     land(offset, root, OFFSET)
-    n = spark.read.schema(landed_schema(RAW_PAGE_SCHEMA)).parquet(f"{root}/{NUMBERED}")
-    o = spark.read.schema(landed_schema(RAW_DETAIL_SCHEMA)).parquet(f"{root}/{OFFSET}")
-    return landing_summary(n, o)
+    return landing_summary(landed_pages(spark, root, NUMBERED), landed_pages(spark, root, OFFSET, page_schema("id")))
 
 
 def land_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,6 +29,7 @@ from feedloom.functions.text import first_breach, is_integer_text, longer_than,
 from feedloom.functions.times import MOSCOW_SHIFT_HOURS, shift_hours, wall_time
 from feedloom.operators.cursors import rating_cursors, since
 from feedloom.operators.latest import join_null_safe, latest_copy
+from feedloom.plans.landing import NUMBERED, in_scope, landed_pages
 from feedloom.session import new_run_dir
 from feedloom.sinks.keyed import KeyedTable
 from feedloom.sinks.tables import ParquetTable, stage
@@ -272,18 +273,16 @@ def rating_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_load_by_run_window(spark: SparkSession, folder: str, start: str = "2025-12-01T00:00:00Z",
-                              end: str = "2026-01-01T00:00:00Z", surveys: tuple[int, ...] = ()) -> DataFrame:
+                              end: str = "2026-01-01T00:00:00Z", surveys: tuple[int, ...] = (),
+                              landing: str | None = None) -> DataFrame:
     """Re-apply a failed run: load pages fetched from ``start`` until before ``end``, of ``surveys`` or all.
 
     The cursor is left out, as later runs may have moved it past the failed one.
+    With ``landing``, the folder that ``land_pages`` wrote, only the folders of those days and surveys are read.
     """
     landed, load = _run_tables(spark, folder, "rating_load_by_run_window")
-    fetched = F.col("fetched_at")
-    pages = landed.rating_pages.where(
-        (fetched >= F.to_timestamp(F.lit(start))) & (fetched < F.to_timestamp(F.lit(end))))
-    if surveys:
-        pages = pages.where(F.col("survey_id").isin(*surveys))
-    return load.run(pages, cursor=False)
+    pages = landed_pages(spark, landing, NUMBERED) if landing else landed.rating_pages
+    return load.run(in_scope(pages, surveys, start, end), cursor=False)
 
 
 def rating_backfill(spark: SparkSession, folder: str) -> DataFrame:
