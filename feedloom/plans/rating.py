@@ -32,6 +32,7 @@ from feedloom.operators.latest import join_null_safe, latest_copy
 from feedloom.plans.landing import NUMBERED, in_scope, landed_pages
 from feedloom.session import new_run_dir
 from feedloom.sinks.keyed import KeyedTable
+from feedloom.sinks.logged import LoggedTable
 from feedloom.sinks.tables import ParquetTable, stage
 from feedloom.sources.numbered_feed import outcome_quarantine, page_outcomes, records, with_answers
 from feedloom.sources.tables import Landed
@@ -193,9 +194,12 @@ def rating_reshape(pages: DataFrame, hours: int = MOSCOW_SHIFT_HOURS) -> DataFra
 
 
 class RatingLoad:
-    """One rating load against a target table, with its reject and quarantine tables."""
+    """One rating load against a target table, with its reject and quarantine tables.
 
-    def __init__(self, spark: SparkSession, target: ParquetTable, rejects: ParquetTable,
+    A ``LoggedTable`` target keeps the latest time of each survey, so the cursors cost no scan of it.
+    """
+
+    def __init__(self, spark: SparkSession, target: LoggedTable | ParquetTable, rejects: ParquetTable,
                  quarantine: ParquetTable, staging: str, hours: int = MOSCOW_SHIFT_HOURS,
                  dedupe: bool = True):
         self.spark = spark
@@ -223,7 +227,8 @@ class RatingLoad:
         loaded = self.target.read(self.spark) if incremental else None
         outcomes = load_outcomes(pages)
         if incremental and cursor:
-            outcomes = after_cursor(outcomes, rating_cursors(loaded, self.hours))
+            latest = self.target.latest_values() if isinstance(self.target, LoggedTable) else loaded
+            outcomes = after_cursor(outcomes, rating_cursors(latest, self.hours))
         outcomes = stage(self.spark, outcomes, f"{self.staging}/pages-{self._runs}")
         self.quarantine.append(outcome_quarantine(outcomes))
         cands = stage(self.spark, candidates_from(outcome_completed(outcomes), loaded, self.hours, self.dedupe),
@@ -304,6 +309,7 @@ def rating_target_repair(spark: SparkSession, folder: str) -> DataFrame:
 def rating_load_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Load the same pages twice; returns what the second run appends (always nothing)."""
     landed, load = _run_tables(spark, folder, "rating_load_rerun")
+    load.target = LoggedTable(spark, load.target.path, TARGET_SCHEMA, load.target.base, latest=("survey_id", "mscw_dttm"))
     load.run(landed.rating_pages)
     return load.run(landed.rating_pages)
 

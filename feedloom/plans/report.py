@@ -31,6 +31,8 @@ from feedloom.operators.cursors import since
 from feedloom.operators.latest import latest_copy
 from feedloom.operators.numbering import number_rows
 from feedloom.session import new_run_dir
+from feedloom.sinks.commits import ATTEMPTS, CommitConflict
+from feedloom.sinks.logged import LoggedTable
 from feedloom.sinks.tables import ParquetTable, stage
 from feedloom.sources.numbered_feed import records, with_answers
 from feedloom.sources.tables import Landed
@@ -172,9 +174,13 @@ def header_rows(surveys: DataFrame) -> DataFrame:
 
 
 class ReportAppend:
-    """One append of new negative ratings to report sheets stored as a table."""
+    """One append of new negative ratings to report sheets stored as a table.
 
-    def __init__(self, spark: SparkSession, sheets: ParquetTable, staging: str,
+    On a ``LoggedTable``, appends at the same time give each row its own number: one
+    that was overtaken is worked out again.  Other tables take one append at a time.
+    """
+
+    def __init__(self, spark: SparkSession, sheets: LoggedTable | ParquetTable, staging: str,
                  load_date: dt.date = DEFAULT_LOAD_DATE, dedupe: bool = True):
         self.spark = spark
         self.sheets = sheets
@@ -183,22 +189,33 @@ class ReportAppend:
         self.dedupe = dedupe
         self._runs = 0
 
-    def run(self, pages: DataFrame) -> DataFrame:
-        """Append new rows below each sheet's rows; returns them (frozen)."""
+    def new_rows(self, pages: DataFrame, current: DataFrame) -> DataFrame:
+        """New rows below those of the sheets as they stand (frozen)."""
         self._runs += 1
-        current = self.sheets.read(self.spark)
         rows = report_rows(self.spark, pages, current,
                            f"{self.staging}/numbering-{self._runs}", self.load_date,
                            self.dedupe)
-        rows = stage(self.spark, rows, f"{self.staging}/rows-{self._runs}")
-        self.sheets.append(as_sheet_rows(rows, current))
-        return rows
+        return stage(self.spark, rows, f"{self.staging}/rows-{self._runs}")
+
+    def run(self, pages: DataFrame) -> DataFrame:
+        """Append new rows below each sheet's rows; returns them (frozen)."""
+        if not isinstance(self.sheets, LoggedTable):
+            current = self.sheets.read(self.spark)
+            rows = self.new_rows(pages, current)
+            self.sheets.append(as_sheet_rows(rows, current))
+            return rows
+        for _ in range(ATTEMPTS):
+            version, current = self.sheets.snapshot()
+            rows = self.new_rows(pages, current)
+            if self.sheets.append_after(version, as_sheet_rows(rows, current)):
+                return rows
+        raise CommitConflict(self.sheets.path)
 
 
 def _append_job(spark: SparkSession, folder: str, name: str, load_date: dt.date):
     run = new_run_dir(spark, name)
     landed = Landed(spark, folder)
-    sheets = ParquetTable(f"{run}/report_sheets", SHEET_SCHEMA, base=[landed.path("report_rows")])
+    sheets = LoggedTable(spark, f"{run}/report_sheets", SHEET_SCHEMA, base=[landed.path("report_rows")])
     return landed, ReportAppend(spark, sheets, f"{run}/staging", load_date)
 
 
