@@ -38,7 +38,7 @@ TOP = 2000  # phrases reported per language
 SAMPLED, RUN = 16, 64  # one run of words in so many is in the sample; words in a run
 SEEN = 2  # occurrences in the sample that propose a phrase
 TABLE_BITS = 26
-HELD = 8 << 20  # hashes that a task holds before it counts them
+HELD = 4 << 20  # hashes that a task holds before it counts them
 
 LETTER, BLANK, BREAK = 0, 1, 2
 KINDS = bytes(BLANK if c in b" \t" else BREAK if c in b".,;:!?\n\v\f\r" else LETTER for c in range(256))
