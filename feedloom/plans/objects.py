@@ -130,7 +130,7 @@ def stored_objects(outcomes: DataFrame, downloads: DataFrame, at_once: int = ADD
     sizes = ok.groupBy("file", part).agg(F.count("*").alias("n")).orderBy("file", "part")
     lots: list[list] = []
     size = at_once
-    for r in sizes.toLocalIterator():
+    for r in sizes.collect():  # a row for each file of the log, as in Spark's own list of them
         if size + r.n > at_once:
             lots.append([])
             size = 0
