@@ -3,9 +3,9 @@
 Simple rules look at each document's counts.  Each rule votes for or against
 it, or abstains.  Expectation-maximisation estimates how often each rule is
 right on good and on bad documents from how the rules agree over the whole
-corpus, without labels; a
-document is kept when its posterior probability of being good is at least one
-half.  Two base limits (very short, or mostly repeated) reject it outright.
+corpus, without labels.  A document is kept when its posterior probability of
+being good is at least one half, so a vote against counts for little where the
+rule that cast it often fails good documents.  Two base limits (very short, or mostly repeated) reject it outright.
 
 Texts are read once, by built-in functions only.  The estimate needs no more
 than the number of documents per combination of votes: at most 3 to the power
@@ -31,7 +31,8 @@ MIN_WORDS = 20
 MAX_REPEATED = 30  # per cent of the words
 
 # Each rule: name, measure, votes against outside these limits, votes for inside these.
-# Measures that rise together share a rule, as votes are taken to be independent.
+# The estimate learns from rules that fail together, so each kind of junk should break more than
+# one: signs and shouted lines both leave few letters.
 RULES = (
     ("symbols", "try_divide(n_symbols, n_words)", (0.0, 0.1), (0.0, 0.02)),
     ("word_length", "try_divide(word_chars, n_words)", (2.5, 12.0), (3.5, 6.5)),
@@ -39,13 +40,13 @@ RULES = (
      (0.0, 0.5), (0.0, 0.34)),
     ("shouting", "try_divide(greatest(n_upper_runs, n_exclaims), n_words)", (0.0, 0.3), (0.0, 0.1)),
     ("sentence_ends", "try_divide(n_stops, n_words)", (0.0, 1.0), (0.02, 0.5)),
+    ("letters", "try_divide(n_letters, text_chars)", (0.7, 1.0), (0.75, 1.0)),
 )
-# Share of a rule's votes that are in favour, for good and for bad documents: the
-# start values, and the range that estimates stay in.  A rule sees one kind of
-# fault, so it may pass most bad documents, yet hardly ever rejects a good one.
-FOR_GOOD, FOR_GOOD_RANGE = 0.998, (0.995, 0.9995)
-FOR_BAD, FOR_BAD_RANGE = 0.6, (0.05, 0.7)
-ITERATIONS = 50
+# Start of the estimate: the share of a rule's votes in favour, for good and for bad documents.
+# It also counts as PRIOR_VOTES votes, so that a rule that never failed is not taken for infallible.
+FOR_GOOD, FOR_BAD, PRIOR_VOTES = 0.95, 0.5, 2.0
+START_SHARE = 0.8  # of good documents
+ITERATIONS = 200
 
 
 def count_of(text: Column, characters: str) -> Column:
@@ -93,6 +94,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_symbols": count_of(whole, SYMBOLS),
         "n_lines": F.size("lines").cast("long"),
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
+        "text_chars": F.length(whole).cast("long"),
+        "n_letters": F.length(F.regexp_replace(whole, r"[^\p{L}\p{M}]+", "")).cast("long"),
         "n_upper_runs": F.regexp_count(whole, F.lit(r"\p{Lu}{2,}")).cast("long"),
         "n_exclaims": count_of(whole, "!"),
         "n_stops": count_of(whole, "."),
@@ -111,7 +114,7 @@ def estimate(patterns: Sequence[tuple[tuple[int, ...], int]]) -> tuple[float, li
     ``patterns`` holds (votes, documents) pairs.  A rule that never votes keeps
     its start values.
     """
-    share, rates = 0.8, [(FOR_GOOD, FOR_BAD)] * len(RULES)
+    share, rates = START_SHARE, [(FOR_GOOD, FOR_BAD)] * len(RULES)
     for _ in range(ITERATIONS):
         good = total = 0.0
         cast = [[0.0, 0.0, 0.0, 0.0] for _ in RULES]  # for and all, among good; the same among bad
@@ -124,15 +127,13 @@ def estimate(patterns: Sequence[tuple[tuple[int, ...], int]]) -> tuple[float, li
                     c[1] += n * p
                     c[2] += n * (1 - p) * (v > 0)
                     c[3] += n * (1 - p)
-        if total:
-            share = min(max(good / total, 0.1), 0.9)
-        rates = [(bounded(a, b, FOR_GOOD, FOR_GOOD_RANGE), bounded(c, d, FOR_BAD, FOR_BAD_RANGE))
-                 for a, b, c, d in cast]
+        share = smoothed(good, total, START_SHARE)
+        rates = [(smoothed(a, b, FOR_GOOD), smoothed(c, d, FOR_BAD)) for a, b, c, d in cast]
     return share, rates
 
 
-def bounded(part: float, whole: float, default: float, limits: tuple[float, float]) -> float:
-    return min(max(part / whole, limits[0]), limits[1]) if whole > 0 else default
+def smoothed(part: float, whole: float, start: float) -> float:
+    return (part + PRIOR_VOTES * start) / (whole + PRIOR_VOTES)
 
 
 def log_odds(share: float, rates: Sequence[tuple[float, float]], votes: Sequence):
@@ -148,12 +149,15 @@ def log_odds(share: float, rates: Sequence[tuple[float, float]], votes: Sequence
 def judge(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add counts, votes, ``quality`` (posterior, 0 to 1), ``base_failed`` and ``kept`` in place of ``text``.
 
-    Every row is returned, repeated rows and null keys included.  Columns of
-    ``docs`` named like one that is added are replaced.
+    Every row is returned, repeated rows and null keys included, with all other
+    columns of ``docs``; only those named like one that is added are replaced.
     """
     spark = docs.sparkSession
     names = [f"vote_{name}" for name, *_ in RULES]
-    measured = measure(docs, text).withColumns(
+    # Numbered names cannot clash with those of the counts on the way.
+    others = {f"_column_{i}": c for i, c in enumerate(c for c in docs.columns if c != text)}
+    numbered = docs.select(F.col(text).alias("text"), *[F.col(f"`{c}`").alias(name) for name, c in others.items()])
+    measured = measure(numbered).withColumns(
         {name: vote(*rule[1:]) for name, rule in zip(names, RULES)})
     measured = stage(spark, measured, f"{new_run_dir(spark, 'quality')}/measured")
     patterns = [(tuple(r[:-1]), r[-1]) for r in measured.groupBy(*names).count().collect()]
@@ -161,9 +165,11 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     odds = log_odds(share, rates, [F.col(n) for n in names])
-    return (measured.withColumn("quality", 1 / (1 + F.exp(-odds)))
-            .withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5)))
+    judged = (measured.withColumn("quality", 1 / (1 + F.exp(-odds)))
+              .withColumn("base_failed", failed)
+              .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5)))
+    added = [c for c in judged.columns if c not in others]
+    return judged.select(*[F.col(name).alias(c) for name, c in others.items() if c not in added], *added)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
