@@ -190,6 +190,10 @@ class FactLoad:
 
     def run(self, pages: DataFrame, incremental: bool = True) -> DataFrame:
         """Load ``pages``; returns the appended rows (frozen, read from staging)."""
+        return accepted(self.load(pages, incremental))
+
+    def load(self, pages: DataFrame, incremental: bool = True) -> DataFrame:
+        """Load ``pages``; returns all candidate rows (frozen), those set aside with their ``reason``."""
         self._runs += 1
         cands = stage(self.spark, self.candidates(pages, incremental),
                       f"{self.staging}/candidates-{self._runs}")
@@ -199,7 +203,7 @@ class FactLoad:
             self.target.append(rows)
         else:
             self.target.replace(rows)
-        return rows
+        return cands
 
 
 def refresh_facts(pages: DataFrame, target: KeyedTable, rejects: ParquetTable, staging: str) -> None:

@@ -20,8 +20,9 @@ latest AS (
 )"""
 
 
-def _param(name: str) -> str:
-    return (f"list_filter(params, lambda p: lower(p.name) = '{name}' AND p.value IS NOT NULL)"
+def param_sql(name: str, params: str = "params") -> str:
+    """The first value of a response's parameter ``name``."""
+    return (f"list_filter({params}, lambda p: lower(p.name) = '{name}' AND p.value IS NOT NULL)"
             f"[1].value")
 
 
@@ -47,7 +48,7 @@ resp AS (
 ),{kept}
 headed AS (
     SELECT id, survey_id, start_date, finish_date, status,
-           {_param('ownerid')} AS ownerid_text, {_param('ticket')} AS ticket_value, answer
+           {param_sql('ownerid')} AS ownerid_text, {param_sql('ticket')} AS ticket_value, answer
     FROM kept
 ),
 questions AS (
@@ -94,6 +95,10 @@ SELECT id, survey_id, start_date, finish_date, status,
        question_name, answer_text, option_name
 FROM candidates WHERE reason IS NULL"""
 
+# Every row a load considers, with the reason if the target cannot take it.
+NEW_FACT_CANDIDATES_SQL = _facts(True) + """
+SELECT * FROM candidates"""
+
 # New responses' facts that a load appends.
 ANSWER_FACTS_SQL = _facts(True) + _ACCEPTED
 

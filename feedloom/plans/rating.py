@@ -212,7 +212,11 @@ class RatingLoad:
         self._runs = 0
 
     def run(self, pages: DataFrame, incremental: bool = True, cursor: bool = True) -> DataFrame:
-        """Load ``pages``; returns the appended rows (frozen, read from staging).
+        """Load ``pages``; returns the appended rows (frozen, read from staging)."""
+        return accepted(self.load(pages, incremental, cursor))
+
+    def load(self, pages: DataFrame, incremental: bool = True, cursor: bool = True) -> DataFrame:
+        """Load ``pages``; returns all candidates (frozen), those set aside with their ``reason``.
 
         Without ``cursor`` old records load too, and only ids in the target are
         skipped.
@@ -239,7 +243,7 @@ class RatingLoad:
             self.target.append(rows)
         else:
             self.target.replace(rows)
-        return rows
+        return cands
 
 
 def repair_ratings(pages: DataFrame, target: KeyedTable, rejects: ParquetTable, quarantine: ParquetTable,

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.functions.times import epoch_to_wall
 from feedloom.operators.latest import join_null_safe
 from feedloom.plans.report import NEGATIVE_ANSWER
+from feedloom.sources.offset_feed import QUESTION_IDS, latest_responses, page_schema
 from feedloom.sources.tables import Landed
 
 
@@ -47,6 +49,19 @@ def option_shares(facts: DataFrame) -> DataFrame:
         *question, "option_name", "question_name", "responses", "answered", (F.col("responses") / F.col("answered")).alias("share"))
 
 
+def completion_by_day(resps: DataFrame) -> DataFrame:
+    """Per survey and UTC day of the start: responses started, answered and finished, and the median duration.
+
+    ``resps`` has one row per response.  Equal durations are counted before they are exchanged.
+    """
+    seconds = F.col("finish_date") - F.col("start_date")
+    return (resps.withColumn("day", epoch_to_wall(F.col("start_date")).cast("date")).groupBy("survey_id", "day").agg(
+                F.count("*").alias("started"), F.count_if(F.size("answer") > 0).alias("answered"),
+                F.count("finish_date").alias("finished"), F.median(seconds).alias("median_seconds"))
+            .select("survey_id", "day", "started", "answered", "finished",
+                    (F.col("finished") / F.col("started")).alias("finished_share"), "median_seconds"))
+
+
 def agent_rating_report(spark: SparkSession, folder: str) -> DataFrame:
     """How each agent is rated, by survey and month, from the rating target."""
     return agent_ratings(Landed(spark, folder).rating_loaded)
@@ -55,3 +70,10 @@ def agent_rating_report(spark: SparkSession, folder: str) -> DataFrame:
 def survey_option_shares(spark: SparkSession, folder: str) -> DataFrame:
     """How every survey question was answered, from the answer-fact target."""
     return option_shares(Landed(spark, folder).fact_loaded)
+
+
+def survey_completion_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How every offset-feed survey runs day by day; of the answers, only question ids are read."""
+    schema = page_schema("id", "survey_id", "start_date", "finish_date", QUESTION_IDS)
+    pages = spark.read.schema(schema).parquet(Landed(spark, folder).path("detail_pages"))
+    return completion_by_day(latest_responses(pages, ["survey_id", "start_date", "finish_date", "answer"]).where("id is not null"))

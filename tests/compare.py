@@ -31,6 +31,8 @@ def _norm(v):
         return bytes(v).hex()
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dt.date):
         return v.isoformat()
     return v
