@@ -161,6 +161,8 @@ class WordBpe:
             self.pieces.update(zip(map(bytes.decode, group), made))
         self.pieces[" "] = GAP
         self.words.update(zip(words, b"".join(map(self.pieces.__getitem__, cut)).split(GAP)))
+        for raw in classes.get(0, ()):  # long ones are not remembered, so that memory has a limit in bytes
+            del self.pieces[raw.decode()]
 
     def learn_special(self, word: str) -> None:
         """A word that holds special tokens: those are found first, the rest is encoded around them."""
@@ -176,6 +178,7 @@ class WordBpe:
         if len(self.words) > self.kept_words:
             self.words.clear()
         fresh = list(set().union(*cut).difference(self.words))
+        long = [w for w in fresh if len(w) > SHORT]
         if self.specials and self.specials.search(" ".join(fresh)):
             special = {w for w in fresh if self.specials.search(w)}
             fresh = [w for w in fresh if w not in special]
@@ -185,7 +188,10 @@ class WordBpe:
         if fresh:
             self.learn(fresh)
         word = self.words.__getitem__
-        return [b"".join(map(word, words)) for words in cut]
+        encoded = [b"".join(map(word, words)) for words in cut]
+        for w in long:
+            del self.words[w]
+        return encoded
 
     @staticmethod
     def split(text: str) -> list[str]:

@@ -15,6 +15,8 @@ Built-in functions do all of it.  Only texts with a mention are exchanged.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ from feedloom.sources.tables import read_table
 # Java's regex engine calls itself for each repeat of a group, so groups repeat a few times only, or possessively.
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
+# Eight groups, or fewer around a double colon; a digit tells the latter from names in code.
+IPV6 = (r"(?<![\w:.])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+        r"|(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)(?![\w:])")
 # What may stand between the digits of an international number, and the codes that it starts with.
 GAP = r"(?: ?\(|\)[ -]?|[ ./\u00a0\u202f-])?"
 COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
@@ -44,7 +49,7 @@ PHONE = r"(?=[+(\d])(?:%s)" % "|".join((
 SOCIAL = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
 CARD = r"(?<![\w-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])"
 ACCOUNT = r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"
-KINDS = {"email": EMAIL, "account": ACCOUNT, "ip": IP, "card": CARD, "social": SOCIAL, "phone": PHONE}
+KINDS = {"email": EMAIL, "account": ACCOUNT, "ip": IP, "ipv6": IPV6, "card": CARD, "social": SOCIAL, "phone": PHONE}
 PATTERN = "|".join(KINDS.values())
 
 # Titles before a name, by gender.
@@ -66,12 +71,16 @@ GIVEN = {
     ("n", "cyrillic"): "Валя Васька Витя Вася Женя Лёка Мика Миша Ника Паша Саша Сева Слава Тоша Шура Яша",
     ("f", "latin"): "Anna Clara Diana Elena Emma Irene Julia Laura Lena Lucia Maria Marta Nina Paula Sara Vera",
     ("m", "latin"): "Adam Bruno Carlo Daniel David Emil Felix Hugo Jonas Leon Lucas Martin Oscar Paul Simon Victor",
+    ("n", "greek"): "Άλεξ Άρτεμις Βάλια Βίκυ Γαβρίλη Εμμανουέλ Ζαφείρη Κρις Λέο Μαξ Μισέλ Νικόλ Πάτι Σάσα Τζο Φοίβη",
+    ("f", "greek"): "Άννα Βασιλική Γεωργία Δήμητρα Ειρήνη Ελένη Ζωή Θάλεια Ιωάννα Κατερίνα Λυδία Μαρία Νίκη Όλγα Σοφία Χριστίνα",
+    ("m", "greek"): "Ανδρέας Βασίλης Γιώργος Δημήτρης Ηλίας Θωμάς Ιάκωβος Κώστας Λουκάς Μάρκος Νίκος Παύλος Πέτρος Σπύρος Στέφανος Χρήστος",
     ("f", "cyrillic"): "Анна Вера Дарья Елена Зоя Инна Ирина Клара Лидия Мария Нина Ольга Рита София Тамара Юлия",
     ("m", "cyrillic"): "Антон Борис Вадим Виктор Денис Егор Иван Кирилл Лев Марк Никита Олег Павел Роман Семён Юрий",
 }
 SYLLABLES = {
     "latin": "ba bel cor dan del fer gan hol kar lan mar nor pel ros tam ver",
     "cyrillic": "ба бел вер ган дан дол кар кор лан мар нор пел рос сар там фер",
+    "greek": "βα βελ γαν δαν δελ θερ καρ κορ λαν μαρ νορ πελ ροσ σαρ ταμ φερ",
 }
 HEX = "0123456789abcdef"
 LETTERS = "bcdfghkmnprstvwz"
@@ -123,7 +132,7 @@ def pattern_of(surnames: Column, given: Column) -> Column:
 def value_of(kind: Column, mention: Column) -> Column:
     """The value behind a mention, equal for all its spellings: a phone number has no country code or leading 0."""
     digits = F.regexp_replace(mention, r"\D", "")
-    return (F.when(kind == "email", F.lower(mention)).when(kind == "ip", mention)
+    return (F.when(kind.isin("email", "ipv6"), F.lower(mention)).when(kind == "ip", mention)
             .when(kind.isin("surname", "given"), F.initcap(mention))
             .when(kind == "phone", F.when(mention.rlike(r"^(?:\+|00)"), F.regexp_replace(digits, f"^(?:00)?{COUNTRY}0?", ""))
                   .otherwise(F.regexp_replace(digits, "^0", "")))
@@ -159,17 +168,21 @@ def draw(kind: Column, value: Column, gender: Column, attempt: Column, digest: C
     email = F.concat(refilled(F.substring_index(value, "@", 1), F.lit(0)), F.substring(letters, F.lit(81), attempt), F.lit("@"),
                      F.element_at(F.array(*map(F.lit, DOMAINS)), at % len(DOMAINS) + 1))
     ip = F.array_join(F.transform(F.array(*map(F.lit, (1, 3, 5, 7))), lambda i: F.conv(F.substring(digest, i, F.lit(2)), 16, 10)), ".")
-    cyrillic = value.rlike(r"\p{IsCyrillic}")
-    surname = F.initcap(F.when(cyrillic, syllables("cyrillic", digest, attempt + 3)).otherwise(syllables("latin", digest, attempt + 3)))
+    # Digit by digit at first; there are too few short addresses for later attempts, which fill all eight groups.
+    ipv6 = F.when(attempt == 0, F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(
+        c == ":", c).otherwise(F.substring(digest, i + 1, F.lit(1)))), "")).otherwise(
+        F.array_join(F.transform(F.array(*map(F.lit, range(1, 33, 4))), lambda i: F.substring(digest, i, F.lit(4))), ":"))
+    script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").when(value.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
+    surname = F.initcap(F.coalesce(*[F.when(script == s, syllables(s, digest, attempt + 3)) for s in SYLLABLES]))
     given = F.lit(None).cast("string")
-    for (g, script), names in GIVEN.items():
-        longer = F.when(attempt > 0, syllables(script, digest, attempt)).otherwise("")
-        given = F.when((F.coalesce(gender, F.lit("n")) == g) & (cyrillic == (script == "cyrillic")),
+    for (g, letters_of), names in GIVEN.items():
+        longer = F.when(attempt > 0, syllables(letters_of, digest, attempt)).otherwise("")
+        given = F.when((F.coalesce(gender, F.lit("n")) == g) & (script == letters_of),
                        F.concat(pick(names, F.substring(digest, 1, 1)), longer)).otherwise(given)
     kept = F.when(kind == "account", 2).when(kind == "social", 0).otherwise(1)
     more = F.greatest(attempt - SAME_LENGTH + 1, F.lit(0))
     number = F.concat(refilled(value, kept), F.substring(digits, F.lit(81), more))
-    return (F.when(kind == "email", email).when(kind == "ip", ip)
+    return (F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "ipv6", ipv6)
             .when(kind == "surname", surname).when(kind == "given", given).otherwise(number))
 
 
@@ -209,16 +222,23 @@ def spelled(kind: Column, mention: Column, value: Column, surrogate: Column) ->
         c.rlike("[A-Za-z0-9]") & (rest(i) <= F.length(value)),
         F.substring(surrogate, F.length(value) - rest(i) + 1, F.lit(1))).otherwise(c)), "")
     number = F.concat(number, F.substring(surrogate, F.length(value) + 1, F.length(surrogate)))
-    return F.when(kind.isin("email", "ip"), surrogate).when(kind.isin("surname", "given"), name).otherwise(number)
+    return F.when(kind.isin("email", "ip", "ipv6"), surrogate).when(kind.isin("surname", "given"), name).otherwise(number)
+
+
+def new_key() -> str:
+    """A random key that is kept nowhere."""
+    return secrets.token_hex(32)
 
 
-def replace_personal_data(docs: DataFrame, key: str = "surrogates") -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Replace personal data in ``text``; ``replaced`` (long) counts the mentions of each row.
 
     A given name and its surname count as one mention, each further surname as
     another.
 
-    ``key`` must stay secret where replacements must not be retraced by trial.
+    Whoever knows ``key`` can retrace replacements by trial, so keep it secret, or draw
+    one with :func:`new_key` where later runs need not give the same surrogates.
+    Names are found by a title before them; one that has none anywhere in its text stays.
     Texts without a mention, null and empty ones come back unchanged.  All rows
     are returned, repeated rows and null keys included; a column named
     ``replaced`` is overwritten.
@@ -258,6 +278,6 @@ def replace_personal_data(docs: DataFrame, key: str = "surrogates") -> DataFrame
     return docs.where(~found).withColumn("replaced", F.lit(0).cast("long")).unionByName(changed)
 
 
-def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with personal data replaced, and the number of mentions in each."""
-    return replace_personal_data(read_table(spark, folder, "documents"))
+def documents_without_personal_data(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """All documents with personal data replaced, and the number of mentions in each; without ``key``, by a new one."""
+    return replace_personal_data(read_table(spark, folder, "documents"), key or new_key())
