@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedloom.llm.packing import packed_documents
 from feedloom.llm.repeated_passages import remove_repeats
 from feedloom.llm.simhash import keep_one_each
-from feedloom.llm.surrogates import replace_personal_data
+from feedloom.llm.surrogates import new_key, replace_personal_data
 from feedloom.llm.toxicity import held_out, learn, with_scores
 from feedloom.session import new_run_dir
 from feedloom.sinks.tables import stage
@@ -46,7 +46,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put surrogates in place of personal data."""
-    return with_length(replace_personal_data(docs), docs.columns)
+    return with_length(replace_personal_data(docs, new_key()), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
