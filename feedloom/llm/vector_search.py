@@ -8,7 +8,7 @@ the largest difference between a query's and a candidate's distance to a pivot
 is a lower bound of their distance.  Candidates are evaluated in order of that
 bound, until it exceeds the k-th best distance found: the rest cannot win.
 
-Vectors travel in packed blocks; each task meets its candidate blocks with all
+Vectors travel in packed blocks; each task meets some candidate blocks with some
 query blocks in turn and carries each query's k-th best from block to block.
 """
 
@@ -28,7 +28,7 @@ from feedloom.sources.tables import read_table
 
 PIVOTS = 24
 CANDIDATE_ROWS, QUERY_ROWS = 4096, 512
-STEP = 256  # candidates evaluated between two looks at the bound
+STEP = 256  # candidates evaluated before the first look at the bound; twice as many before each next one
 BLOCK = T.StructType([T.StructField("block", T.LongType()), T.StructField("ids", T.BinaryType()),
                       T.StructField("vectors", T.BinaryType()), T.StructField("distances", T.BinaryType())])
 FOUND = T.StructType([T.StructField("query_id", T.LongType()), T.StructField("vec_id", T.LongType()),
@@ -69,18 +69,22 @@ def search_block(queries: tuple, candidates: tuple, best: np.ndarray, k: int, no
     """The k best candidates of each query that can still beat ``best``, its k-th best score so far."""
     (q_ids, q, q_pivot), (c_ids, c, c_pivot) = queries, candidates
     slack = 1e-6 * (1 + norm)
+    by_pivot = np.ascontiguousarray(c_pivot.T)
     out = []
     for i in range(len(q_ids)):
         size = q[i] @ q[i] + norm ** 2
-        bound = np.abs(c_pivot - q_pivot[i]).max(1)
+        bound = np.abs(by_pivot - q_pivot[i][:, None]).max(0)
         order = np.argsort(bound)
         ids, scores = np.empty(0, np.int64), np.empty(0)
-        for at in range(0, len(order), STEP):
-            if bound[order[at]] > np.sqrt(max(size - 2 * best[i], 0)) + slack:
-                break
-            rows = order[at:at + STEP]
-            rows = rows[c_ids[rows] != q_ids[i]]
-            ids, scores = np.append(ids, c_ids[rows]), np.append(scores, c[rows] @ q[i])
+        at, step = 0, STEP
+        while at < len(order) and bound[order[at]] <= np.sqrt(max(size - 2 * best[i], 0)) + slack:
+            rows = order[at:at + step]
+            at, step = at + step, 2 * step
+            found = c[rows] @ q[i]
+            good = (found >= best[i]) & (c_ids[rows] != q_ids[i])
+            if not good.any():
+                continue
+            ids, scores = np.append(ids, c_ids[rows[good]]), np.append(scores, found[good])
             top = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[top], scores[top]
             if len(ids) == k:
@@ -115,12 +119,10 @@ def products_of_length(dims: int, queries: DataFrame, candidates: DataFrame, k:
     folder = new_run_dir(spark, "vector-search")
     packed = stage(spark, blocks(candidates.where(same), CANDIDATE_ROWS, pivots, norm, True), f"{folder}/candidates")
     asked = stage(spark, blocks(queries.where(same), QUERY_ROWS, pivots, norm, False), f"{folder}/queries")
-    slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = packed.withColumn("slot", F.pmod("block", F.lit(slots)))
-    everywhere = asked.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1)).cast("array<bigint>")))
-    pairs = everywhere.join(dealt, "slot").select(
-        everywhere["block"], *[everywhere[c].alias(f"q_{c}") for c in BLOCK.names[1:]],
-        *[dealt[c].alias(f"c_{c}") for c in BLOCK.names[1:]])
+    # Tasks take parts of both tables from shared storage, so neither is gathered, copied or exchanged as a whole.
+    pairs = packed.select(*[F.col(c).alias(f"c_{c}") for c in BLOCK.names[1:]]).crossJoin(
+        asked.select("block", *[F.col(c).alias(f"q_{c}") for c in BLOCK.names[1:]]).hint("shuffle_replicate_nl"))
+    pairs = pairs.select("block", *[f"{side}_{c}" for side in "qc" for c in BLOCK.names[1:]])
 
     def unpack(ids, vectors, distances):
         ids = np.frombuffer(ids, np.int64)
