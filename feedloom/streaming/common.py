@@ -35,6 +35,9 @@ from feedloom.sinks.tables import ParquetTable
 VERSION = T.StructField("_version", T.StructType([
     T.StructField("a", T.TimestampType()), T.StructField("b", T.LongType()), T.StructField("c", T.IntegerType())]))
 BATCH = T.StructField("_batch", T.LongType())
+# Input of one micro-batch.  Every batch touches all partitions of the state, whatever it brings, and landed
+# folders hold many small files: a limit on their number would make a batch of a few pages each.
+BATCH_BYTES = 256 << 20
 
 
 def newest_copies(copies: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,10 +70,12 @@ class StreamJob:
             table.append(rows.withColumn("_batch", F.lit(batch_id)))
 
     def start(self, folder: str, files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-        """Run over files landing in ``folder``; with ``available_now``, return once all are read."""
-        reader = self.spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        """Run over files landing in ``folder``; with ``available_now``, return once all are read.
+
+        A batch takes ``files_per_batch`` files or, without that, about ``BATCH_BYTES`` of them.
+        """
+        limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+        reader = self.spark.readStream.schema(self.schema).option(*limit)
         writer = (self.changes(reader.parquet(folder)).writeStream.outputMode("update").foreachBatch(self.handle)
                   .option("checkpointLocation", f"{self.run}/checkpoint"))
         if available_now:

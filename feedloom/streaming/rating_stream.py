@@ -70,7 +70,7 @@ class RatingStream(StreamJob):
         return self.quarantine.read(self.spark).drop("_batch").distinct()
 
 
-def rating_load_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 32) -> DataFrame:
+def rating_load_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Land the numbered-feed pages of ``folder``, stream them into the target; returns appended rows."""
     run = new_run_dir(spark, "rating_load_stream")
     landed = Landed(spark, folder)

@@ -14,7 +14,7 @@ from feedloom.plans import facts, objects, rating, report
 from feedloom.session import new_run_dir
 from feedloom.sources.numbered_feed import RAW_PAGE_SCHEMA
 from feedloom.sources.offset_feed import RAW_DETAIL_SCHEMA
-from feedloom.streaming import facts_stream, objects_stream, rating_stream, report_stream
+from feedloom.streaming import common, facts_stream, objects_stream, rating_stream, report_stream
 
 NOON, ONE = dt.datetime(2025, 5, 1, 12), dt.datetime(2025, 5, 1, 13)
 
@@ -57,6 +57,31 @@ def test_object_stream_equals_batch_fetch_and_resumes(spark, odd):
     assert same_rows(job.failures.read(spark), objects.object_failures(spark, odd))
 
 
+@pytest.mark.parametrize("query, pages, target", [
+    (rating_stream.rating_load_stream, "rating_pages", "rating_loaded")])
+def test_small_files_share_a_batch(spark, tmp_path, monkeypatch, query, pages, target):
+    days = [(d, NOON + dt.timedelta(days=d)) for d in range(40)]
+    fetched = ([(d, d, 7, 1, 500, at, 200, json.dumps({"data": [record(str(d))]})) for d, at in days]
+               if pages == "rating_pages" else [(d, d, 7, 0, None, at, 1, [response(d)]) for d, at in days])
+    raw = RAW_PAGE_SCHEMA if pages == "rating_pages" else RAW_DETAIL_SCHEMA
+    spark.createDataFrame(fetched, raw).write.parquet(f"{tmp_path}/{pages}.parquet")
+    schema = {"rating_loaded": rating.TARGET_SCHEMA, "report_rows": report.SHEET_SCHEMA, "fact_loaded": facts.FACT_SCHEMA}[target]
+    sheet = [(3, 7, 9, "4", "2025-04-01 00:00:00", *[None] * 8)] if target == "report_rows" else []
+    spark.createDataFrame(sheet, schema).write.parquet(f"{tmp_path}/{target}.parquet")
+    runs, start = [], common.StreamJob.start
+    monkeypatch.setattr(common.StreamJob, "start", lambda *args: runs.append(start(*args)))
+    assert query(spark, str(tmp_path)).count() == (39 if target == "report_rows" else 40)
+    assert [p.batchId for p in runs[0].recentProgress if p.numInputRows] == [0]  # one file a day landed
+
+
+def test_batches_are_limited_by_size(spark, odd, monkeypatch):
+    monkeypatch.setattr(common, "BATCH_BYTES", 250_000)
+    runs, start = [], common.StreamJob.start
+    monkeypatch.setattr(common.StreamJob, "start", lambda *args: runs.append(start(*args)))
+    assert same_rows(rating_stream.rating_load_stream(spark, odd), rating.rating_load(spark, odd))
+    assert runs[0].recentProgress[-1].batchId > 0
+
+
 # --- responses fetched again with changed values, made up for the tests -----
 
 def record(rid, **changed):
