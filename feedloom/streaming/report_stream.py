@@ -66,7 +66,7 @@ class ReportStream(StreamJob):
         return numbered.select("report_id", "row_no", *RE.ROW_COLUMNS)
 
 
-def negative_report_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 32,
+def negative_report_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None,
                            load_date: dt.date = RE.DEFAULT_LOAD_DATE) -> DataFrame:
     """Land the numbered-feed pages of ``folder``, stream them onto the sheets; returns new rows."""
     run = new_run_dir(spark, "negative_report_stream")

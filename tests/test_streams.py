@@ -58,7 +58,8 @@ def test_object_stream_equals_batch_fetch_and_resumes(spark, odd):
 
 
 @pytest.mark.parametrize("query, pages, target", [
-    (rating_stream.rating_load_stream, "rating_pages", "rating_loaded")])
+    (rating_stream.rating_load_stream, "rating_pages", "rating_loaded"),
+    (report_stream.negative_report_stream, "rating_pages", "report_rows")])
 def test_small_files_share_a_batch(spark, tmp_path, monkeypatch, query, pages, target):
     days = [(d, NOON + dt.timedelta(days=d)) for d in range(40)]
     fetched = ([(d, d, 7, 1, 500, at, 200, json.dumps({"data": [record(str(d))]})) for d, at in days]
@@ -75,10 +76,10 @@ def test_small_files_share_a_batch(spark, tmp_path, monkeypatch, query, pages, t
 
 
 def test_batches_are_limited_by_size(spark, odd, monkeypatch):
-    monkeypatch.setattr(common, "BATCH_BYTES", 250_000)
+    monkeypatch.setattr(common, "BATCH_BYTES", 60_000)
     runs, start = [], common.StreamJob.start
     monkeypatch.setattr(common.StreamJob, "start", lambda *args: runs.append(start(*args)))
-    assert same_rows(rating_stream.rating_load_stream(spark, odd), rating.rating_load(spark, odd))
+    assert same_rows(facts_stream.answer_facts_stream(spark, odd), facts.answer_facts(spark, odd))
     assert runs[0].recentProgress[-1].batchId > 0
 
 
