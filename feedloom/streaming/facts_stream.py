@@ -61,7 +61,7 @@ class FactStream(StreamJob):
         return FA.rejected(self.candidates())
 
 
-def answer_facts_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 32) -> DataFrame:
+def answer_facts_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Land the offset-feed pages of ``folder``, merge them as a stream; returns the current rows."""
     run = new_run_dir(spark, "answer_facts_stream")
     landed = Landed(spark, folder)

@@ -59,7 +59,8 @@ def test_object_stream_equals_batch_fetch_and_resumes(spark, odd):
 
 @pytest.mark.parametrize("query, pages, target", [
     (rating_stream.rating_load_stream, "rating_pages", "rating_loaded"),
-    (report_stream.negative_report_stream, "rating_pages", "report_rows")])
+    (report_stream.negative_report_stream, "rating_pages", "report_rows"),
+    (facts_stream.answer_facts_stream, "detail_pages", "fact_loaded")])
 def test_small_files_share_a_batch(spark, tmp_path, monkeypatch, query, pages, target):
     days = [(d, NOON + dt.timedelta(days=d)) for d in range(40)]
     fetched = ([(d, d, 7, 1, 500, at, 200, json.dumps({"data": [record(str(d))]})) for d, at in days]
